@@ -1,0 +1,41 @@
+"""Frequent keys from sketches of fixed size."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arbortally.functions.keys import named
+from arbortally.operators.counts import has_key
+from arbortally.operators.ordering import top_k
+
+# Sketches are merged in two levels, so that no task merges those of every input partition.
+_PARTITIONS_PER_MERGE = 1000
+
+
+def frequent_keys(rows: DataFrame, key: str, min_share: float, estimate: str) -> DataFrame:
+    """The keys that hold `min_share` of the keyed rows, with an estimated count and a `place`.
+
+    No such key is missed, and none with under half that share is reported. A sketch of m counters
+    errs by at most 3.5 / m of the rows (Anderson et al., "A high-performance algorithm for
+    identifying frequent items in data streams", 2017); m is set to make that an eighth of the
+    share, and keys are reported from three quarters of it.
+    """
+    n_counters = F.lit(math.ceil(3.5 * 8 / min_share))
+    most_keys = math.ceil(2 / min_share)
+    partial = F.call_function("approx_top_k_accumulate", named(key), n_counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_counters)
+    entries = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_keys))
+    reported = (
+        rows.where(has_key(rows, key))
+        .withColumn("_merge", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
+        .groupBy("_merge")
+        .agg(partial.alias("sketch"), F.count("*").alias("n_rows"))
+        # A constant key yields no row for no input; there would be no sketch to read in it.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("n_rows").alias("n_rows"))
+        .select("n_rows", F.inline(entries))
+        .where(F.col("count") >= 0.75 * min_share * F.col("n_rows"))
+        .select(F.col("item").alias(key), F.col("count").alias(estimate))
+    )
+    return top_k(reported, [-named(estimate), key], most_keys)
