@@ -9,6 +9,7 @@ from arbortally.plans.trees import TREE_IN_CAMPAIGN
 from arbortally.scratch import materialize
 from arbortally.sinks.tables import PartitionedTable
 
+_START = "start"
 _VALUES = ["campaign", "tree_id", "borough", "nom_parc", "dbh"]
 _CHANGE = ["change_id", "changed_at", "change_kind"]
 _SCHEMA = (
@@ -31,10 +32,12 @@ class CorrectedTreatments:
     def create(self, treatments: DataFrame) -> None:
         """Store the uncorrected rows. Once that is done, further calls do nothing."""
         rows = treatments.select(*_VALUES, *[F.lit(None).alias(name) for name in _CHANGE])
-        self._table.replace_partitions(rows, label="treatments")
+        self._table.replace_partitions(rows, label=_START)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a feed in one step, rewriting only the campaigns that it aims at."""
+        if not self._table.has(_START):
+            raise RuntimeError("store the treatments with `create` before applying changes")
         feed = valid_changes(changes).select(*_VALUES, *_CHANGE)
         campaigns = [row["campaign"] for row in feed.select("campaign").distinct().collect()]
         if not campaigns:
