@@ -4,8 +4,8 @@ Commas separate fields. A field that starts with a quote runs to its closing quo
 of the text if there is none, and a doubled quote in it is one quote. Nothing is trimmed, and a
 backslash is an ordinary character.
 
-`from_csv` needs the number of fields in advance and cannot tell an empty field from an absent
-one. These expressions keep the field count, which is what audits and per-file layouts rest on.
+Spark's `from_csv` is fast, but needs the number of fields in advance and cannot say how many a
+ragged record has. It therefore parses the regular records, and a pattern parses the others.
 """
 
 from pyspark.sql import Column
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from arbortally.functions.keys import null_if_empty
 
-# Every quantifier is possessive, so matching takes linear time and no stack on long texts.
-_QUOTED = r'(?:"[^"]*+"?+)*+'
-_FIELD_AFTER_COMMA = rf",({_QUOTED}[^,]*+)"
-_RECORD = rf"(?=[^\n]){_QUOTED}[^,\n]*+(?:,{_QUOTED}[^,\n]*+)*+"
+# The most fields that Spark's parser accepts.
+MAX_COLUMNS = 20_480
+
+# The group is possessive, so matching takes linear time and no stack on long texts.
+_QUOTED = r'(?:"[^"]*"?)*+'
+_FIELD_AFTER_COMMA = rf",({_QUOTED}[^,]*)"
+_RECORD = rf"(?=[^\n]){_QUOTED}[^,\n]*(?:,{_QUOTED}[^,\n]*)*+"
 
 
 def is_blank(line: Column) -> Column:
@@ -30,27 +33,38 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields with their quotes still on, so that only those used get unquoted."""
-    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+    """The texts of all the fields of any record."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text that one element of `split_fields` stands for."""
-    inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def parse_if_plain(record: Column, width: int) -> Column:
+    """The record as Spark parses it, for `field_values`; null where that parser would be wrong.
 
+    It finds no field in an empty record, keeps an opening quote that nothing follows, drops NUL,
+    takes U+FFFF for a line end, and fails on more than `MAX_COLUMNS` fields.
+    """
+    is_plain = (
+        F.octet_length(record).between(2, MAX_COLUMNS - 1)
+        & ~record.endswith(',"')
+        & ~record.contains(chr(0))
+        & ~record.contains(chr(0xFFFF))
+    )
+    schema = "".join(f"c{at} string, " for at in range(width)) + "ragged string"
+    options = {"escape": '"', "columnNameOfCorruptRecord": "ragged"}
+    return F.when(is_plain, F.from_csv(record, schema, options))
 
-def header_names(header: Column) -> Column:
-    """The column names in a header line."""
-    return F.transform(split_fields(header), unquote)
 
+def field_values(record: Column, parsed: str, width: int) -> Column:
+    """All the fields of any record, with null for an empty one, quoted or not.
 
-def index_of(names: Column, name: Column | str) -> Column:
-    """The place, from 0, of the first header name that is exactly `name`; null if none is."""
-    return (F.nullif(F.array_position(names, name), F.lit(0)) - 1).cast("int")
+    `parsed` names a column that holds `parse_if_plain` of the record at the same `width`.
+    """
+    is_regular = F.isnotnull(parsed) & F.isnull(f"{parsed}.ragged")
+    regular = F.array(*[f"{parsed}.c{at}" for at in range(width)])
+    return F.when(is_regular, regular).otherwise(F.transform(split_fields(record), null_if_empty))
 
 
-def value_at(fields: Column, index: Column | int) -> Column:
-    """The text of the field at `index`, from 0; null if the field is absent or empty."""
-    return null_if_empty(unquote(F.get(fields, index)))
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    return F.when(field.startswith('"'), inner).otherwise(field)

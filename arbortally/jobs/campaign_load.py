@@ -53,22 +53,20 @@ class CampaignTable:
 
 
 def _typed_or_quarantined(lines: DataFrame) -> DataFrame:
-    kind = F.col("kind")
-    is_good = kind == "good"
-    values = [
-        F.when(is_good, read_as(field_named(header), type_name)).alias(header.lower())
-        for header, type_name in LAYOUT_2016.items()
-    ]
-    reason = F.coalesce(*[F.when(kind == bad, reason) for bad, reason in _REASONS.items()])
-    return (
-        records(lines, Reading.LENIENT)
-        .withColumn("kind", line_kind())
-        .select(
-            "file_name",
-            "line_no",
-            *values,
-            (~is_good).alias("quarantined"),
-            reason.alias("reason"),
-            F.when(~is_good, F.col("line")).alias("line"),
-        )
+    texts = records(lines, Reading.LENIENT).select(
+        "file_name",
+        "line_no",
+        "line",
+        line_kind().alias("kind"),
+        *[field_named(header).alias(header.lower()) for header in LAYOUT_2016],
+    )
+    is_bad = F.col("kind") != "good"
+    reasons = [F.when(F.col("kind") == kind, reason) for kind, reason in _REASONS.items()]
+    return texts.withColumns(
+        {
+            **{name: read_as(F.col(name), type_name) for name, type_name in _VALUES.items()},
+            "quarantined": is_bad,
+            "reason": F.coalesce(*reasons),
+            "line": F.when(is_bad, F.col("line")),
+        }
     )

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbortally.functions.keys import is_present
+from arbortally.functions.keys import is_present, total
 from arbortally.functions.names import name_words
 from arbortally.operators.projection import with_column_once
 from arbortally.scratch import materialize
@@ -47,22 +47,25 @@ class NameMatcher:
     @classmethod
     def fit(cls, pairs: DataFrame) -> "NameMatcher":
         """Learn from the pairs of `name_a` and `name_b` with a `same_park` and not `held_out`."""
-        usable = ~F.col("held_out") & F.col("same_park").isNotNull() & _has_both_names()
+        same_park = F.col("same_park")
+        usable = ~F.col("held_out") & same_park.isNotNull() & _has_both_names()
         examples = materialize(_with_words(pairs.where(usable)).select(*_WORDS, "same_park")).frame
         kinds = _learn_kinds(examples)
         # Pairs with equal features become one weighted row, so the solver's passes are cheap.
-        cases = materialize(_with_features(examples, kinds).groupBy("same_park", *_FEATURES).count())
-        class_sizes = dict(cases.frame.groupBy("same_park").sum("count").collect())
-        if len(class_sizes) < 2:
+        cases = materialize(
+            _with_features(examples, kinds).groupBy("same_park", *_FEATURES).count(),
+            n_same=total("count", same_park),
+            n_different=total("count", ~same_park),
+        )
+        n_same, n_different = cases.metrics["n_same"], cases.metrics["n_different"]
+        if not (n_same and n_different):
             _log.warning("no verdicts of both kinds to learn from; matching on up to two edits")
             return cls(kinds, {"edits": -4.0, "kinds_differ": -6.0}, intercept=5.0)
 
         # Both verdicts weigh the same in all, which makes 0.5 the threshold for balanced accuracy.
-        class_size = F.when(F.col("same_park"), class_sizes[True]).otherwise(class_sizes[False])
+        weight = F.col("count") / F.when(same_park, n_same).otherwise(n_different)
         training = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-            cases.frame.withColumns(
-                {"label": F.col("same_park").cast("double"), "weight": F.col("count") / class_size}
-            )
+            cases.frame.withColumns({"label": same_park.cast("double"), "weight": weight})
         )
         model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(training)
         weights = dict(zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True))

@@ -92,8 +92,9 @@ def _split_by_segment(
         .when(F.max(F.length("rest")) <= _SHORT_TEXT + 2 * k, "short")
         .otherwise("long")
     )
-    routes = materialize(finer.groupBy("bucket").agg(route.alias("route")).dropna())
-    used = {row["route"] for row in routes.frame.select("route").distinct().collect()}
+    buckets = finer.groupBy("bucket").agg(route.alias("route")).dropna()
+    routes = materialize(buckets, used=F.collect_set("route"))
+    used = routes.metrics["used"]
     routed = materialize(lookup(finer, routes, ["bucket"]).distinct()).frame
 
     def on_route(name: str) -> DataFrame:

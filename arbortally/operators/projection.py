@@ -8,6 +8,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but `value` is computed once per row.
 
     The optimizer copies an ordinary column's expression into every filter that uses it. It does
-    not look through a generator, so the value is passed through a one-element `explode`.
+    not look through a generator, so the computed column is passed through a one-element `explode`.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

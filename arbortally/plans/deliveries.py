@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbortally.functions.csv_text import header_names, index_of, unquote
+from arbortally.functions.csv_text import split_fields
 from arbortally.functions.encoding import decode_text
 from arbortally.layouts import ALWAYS_TEXT, PARK_HEADER, PARK_POSITION
 from arbortally.operators.joins import lookup
@@ -22,7 +22,6 @@ from arbortally.sources.csv_records import (
     field_named,
     line_kind,
     records,
-    with_fields,
 )
 from arbortally.sources.csv_types import infer_types
 
@@ -36,7 +35,7 @@ def by_campaign(frames: Mapping[int, DataFrame]) -> DataFrame:
 def file_audit(deliveries: Mapping[int, DataFrame]) -> DataFrame:
     """Per file, `n_lines` and how many are blank, headers, too short, too long and good."""
     return (
-        with_fields(by_campaign(deliveries))
+        by_campaign(deliveries)
         .withColumn("kind", line_kind())
         .groupBy("campaign", "file_name")
         .agg(
@@ -90,7 +89,7 @@ def comma_repair(deliveries: Mapping[int, DataFrame]) -> DataFrame:
     is_long = extra_fields() > 0
     pieces = F.slice("fields", PARK_POSITION + 1, extra_fields() + 1)
     has_pieces = F.array_size("header_names") > PARK_POSITION
-    rejoined = F.when(has_pieces, F.array_join(F.transform(pieces, unquote), ","))
+    rejoined = F.when(has_pieces, F.array_join(pieces, ",", null_replacement=""))
     origin = F.struct("campaign", "file_name", "line_no", extra_fields().alias("n_extra"))
     # One scan serves both sides: well-formed records have no origin and collapse to their names.
     names = materialize(
@@ -115,11 +114,12 @@ def upload_layouts(uploads: DataFrame) -> DataFrame:
     `fits_position` says whether reading the park by position would be right for these files.
     """
     header = F.regexp_extract(decode_text(F.col("content")), r"[^\n]++", 0).alias("header")
-    names = header_names(F.col("header"))
+    names = split_fields(F.col("header"))
+    park_place = F.nullif(F.array_position(names, PARK_HEADER), F.lit(0))
     return (
         uploads.groupBy(header)
         .agg(F.count("*").alias("n_uploads"))
         .withColumn("n_columns", F.when(F.col("header") == "", 0).otherwise(F.array_size(names)))
-        .withColumn("park_index", index_of(names, PARK_HEADER))
+        .withColumn("park_index", park_place.cast("int") - 1)
         .withColumn("fits_position", F.col("park_index").eqNullSafe(PARK_POSITION))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from arbortally.functions.keys import is_present, null_if_empty
 from arbortally.operators.bloom import BloomFilter
 from arbortally.operators.counts import subtotals
-from arbortally.operators.frequent import frequent_keys
 from arbortally.operators.overlap import period_pairs
+from arbortally.operators.sketches import Sketch, build_sketches, frequent_keys
 from arbortally.plans.parks import park_counts
 from arbortally.scratch import materialize
 
@@ -19,10 +19,11 @@ _SKETCH_BITS = 15
 
 def borough_sketches(treatments: DataFrame) -> DataFrame:
     """HyperLogLog sketches of the `parks` and `trees` of each campaign and borough."""
-    return treatments.groupBy("campaign", "borough").agg(
-        F.hll_sketch_agg(null_if_empty("nom_parc"), _SKETCH_BITS).alias("parks"),
-        F.hll_sketch_agg("tree_id", _SKETCH_BITS).alias("trees"),
-    )
+    sketches = {
+        "parks": Sketch(F.hll_sketch_agg(null_if_empty("nom_parc"), _SKETCH_BITS), F.hll_union_agg),
+        "trees": Sketch(F.hll_sketch_agg("tree_id", _SKETCH_BITS), F.hll_union_agg),
+    }
+    return build_sketches(treatments, ["campaign", "borough"], sketches)
 
 
 def distinct_count_estimates(sketches: DataFrame) -> DataFrame:
@@ -48,9 +49,9 @@ def campaign_overlap_estimates(treatments: DataFrame) -> DataFrame:
 
     The table is scanned once, into a theta sketch per campaign and key column.
     """
-    keys = {"nom_parc": null_if_empty("nom_parc"), "tree_id": F.col("tree_id")}
-    sketched = [F.theta_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items()]
-    sketches = materialize(treatments.groupBy("campaign").agg(F.struct(*sketched).alias("of"))).frame
+    keys = {"nom_parc": _theta(null_if_empty("nom_parc")), "tree_id": _theta(F.col("tree_id"))}
+    built = build_sketches(treatments, ["campaign"], keys)
+    sketches = materialize(built.select("campaign", F.struct(*keys).alias("of"))).frame
     pairs = (
         period_pairs(sketches, "campaign")
         .join(sketches.toDF("a", "of_a"), "a")
@@ -94,3 +95,9 @@ def park_size_quantiles(
         .agg(sizes.alias("est_trees"))
         .select("campaign", F.inline(entries))
     )
+
+
+def _theta(key: Column) -> Sketch:
+    return Sketch(
+        F.theta_sketch_agg(key, _SKETCH_BITS), lambda built: F.theta_union_agg(built, _SKETCH_BITS)
+    )

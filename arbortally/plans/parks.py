@@ -55,18 +55,17 @@ def park_ranking(treatments: DataFrame) -> DataFrame:
     `place` breaks ties by name, while tied parks have one `shared_rank`. `running_trees` and
     `running_share` cover the parks from the first place through this one.
     """
-    ranked = with_position(
+    placed = with_position(
         park_counts(treatments), busiest_first(), "place", {"running_trees": "n_trees"}
     )
-    ranked = materialize(ranked).frame
-    all_trees = ranked.agg(F.sum("n_trees")).scalar()
-    return with_group_totals(ranked, ["n_trees"], F.min("place").alias("shared_rank")).select(
+    ranked = materialize(placed, all_trees=total("n_trees"))
+    return with_group_totals(ranked.frame, ["n_trees"], F.min("place").alias("shared_rank")).select(
         "place",
         "nom_parc",
         "n_trees",
         "shared_rank",
         "running_trees",
-        (F.col("running_trees") / all_trees).alias("running_share"),
+        (F.col("running_trees") / ranked.metrics["all_trees"]).alias("running_share"),
     )
 
 

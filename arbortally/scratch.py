@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from arbortally import settings
 from arbortally.filesystem import Location
-from arbortally.functions.keys import named
+from arbortally.functions.keys import named, total
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -89,6 +90,7 @@ class Measured:
     frame: DataFrame
     n_rows: int
     n_bytes: int
+    metrics: Mapping[str, Any]
 
     @property
     def fits_broadcast(self) -> bool:
@@ -104,21 +106,21 @@ class Measured:
         return replace(self, frame=smaller) if self.fits_broadcast else materialize(smaller)
 
 
-def materialize(frame: DataFrame) -> Measured:
+def materialize(frame: DataFrame, **metrics: Column) -> Measured:
     """Write `frame` to scratch as Parquet, measuring it on the way, and read it back.
 
-    Unlike a checkpoint this also resets the planner's size estimates, which would otherwise
-    multiply with every pass of a loop.
+    `metrics` are further aggregates to take in the same pass. Unlike a checkpoint, this resets the
+    planner's size estimates, which would otherwise multiply with every pass of a loop.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "step")
-    size = Observation()
     row_bytes = sum(_value_bytes(field) for field in frame.schema.fields)
-    observed = frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    observed.write.parquet(path)
-    measured = size.get
+    wanted = {"n_rows": F.count("*"), "n_bytes": total(row_bytes), **metrics}
+    observation = Observation()
+    frame.observe(observation, *[wanted[name].alias(name) for name in wanted]).write.parquet(path)
+    found = observation.get
     stored = spark.read.schema(frame.schema).parquet(path)
-    return Measured(stored, measured["rows"], measured["bytes"] or 0)
+    return Measured(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 
 
 def _value_bytes(field: T.StructField) -> Column:

@@ -8,7 +8,7 @@ ROWS_PER_TASK = "spark.arbortally.rowsPerTask"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed size at which a table is still broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -4,6 +4,7 @@ Files of one delivery may differ in their columns, so no header is taken to hold
 A file's header is its first line that is not blank. Every function here returns *headed lines*:
 
     file_name, line_no, line    every line of every file, blank ones included
+    fields                      the line's fields, as many as it has; an empty one is null
     header, header_line_no      the file's header and its number; null if all its lines are blank
     header_names                the column names in that header
 """
@@ -11,10 +12,11 @@ A file's header is its first line that is not blank. Every function here returns
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arbortally.functions.csv_text import header_names, is_blank
+from arbortally.functions.csv_text import MAX_COLUMNS, field_values, is_blank, parse_if_plain, split_fields
 from arbortally.functions.encoding import UTF_8
 from arbortally.operators.joins import lookup
-from arbortally.scratch import materialize
+from arbortally.operators.projection import with_column_once
+from arbortally.scratch import Measured, materialize
 from arbortally.sources import line_archive, text_splits
 
 
@@ -30,48 +32,68 @@ def read_headed_lines(spark: SparkSession, path: str, encoding: str = UTF_8) ->
 
 
 def headed_lines_of_scan(located: DataFrame) -> DataFrame:
-    """The headed lines of a scan from `text_splits.locate_lines`; further columns are kept.
-
-    Header texts are joined apart from the splits. That keeps a split's row near 80 bytes, so the
-    summaries of 100 TB of text can still be broadcast and the text itself is not shuffled.
-    """
+    """The headed lines of a scan from `text_splits.locate_lines`; further columns are kept."""
     rows = text_splits.with_row_ids(located)
-    index = materialize(_splits_with_headers(rows))
-    splits = index.shrink(lambda frame: frame.drop("header", "header_names"))
-    layouts = index.shrink(lambda frame: frame.select("layout", "header", "header_names").distinct())
-    return (
-        lookup(lookup(rows, splits, ["split_id"], "left"), layouts, ["layout"], "left")
+    splits = _measure_headers(_splits_with_headers(rows))
+    lines = (
+        _join_splits(rows, splits)
         .withColumn("line_no", text_splits.line_number(F.col("row_id")))
         .drop(*text_splits.SPLIT_COLUMNS, "path", "split_start", "row_id", "layout")
     )
+    return _with_fields(lines, splits)
 
 
 def headed_lines_of_archive(archive: DataFrame) -> DataFrame:
     """The headed lines of a table of `file_name`, `line_no` and `line`."""
-    headers = (
+    headers = _measure_headers(
         archive.where(~is_blank(F.col("line")))
         .groupBy("file_name")
         .agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_line_no"))
-        .withColumn("header_names", header_names(F.col("header")))
     )
-    return lookup(archive, headers, ["file_name"], "left")
+    return _with_fields(lookup(archive, headers, ["file_name"], "left"), headers)
+
+
+def _measure_headers(headers: DataFrame) -> Measured:
+    named = headers.withColumn("header_names", split_fields(F.col("header")))
+    return materialize(named, usual_width=F.mode(F.array_size("header_names")))
+
+
+def _with_fields(lines: DataFrame, headers: Measured) -> DataFrame:
+    width = min(headers.metrics["usual_width"] or 1, MAX_COLUMNS)
+    parsed = lines.withColumn("parsed", parse_if_plain(F.col("line"), width))
+    fields = field_values(F.col("line"), "parsed", width)
+    return with_column_once(parsed, "fields", fields).drop("parsed")
 
 
 def _splits_with_headers(rows: DataFrame) -> DataFrame:
+    """The summary of each split, with the name and the header of the file that it is part of."""
     path = F.col("path")
     filled_row = F.when(~is_blank(F.col("line")), F.col("row_id"))
-    splits = text_splits.summarize_splits(
-        rows,
-        path,
-        F.min(filled_row).alias("top_row"),
-        F.min_by("line", filled_row).alias("top_line"),
-    ).withColumn("lines_before", F.col("lines_before") + line_archive.lines_before_piece(path))
-
-    top_line_no = F.when(F.col("top_row").isNotNull(), text_splits.line_number(F.col("top_row")))
-    whole_file = Window.partitionBy(line_archive.whole_file_path(path))
-    return splits.select(
-        *text_splits.SPLIT_COLUMNS,
-        line_archive.whole_file_name(path).alias("file_name"),
-        F.min(top_line_no).over(whole_file).alias("header_line_no"),
-        F.min_by("top_line", top_line_no).over(whole_file).alias("header"),
-    ).withColumns({"layout": F.xxhash64("header"), "header_names": header_names(F.col("header"))})
+    top = [F.min(filled_row).alias("top_row"), F.min_by("line", filled_row).alias("top_line")]
+    lines_before = line_archive.lines_before_piece(path) + text_splits.lines_before("file", path)
+    top_line_no = F.when(F.isnotnull("top_row"), text_splits.line_number(F.col("top_row")))
+    whole_file = Window.partitionBy("file")
+    return (
+        text_splits.summarize_splits(rows, *top)
+        .withColumn("file", line_archive.whole_file_path(path))
+        .repartition("file")
+        .withColumn("lines_before", lines_before)
+        .select(
+            *text_splits.SPLIT_COLUMNS,
+            line_archive.whole_file_name(path).alias("file_name"),
+            F.min(top_line_no).over(whole_file).alias("header_line_no"),
+            F.min_by("top_line", top_line_no).over(whole_file).alias("header"),
+        )
+        .withColumn("layout", F.xxhash64("header"))
+    )
+
+
+def _join_splits(rows: DataFrame, splits: Measured) -> DataFrame:
+    if splits.fits_broadcast:
+        return lookup(rows, splits, ["split_id"], "left")
+    # Joining the few distinct headers apart leaves about 80 bytes per split, so the summaries of
+    # some 100 TB can still be broadcast and the text itself is not shuffled.
+    texts = ["header", "header_names"]
+    slim_splits = splits.shrink(lambda frame: frame.drop(*texts))
+    layouts = splits.shrink(lambda frame: frame.select("layout", *texts).distinct())
+    return lookup(lookup(rows, slim_splits, ["split_id"], "left"), layouts, ["layout"], "left")

@@ -5,8 +5,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbortally.functions.csv_text import index_of, is_blank, split_fields, value_at
-from arbortally.operators.projection import with_column_once
+from arbortally.functions.csv_text import is_blank
 
 
 class Reading(Enum):
@@ -22,7 +21,7 @@ class Reading(Enum):
     """Lines with as many fields as the header, without its copies."""
 
     def keeps(self) -> Column:
-        """True for the lines, as given by `with_fields`, that this reading takes as records."""
+        """True for the headed lines that this reading takes as records."""
         if self in (Reading.LENIENT, Reading.STRICT):
             is_data = F.col("line_no") != F.col("header_line_no")
         else:
@@ -31,23 +30,18 @@ class Reading(Enum):
         return kept & (extra_fields() == 0) if self in (Reading.STRICT, Reading.CLEAN) else kept
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Split each headed line into `fields`, which the expressions in this module read."""
-    return with_column_once(lines, "fields", split_fields(F.col("line")))
-
-
 def records(lines: DataFrame, reading: Reading) -> DataFrame:
-    return with_fields(lines).where(reading.keeps())
+    return lines.where(reading.keeps())
 
 
 def field_named(name: Column | str) -> Column:
     """The first field headed exactly `name`; null if there is none or it is empty."""
-    return field_at(index_of(F.col("header_names"), name))
+    return field_at(F.array_position("header_names", name).cast("int") - 1)
 
 
 def field_at(index: Column | int) -> Column:
     """The field at a position from 0; null if there is none or it is empty."""
-    return value_at(F.col("fields"), index)
+    return F.get("fields", index)
 
 
 def extra_fields() -> Column:

@@ -6,17 +6,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbortally.functions.csv_text import MAX_COLUMNS
 from arbortally.functions.encoding import UTF_8
 from arbortally.functions.value_types import fitting_types, preferred_type, read_as
-from arbortally.operators.projection import with_column_once
 from arbortally.sources.csv_lines import read_headed_lines
-from arbortally.sources.csv_records import Reading, field_at, field_named, records, with_fields
+from arbortally.sources.csv_records import Reading, field_at, field_named, records
 
 _log = logging.getLogger(__name__)
 
-# The most columns that Spark's own CSV source accepts. More means that the files have no headers.
-_MAX_COLUMNS = 20_480
-
 
 def infer_types(lines: DataFrame, overrides: Mapping[str, str] | None = None) -> DataFrame:
     """One row per `column_name` in the headers of the headed lines.
@@ -27,13 +24,12 @@ def infer_types(lines: DataFrame, overrides: Mapping[str, str] | None = None) ->
     """
     name = F.col("column_name")
     # Header lines stay in, without values, so that files with no records still list their columns.
-    cells = (
-        with_fields(lines)
-        .withColumn("is_record", Reading.CLEAN.keeps())
+    values = (
+        lines.withColumn("fields", F.when(Reading.CLEAN.keeps(), F.col("fields")))
         .select("*", F.posexplode("header_names").alias("position", "column_name"))
         .where(F.array_position("header_names", name) == F.col("position") + 1)
+        .withColumn("value", field_at(F.col("position")))
     )
-    values = with_column_once(cells, "value", F.when(F.col("is_record"), field_at(F.col("position"))))
     overridden = [F.when(name == column, forced) for column, forced in (overrides or {}).items()]
     return (
         values.groupBy("column_name")
@@ -61,9 +57,9 @@ def read_typed_csv(
     """
     lines = read_headed_lines(spark, path, encoding)
     inferred = infer_types(lines, overrides).orderBy("position", "column_name")
-    columns = inferred.take(_MAX_COLUMNS + 1)
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"the headers under {path} name more than {_MAX_COLUMNS} columns")
+    columns = inferred.take(MAX_COLUMNS + 1)
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"the headers under {path} name more than {MAX_COLUMNS} columns")
     types = {column["column_name"]: column["final_type"] for column in columns}
     if expected is not None:
         for name in {**types, **expected}:

@@ -11,8 +11,9 @@ from arbortally.sources import text_splits
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """`line_no` from 1 and `line` of the folder's files, in name order. Only LF ends a line."""
     rows = text_splits.with_row_ids(text_splits.locate_lines(spark.read.text(folder, lineSep="\n")))
-    parent = F.regexp_replace("path", "[^/]*$", "")
-    splits = text_splits.summarize_splits(rows, parent).select(*text_splits.SPLIT_COLUMNS)
+    lines_before = text_splits.lines_before(F.regexp_replace("path", "[^/]*$", ""))
+    summaries = text_splits.summarize_splits(rows).withColumn("lines_before", lines_before)
+    splits = summaries.select(*text_splits.SPLIT_COLUMNS)
     line_no = text_splits.line_number(F.col("row_id"))
     return lookup(rows, splits, ["split_id"], "left").select(line_no.alias("line_no"), "line")
 

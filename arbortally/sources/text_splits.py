@@ -29,25 +29,24 @@ def with_row_ids(located: DataFrame) -> DataFrame:
     )
 
 
-def summarize_splits(rows: DataFrame, document: Column, *extra: Column) -> DataFrame:
-    """One row per split with its `path`, the `SPLIT_COLUMNS` and the `extra` aggregates.
+def summarize_splits(rows: DataFrame, *extra: Column) -> DataFrame:
+    """One row per split: where it lies, its `first_row`, its `n_lines` and the `extra` aggregates."""
+    per_split = rows.groupBy("split_id", "path", "split_start")
+    return per_split.agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_lines"), *extra)
 
-    Files with the same `document` value are numbered as one text, in the order of their paths.
-    """
+
+def lines_before(*document: Column | str) -> Column:
+    """For a split's summary, the lines in earlier splits of its document, in the order of paths."""
     earlier = (
-        Window.partitionBy(document)
+        Window.partitionBy(*document)
         .orderBy("path", "split_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        rows.groupBy("split_id", "path", "split_start")
-        .agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_lines"), *extra)
-        .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    )
+    return F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))
 
 
 def line_number(row_id: Column) -> Column:
-    """The number from 1 of a line that was left-joined to the summary of its split."""
+    """The number from 1 of a line that was left-joined to the `SPLIT_COLUMNS` of its split."""
     index = row_id - F.col("first_row")
     in_split = index.between(0, F.col("n_lines") - 1)
     changed = F.raise_error("the text files or their splits changed between two scans")

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbortally.functions.csv_text import header_names, split_records
+from arbortally.functions.csv_text import split_fields, split_records
 from arbortally.functions.encoding import decode_text, detect_encoding, has_byte_order_mark
+from arbortally.functions.keys import null_if_empty
 from arbortally.operators.projection import with_column_once
-from arbortally.sources.csv_records import field_named, with_fields
+from arbortally.sources.csv_records import field_named
 
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
@@ -34,10 +35,11 @@ def upload_records(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kept = [name for name in uploads.columns if name != "content"]
     files = with_column_once(uploads, "records", split_records(decode_text(F.col("content"))))
-    headed = with_column_once(files, "header_names", header_names(F.get("records", 0)))
+    headed = with_column_once(files, "header_names", split_fields(F.get("records", 0)))
     lines = headed.select(*kept, "header_names", F.posexplode("records").alias("record_no", "line"))
-    return with_fields(lines.where(F.col("record_no") > 0)).select(
+    body = lines.where(F.col("record_no") > 0)
+    return with_column_once(body, "fields", split_fields(F.col("line"))).select(
         *kept,
         F.col("record_no").cast("bigint"),
-        *[field_named(name).alias(name) for name in columns],
+        *[null_if_empty(field_named(name)).alias(name) for name in columns],
     )

@@ -35,7 +35,20 @@ def test_fields_agree_with_the_csv_module_on_whole_and_torn_lines(apply):
     rng = random.Random(1)
     lines = [_random_record(rng, 'a é,"\\\t🌳') for _ in range(1500)]
     lines += [line[: rng.randrange(len(line) + 1)] for line in lines]
-    assert apply(csv_text.header_names, lines) == [csv_fields(line) for line in lines]
+    assert apply(csv_text.split_fields, lines) == [csv_fields(line) for line in lines]
+
+
+@pytest.mark.parametrize("width", [1, 3])
+def test_the_fast_parser_is_used_only_where_it_is_right(spark, width):
+    rng = random.Random(width)
+    alphabets = ['a é,"\\\t#🌳'] * 3 + ['a,"' + chr(0) + chr(0xFFFF) + chr(0xFEFF)]
+    lines = [_random_record(rng, rng.choice(alphabets)) for _ in range(6000)]
+    lines += [line[: rng.randrange(len(line) + 1)] for line in lines] + ["," * 30_000]
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    parsed = frame.withColumn("parsed", csv_text.parse_if_plain(F.col("line"), width))
+    found = parsed.select(csv_text.field_values(F.col("line"), "parsed", width)).collect()
+    expected = [[field or None for field in csv_fields(line)] for line in lines]
+    assert [row[0] for row in found] == expected
 
 
 def test_records_agree_with_the_csv_module_across_line_breaks(apply):
@@ -44,7 +57,7 @@ def test_records_agree_with_the_csv_module_across_line_breaks(apply):
     texts += [text[: rng.randrange(len(text) + 1)] for text in texts]
 
     def parsed(text):
-        return F.transform(csv_text.split_records(text), csv_text.header_names)
+        return F.transform(csv_text.split_records(text), csv_text.split_fields)
 
     expected = [[record for record in csv.reader(io.StringIO(text)) if record] for text in texts]
     assert apply(parsed, texts) == expected
@@ -52,7 +65,7 @@ def test_records_agree_with_the_csv_module_across_line_breaks(apply):
 
 def test_very_long_fields_and_records_are_parsed_whole(apply):
     long_field, many_fields = '"' + 'a"",' * 200_000 + '",b', "x," * 200_000
-    assert apply(csv_text.header_names, [long_field]) == [['a",' * 200_000, "b"]]
+    assert apply(csv_text.split_fields, [long_field]) == [['a",' * 200_000, "b"]]
     assert apply(csv_text.split_records, [many_fields + "\ny"]) == [[many_fields, "y"]]
 
 
