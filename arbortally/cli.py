@@ -19,7 +19,12 @@ from arbortally.queries.catalog import QUERIES
 from arbortally.scratch import new_folder, scratch_scope
 from arbortally.sources.csv_lines import read_headed_lines
 from arbortally.sources.csv_records import Reading
+from arbortally.sources.line_archive import restore_files
+from arbortally.sources.tables import stream_parquet
+from arbortally.streaming import treatments as live
+from arbortally.streaming.corrections import CorrectedCounts
 from arbortally.streaming.files import FileCounts, stream_inboxes
+from arbortally.streaming.job import StreamingJob
 
 Arguments = argparse.Namespace
 
@@ -30,6 +35,12 @@ _LISTS = {
     "top_parks": csv_reports.top_parks,
     "common_parks": csv_reports.common_parks,
 }
+_LIVE = {
+    "top_parks": live.TopParks,
+    "park_list": live.ParkList,
+    "daily_counts": live.DailyCounts,
+    "distinct_trees": live.DistinctTrees,
+}
 _READERS = {
     "strict": lambda encoding: csv_reports.by_header(Reading.STRICT, encoding),
     "lenient": lambda encoding: csv_reports.by_header(Reading.LENIENT, encoding),
@@ -60,8 +71,9 @@ def _list(spark: SparkSession, args: Arguments) -> None:
     output = args.output or new_folder(spark, "report")
     report = _LISTS[args.command](spark, *args.path, output, reader)
     if not args.output:
+        line = "line" if "line" in report.columns else "nom_parc"
         for row in report.orderBy("line_no").toLocalIterator():
-            print(row[-1])
+            print(row[line])
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -70,15 +82,16 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
     _deliver(file_audit(lines), args.output)
 
 
-def _load(spark: SparkSession, args: Arguments) -> None:
-    """Load campaigns' CSV files into a typed table, and quarantine the bad lines."""
-    CampaignTable(spark, args.table).load(dict(args.campaign), args.encoding, args.run_id)
+def _restore(spark: SparkSession, args: Arguments) -> None:
+    """Write the files that a Parquet table of lines holds to a new folder."""
+    restore_files(spark.read.parquet(args.archive), args.output)
 
 
-def _watch(spark: SparkSession, args: Arguments) -> None:
-    """Keep per-park counts current as CSV files arrive in the campaigns' folders."""
-    stream = stream_inboxes(spark, dict(args.campaign), args.files_per_batch)
-    FileCounts(spark, args.table).start(stream, args.every).awaitTermination()
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Load campaigns' CSV files into a typed table, and list the quarantined lines."""
+    table = CampaignTable(spark, args.table)
+    table.load(dict(args.campaign), args.encoding, args.run_id)
+    _deliver(table.quarantine(), args.output)
 
 
 def _reports(spark: SparkSession, args: Arguments) -> None:
@@ -100,16 +113,46 @@ def _correct(spark: SparkSession, args: Arguments) -> None:
     table = CorrectedTreatments(spark, args.table)
     table.create(spark.read.parquet(args.treatments))
     table.apply(spark.read.parquet(args.changes))
+    _deliver(table.read(), args.output)
 
 
 def _add_delivery(spark: SparkSession, args: Arguments) -> None:
     """Add a delivery of treatment rows to stored per-park counts, once."""
-    RunningCounts(spark, args.table).add(args.delivery_id, spark.read.parquet(args.treatments))
+    counts = RunningCounts(spark, args.table)
+    counts.add(args.delivery_id, spark.read.parquet(args.treatments))
+    _deliver(counts.read(), args.output)
 
 
 def _add_uploads(spark: SparkSession, args: Arguments) -> None:
     """Add uploaded files to stored per-park counts; a file sent again replaces its old version."""
-    UploadCounts(spark, args.table).add(spark.read.parquet(args.uploads))
+    counts = UploadCounts(spark, args.table)
+    counts.add(spark.read.parquet(args.uploads))
+    _deliver(counts.read(), args.output)
+
+
+def _watch_files(spark: SparkSession, args: Arguments) -> None:
+    """Keep per-park counts current as CSV files arrive in the campaigns' folders."""
+    stream = stream_inboxes(spark, dict(args.campaign), args.files_per_batch)
+    _follow(FileCounts(spark, args.table), stream, args)
+
+
+def _watch_treatments(spark: SparkSession, args: Arguments) -> None:
+    """Keep a result current as Parquet files of treatment rows arrive."""
+    stream = stream_parquet(spark, args.treatments, args.files_per_batch)
+    _follow(_LIVE[args.result](spark, args.table), stream, args)
+
+
+def _watch_common(spark: SparkSession, args: Arguments) -> None:
+    """List each park as soon as two folders of arriving treatment rows have both had it."""
+    streams = [stream_parquet(spark, path, args.files_per_batch) for path in args.inputs]
+    _follow(live.CommonParks(spark, args.table), live.CommonParks.both(*streams), args)
+
+
+def _watch_changes(spark: SparkSession, args: Arguments) -> None:
+    """Keep per-park counts right as Parquet files of corrections arrive."""
+    counts = CorrectedCounts(spark, args.table)
+    counts.create(spark.read.parquet(args.treatments))
+    _follow(counts, stream_parquet(spark, args.changes, args.files_per_batch), args)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -117,6 +160,11 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name](spark, args.data_dir), args.output)
 
 
+def _follow(job: StreamingJob, stream: DataFrame, args: Arguments) -> None:
+    job.start(stream, args.every).awaitTermination()
+    _deliver(job.read(), args.output)
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -157,10 +205,13 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "campaign": {"nargs": "+", "type": _campaign_path, "metavar": "YEAR=PATH"},
         "name": {"choices": QUERIES, "metavar": "NAME"},
+        "result": {"choices": _LIVE},
+        "inputs": {"nargs": 2, "metavar": "treatments"},
+        "table": {"help": "the folder in which the job keeps its result"},
         "--encoding": {"choices": (UTF_8, LATIN_1), "default": UTF_8},
         "--every": {"help": "keep running and look for files at this interval, e.g. '1 minute'"},
         "--files-per-batch": {"type": int},
-        "--output": {"help": "a new folder for the result, which is otherwise printed"},
+        "--output": {"help": "a new folder for the whole result, which is otherwise shown"},
         "--reading": {"choices": _READERS, "default": "strict"},
         "--run-id": {"default": "", "help": "repeat it to skip what a stopped run finished"},
     }
@@ -180,13 +231,18 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in _LISTS.items():
         add(name, _list, "--reading", "--encoding", "--output", job=job)
     add("audit", _audit, "campaign", "--encoding", "--output")
-    add("load", _load, "table", "campaign", "--encoding", "--run-id")
-    add("watch", _watch, "table", "campaign", "--every", "--files-per-batch")
+    add("restore", _restore, "archive", "output")
+    add("load", _load, "table", "campaign", "--encoding", "--run-id", "--output")
     add("reports", _reports, "treatments", "output")
     add("resolve", _resolve, "treatments", "register", "pairs", "output")
-    add("correct", _correct, "table", "treatments", "changes")
-    add("add_delivery", _add_delivery, "table", "delivery_id", "treatments")
-    add("add_uploads", _add_uploads, "table", "uploads")
+    add("correct", _correct, "table", "treatments", "changes", "--output")
+    add("add_delivery", _add_delivery, "table", "delivery_id", "treatments", "--output")
+    add("add_uploads", _add_uploads, "table", "uploads", "--output")
+    streaming = ("--every", "--files-per-batch", "--output")
+    add("watch_files", _watch_files, "table", "campaign", *streaming)
+    add("watch_treatments", _watch_treatments, "result", "table", "treatments", *streaming)
+    add("watch_common", _watch_common, "table", "inputs", *streaming)
+    add("watch_changes", _watch_changes, "table", "treatments", "changes", *streaming)
     add("query", _query, "name", "data_dir", "--output")
     commands.add_parser("queries", help="List the named queries.")
     return parser

@@ -21,11 +21,13 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._system.listStatus(self._path, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def n_bytes(self) -> int:
         return self._system.getContentSummary(self._path).getLength()

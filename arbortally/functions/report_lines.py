@@ -22,5 +22,6 @@ def parse_count_line(line: Column) -> Column:
     """
     digits = F.substring_index(line, ",", -1)
     name_length = F.length(line) - F.length(digits) - 1
-    parsed = F.struct(F.left(line, name_length).alias("name"), digits.try_cast("bigint").alias("count"))
+    name, count = F.left(line, name_length), digits.try_cast("bigint")
+    parsed = F.struct(name.alias("name"), count.alias("count"))
     return F.when((name_length > 0) & digits.rlike(r"\A[0-9]{1,18}\z"), parsed)

@@ -35,7 +35,9 @@ def fitting_types(text: Column) -> Column:
         .otherwise(_flags("double"))
     )
     return (
-        F.when(text.rlike(_INTEGER), integer)
+        # Digits, signs and the point all sort before the colon, so most text needs no pattern.
+        F.when(text >= ":", _flags())
+        .when(text.rlike(_INTEGER), integer)
         .when(text.rlike(_DECIMAL), _flags("double"))
         .when(read_as(text, "date").isNotNull(), _flags("date"))
         .when(text.isNotNull(), _flags())

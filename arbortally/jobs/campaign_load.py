@@ -29,7 +29,7 @@ class CampaignTable:
         columns = {**_ORIGIN, **_VALUES, **_VERDICT}
         schema = ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
         self._spark = spark
-        self._table = PartitionedTable(spark, folder, schema, ["campaign", "quarantined"])
+        self.table = PartitionedTable(spark, folder, schema, ["campaign", "quarantined"])
 
     def load(self, paths: Mapping[int, str], encoding: str = UTF_8, run_id: str = "") -> None:
         """Replace each listed campaign by the files at its path, leaving the others untouched.
@@ -38,18 +38,18 @@ class CampaignTable:
         """
         for campaign, path in paths.items():
             label = f"{run_id}/{campaign}" if run_id else ""
-            if not self._table.has(label):
+            if not self.table.has(label):
                 lines = read_headed_lines(self._spark, path, encoding)
                 rows = _typed_or_quarantined(lines).withColumn("campaign", F.lit(campaign))
-                self._table.replace_partitions(rows, also_if_empty=[campaign], label=label)
+                self.table.replace_partitions(rows, also_if_empty=[campaign], label=label)
 
     def records(self) -> DataFrame:
         """The well-formed records with their file and line. Unreadable values are null."""
-        return self._table.read().where(~F.col("quarantined")).select(*_ORIGIN, *_VALUES)
+        return self.table.read().where(~F.col("quarantined")).select(*_ORIGIN, *_VALUES)
 
     def quarantine(self) -> DataFrame:
         """The lines that were not loaded, with their file, line number and `reason`."""
-        return self._table.read().where("quarantined").select(*_ORIGIN, "reason", "line")
+        return self.table.read().where("quarantined").select(*_ORIGIN, "reason", "line")
 
 
 def _typed_or_quarantined(lines: DataFrame) -> DataFrame:

@@ -27,29 +27,29 @@ class CorrectedTreatments:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = PartitionedTable(spark, folder, _SCHEMA, ["campaign"])
+        self.table = PartitionedTable(spark, folder, _SCHEMA, ["campaign"])
 
     def create(self, treatments: DataFrame) -> None:
         """Store the uncorrected rows. Once that is done, further calls do nothing."""
         rows = treatments.select(*_VALUES, *[F.lit(None).alias(name) for name in _CHANGE])
-        self._table.replace_partitions(rows, label=_START)
+        self.table.replace_partitions(rows, label=_START)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a feed in one step, rewriting only the campaigns that it aims at."""
-        if not self._table.has(_START):
+        if not self.table.has(_START):
             raise RuntimeError("store the treatments with `create` before applying changes")
         feed = valid_changes(changes).select(*_VALUES, *_CHANGE)
         campaigns = [row["campaign"] for row in feed.select("campaign").distinct().collect()]
         if not campaigns:
             return
-        stored = self._table.read().where(F.col("campaign").isin(campaigns))
+        stored = self.table.read().where(F.col("campaign").isin(campaigns))
         was_changed = F.col("change_id").isNotNull()
         winners = materialize(winning_changes(feed.unionByName(stored.where(was_changed))))
         targets = winners.shrink(lambda frame: frame.select(*TREE_IN_CAMPAIGN))
         untouched = lookup(stored.where(~was_changed), targets, TREE_IN_CAMPAIGN, "left_anti")
-        self._table.replace_partitions(untouched.unionByName(winners.frame))
+        self.table.replace_partitions(untouched.unionByName(winners.frame))
 
     def read(self) -> DataFrame:
         """The current rows. `change_id` names the upsert behind a row, and is null if none is."""
-        current = self._table.read().where(~F.col("change_kind").eqNullSafe(DELETE))
+        current = self.table.read().where(~F.col("change_kind").eqNullSafe(DELETE))
         return current.select(*_VALUES, "change_id")

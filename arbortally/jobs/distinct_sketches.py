@@ -11,7 +11,7 @@ class DistinctSketches:
     """Two sketches of at most 32 KB for each campaign and borough."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergingTable(
+        self.table = MergingTable(
             spark,
             folder,
             "campaign int, borough string, parks binary, trees binary",
@@ -21,7 +21,7 @@ class DistinctSketches:
 
     def add(self, treatments: DataFrame) -> None:
         """Merge more rows into the sketches. Rows that were added before change nothing."""
-        self._table.merge(borough_sketches(treatments))
+        self.table.merge(borough_sketches(treatments))
 
     def estimates(self) -> DataFrame:
-        return distinct_count_estimates(self._table.read_unfolded())
+        return distinct_count_estimates(self.table.read_unfolded())

@@ -18,7 +18,7 @@ class RunningCounts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = SnapshotTable(spark, folder, _SCHEMA)
+        self.table = SnapshotTable(spark, folder, _SCHEMA)
 
     def add(self, delivery_id: str, treatments: DataFrame) -> None:
         """Add a delivery's rows to the counts, unless one with this id was added before."""
@@ -37,7 +37,7 @@ class RunningCounts:
             .agg(total("n_before").alias("n_before"), total("n_added").alias("n_added"))
             .withColumns({"n_trees": F.col("n_before") + F.col("n_added"), "outcome": outcome})
         )
-        self._table.replace(merged, label=delivery_id)
+        self.table.replace(merged, label=delivery_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()

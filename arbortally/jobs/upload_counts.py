@@ -24,12 +24,12 @@ class UploadCounts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._shares = SnapshotTable(spark, f"{folder}/shares", _SHARES)
-        self._counts = SnapshotTable(spark, f"{folder}/counts", _COUNTS)
+        self.shares = SnapshotTable(spark, f"{folder}/shares", _SHARES)
+        self.counts = SnapshotTable(spark, f"{folder}/counts", _COUNTS)
 
     def add(self, uploads: DataFrame) -> None:
         """Take in uploads, in any order and any number of times. Only new winners are parsed."""
-        stored = self._shares.read()
+        stored = self.shares.read()
         known = stored.where("nom_parc IS NULL").select(*_VERSION, F.lit(True).alias("is_stored"))
         arrived = uploads.select(*_VERSION, F.lit(False).alias("is_stored"))
         latest = materialize(
@@ -44,17 +44,17 @@ class UploadCounts:
         winners = lookup(uploads.select(*_VERSION, "content"), new_ids, ["upload_id"], "left_semi")
         trees = upload_records(winners, [PARK_HEADER]).withColumnRenamed(PARK_HEADER, "nom_parc")
         new_versions = latest.frame.where("NOT is_stored").select(*_VERSION)
-        self._shares.replace(
+        self.shares.replace(
             lookup(stored, kept_ids, ["upload_id"], "left_semi")
             .unionByName(park_counts(trees, *_VERSION))
             .unionByName(new_versions, allowMissingColumns=True)
         )
-        self._counts.replace(
-            self._shares.read()
+        self.counts.replace(
+            self.shares.read()
             .where("nom_parc IS NOT NULL")
             .groupBy("nom_parc")
             .agg(F.sum("n_trees").alias("n_trees"), F.count("*").alias("n_files"))
         )
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self.counts.read()

@@ -93,7 +93,7 @@ def _cases(histories: DataFrame, years: Iterable[int]) -> DataFrame:
     """For each year, the parks known before it: their segment, recent counts and `actual` count."""
 
     def trees(years_ago: int) -> Column:
-        return F.coalesce(F.try_element_at("trees_by_year", F.col("campaign") - years_ago), F.lit(0))
+        return F.zeroifnull(F.try_element_at("trees_by_year", F.col("campaign") - years_ago))
 
     last_year, year_before = trees(1), trees(2)
     rhythm = (

@@ -75,9 +75,10 @@ class NameMatcher:
         """Add a `score` from 0 to 1 and `is_match`. A pair that lacks a name scores 0."""
         terms = (weight * F.col(feature) for feature, weight in self.weights.items())
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        score = F.when(_has_both_names(), probability).otherwise(0.0)
         return (
             _with_features(_with_words(pairs), self.kinds)
-            .select(*pairs.columns, F.when(_has_both_names(), probability).otherwise(0.0).alias("score"))
+            .select(*pairs.columns, score.alias("score"))
             .withColumn("is_match", F.col("score") >= MATCH_THRESHOLD)
         )
 
@@ -93,7 +94,7 @@ class NameMatcher:
                 F.avg(F.when(~verdict, is_right.cast("int"))).alias("non_match_recall"),
                 F.avg(F.when(F.col("is_match"), is_right.cast("int"))).alias("match_precision"),
             )
-            .withColumn("balanced_accuracy", (F.col("match_recall") + F.col("non_match_recall")) / 2)
+            .withColumn("balanced_accuracy", F.expr("(match_recall + non_match_recall) / 2"))
         )
 
 

@@ -1,12 +1,12 @@
 """Connected components by randomised contraction.
 
-In each pass every node picks, among itself and its neighbours, the one that a fresh hash puts
-first, and nodes with the same pick become one node. The graph shrinks by a constant factor per
-pass, so even a long chain takes a logarithmic number of passes, each cheaper than the last. See
-Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+In each pass a fresh hash ranks the nodes, every node picks a first-ranked one nearby, and nodes
+with the same pick become one node. The graph shrinks by a constant factor per pass, so even a long
+chain takes a logarithmic number of passes, each cheaper than the last. See Bögeholz, Brand and
+Todor, "In-database connected component analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbortally.operators.joins import lookup
@@ -46,16 +46,24 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 
 def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
-        F.least(rank_a, rank_b).alias("rank"),
+    """Each `node` goes to its best neighbour, and on to that one's best if it ranks better still.
+
+    Always taking the first step is what makes a hub and all its leaves one node in a single pass.
+    """
+
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    best_neighbours = materialize(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.min_by("neighbour", rank("neighbour")).alias("pick"))
     )
-    return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("pick"))
+    is_better = F.struct(rank("pick"), "pick") < F.struct(rank("node"), "node")
+    second_steps = best_neighbours.shrink(lambda frame: frame.where(is_better))
+    return _relabel(best_neighbours.frame, "pick", second_steps)
 
 
 def _relabel(rows: DataFrame, column: str, picks: Measured) -> DataFrame:
-    table = picks.renamed({"node": column, "pick": "_pick"})
-    relabelled = lookup(rows, table, [column], "left").withColumn(column, F.coalesce("_pick", column))
-    return relabelled.select(*rows.columns)
+    joined = lookup(rows, picks.renamed({"node": column, "pick": "_pick"}), [column], "left")
+    return joined.withColumn(column, F.coalesce("_pick", column)).select(*rows.columns)

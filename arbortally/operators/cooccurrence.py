@@ -4,7 +4,8 @@ Two keys and two members that they share form a four-cycle in the graph of keys
 Pairing the keys of each member would be quadratic in a member that has very many keys, and the
 reverse holds for a hot key. Instead each cycle is found from its corner of highest degree, by
 walking two steps through lesser corners only (Chiba and Nishizeki, "Arboricity and subgraph
-listing algorithms", 1985). A hub is thus a start but never a middle, and costs linear work.
+listing algorithms", 1985). A hub is thus a start but never a middle, and costs linear work. Only
+a dense block, in which many keys share many members, costs more: up to its rows to the power 1.5.
 """
 
 from pyspark.sql import Column, DataFrame

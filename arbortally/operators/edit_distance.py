@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from arbortally.operators.joins import lookup
 from arbortally.scratch import materialize
 
-# A bucket is joined directly if one of its sides has at most this many texts, so that it yields
-# at most this many candidates per member.
+# A bucket is joined directly if one side has so few texts that it yields few candidates per member,
+# and the whole is small enough for one task. Any other bucket is crowded.
 _DIRECT_SIDE = 32
+_DIRECT_BUCKET = 10_000
 # Texts up to this length are matched through their deletion variants, about length ** k / k!.
 _SHORT_TEXT = 40
 
@@ -53,14 +54,12 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
     """
     members = _side(left, True).unionByName(_side(right, False))
     candidates = []
-    while True:
-        direct, short, long = _split_by_segment(members, max_distance)
+    while members is not None:
+        direct, members = _split_by_segment(members, max_distance)
         candidates.append(_meet(direct))
-        if short is not None:
+        if members is not None:
+            short, members = _trim_shared_ends(members)
             candidates.append(_meet(_deletion_variants(short, max_distance)))
-        if long is None:
-            break
-        members = long
     distance = F.levenshtein("left_text", "right_text", max_distance)
     return (
         reduce(DataFrame.unionByName, candidates)
@@ -80,28 +79,39 @@ def _side(texts: DataFrame, is_left: bool) -> DataFrame:
     )
 
 
-def _split_by_segment(
-    members: DataFrame, k: int
-) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """The members of finer buckets: of small ones, and of crowded ones with short or long rests."""
+def _split_by_segment(members: DataFrame, k: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of finer buckets: of the small ones, and of the crowded ones if there are any."""
     finer = _segment_buckets(members, k)
     smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
-    route = (
-        F.when(smaller_side == 0, None)
-        .when(smaller_side <= _DIRECT_SIDE, "direct")
-        .when(F.max(F.length("rest")) <= _SHORT_TEXT + 2 * k, "short")
-        .otherwise("long")
-    )
-    buckets = finer.groupBy("bucket").agg(route.alias("route")).dropna()
-    routes = materialize(buckets, used=F.collect_set("route"))
-    used = routes.metrics["used"]
-    routed = materialize(lookup(finer, routes, ["bucket"]).distinct()).frame
+    is_crowded = (smaller_side > _DIRECT_SIDE) | (F.count("*") > _DIRECT_BUCKET)
+    sized = finer.groupBy("bucket").agg(F.when(smaller_side > 0, is_crowded).alias("is_crowded"))
+    buckets = materialize(sized.dropna(), any_crowded=F.bool_or("is_crowded"))
+    kept = materialize(lookup(finer, buckets, ["bucket"]).distinct()).frame
+    crowded = kept.where("is_crowded") if buckets.metrics["any_crowded"] else None
+    return kept.where("NOT is_crowded"), crowded
+
+
+def _trim_shared_ends(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Cut off the beginning and the ending that a whole bucket shares, which changes no distance.
+
+    Returns the members of the buckets whose texts are then short, and of any others.
+    """
+    rest = F.col("rest")
+    head = _shared_prefix_length(rest)
+    tail = F.least(_shared_prefix_length(F.reverse(rest)), F.min(F.length(rest)) - head)
+    is_long = F.max(F.length(rest)) - head - tail > _SHORT_TEXT
+    per_bucket = [head.alias("head"), tail.alias("tail"), is_long.alias("is_long")]
+    ends = materialize(members.groupBy("bucket").agg(*per_bucket), any_long=F.bool_or("is_long"))
+    middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    trimmed = lookup(members, ends, ["bucket"]).withColumn("rest", middle)
+    long = trimmed.where("is_long") if ends.metrics["any_long"] else None
+    return trimmed.where("NOT is_long"), long
 
-    def on_route(name: str) -> DataFrame:
-        return routed.where(F.col("route") == name).drop("route")
 
-    short, long = (on_route(name) if name in used else None for name in ("short", "long"))
-    return on_route("direct"), short, long
+def _shared_prefix_length(text: Column) -> Column:
+    """An aggregate: all texts share the prefix that the least and the greatest of them share."""
+    alike = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), F.equal_null)
+    return (F.array_position(F.array_append(alike, False), False) - 1).cast("int")
 
 
 def _segment_buckets(members: DataFrame, k: int) -> DataFrame:
@@ -110,27 +120,21 @@ def _segment_buckets(members: DataFrame, k: int) -> DataFrame:
     If segment i is the one left whole, at most i edits precede it and at most k - i follow it.
     That limits how far it is shifted in the left text, and how much longer that text is.
     """
-
-    def placements(triples: list[tuple[int, int, int]]) -> Column:
-        structs = (f"struct({i} AS i, {shift} AS shift, {more} AS more)" for i, shift, more in triples)
-        return F.expr(f"array({', '.join(structs)})")
-
-    in_right = placements([(i, 0, 0) for i in range(k + 1)])
-    in_left = placements(
-        [
-            (i, shift, shift + after)
-            for i in range(k + 1)
-            for shift in range(-i, i + 1)
-            for after in range(i - k, k - i + 1)
-        ]
-    )
+    in_right = [(i, 0, 0) for i in range(k + 1)]
+    in_left = [
+        (i, shift, shift + after)
+        for i in range(k + 1)
+        for shift in range(-i, i + 1)
+        for after in range(i - k, k - i + 1)
+    ]
+    placements = F.when(F.col("is_left"), _structs(in_left)).otherwise(_structs(in_right))
     rest, i = F.col("rest"), F.col("i")
-    right_length = F.length(rest) - F.col("more")
+    right_length = F.length(rest) - F.col("longer_by")
     begin = F.floor(right_length * i / (k + 1)).cast("int")
     width = F.floor(right_length * (i + 1) / (k + 1)).cast("int") - begin
     start = begin + F.col("shift")
     return (
-        members.select("*", F.inline(F.when(F.col("is_left"), in_left).otherwise(in_right)))
+        members.select("*", F.inline(placements).alias("i", "shift", "longer_by"))
         .where((right_length >= 0) & (start >= 0) & (start + width <= F.length(rest)))
         .select(
             "text",
@@ -158,5 +162,9 @@ def _meet(members: DataFrame) -> DataFrame:
     return left.join(right.hint("merge"), "bucket").drop("bucket")
 
 
+def _structs(values: list[tuple[int, ...]]) -> Column:
+    return F.expr("array(" + ", ".join(f"struct{value}" for value in values) + ")")
+
+
 def _without(text: Column, start: Column, width: Column) -> Column:
     return F.concat(F.substr(text, F.lit(1), start), F.substr(text, start + width + 1))

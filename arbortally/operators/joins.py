@@ -20,7 +20,8 @@ def lookup(
     """Join `rows`, in which a key may be hot, to `table`, which has few rows per key.
 
     The table is measured first. If it is small it is broadcast and `rows` is not shuffled at all.
-    Otherwise both are shuffled, with each hot key spread over as many tasks as its rows need.
+    Otherwise both are shuffled, with each hot key spread over as many tasks as its rows need;
+    finding those keys takes one more pass over the key columns of `rows`.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -59,4 +60,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     # a random salt it is the same when a lost task runs again.
     spread_rows = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id()), salts))
     copied_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread_rows.join(copied_table, [*on, "_salt"], how).drop("_salt")
+    # The planner sees only the compressed size of the table, and might broadcast it after all.
+    return spread_rows.join(copied_table.hint("merge"), [*on, "_salt"], how).drop("_salt")

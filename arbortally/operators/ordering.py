@@ -44,7 +44,7 @@ def with_position(
     def before_range(result: str) -> Column:
         return _sum_of_earlier_ranges({summary["_range"]: summary[result] for summary in summaries})
 
-    so_far = Window.partitionBy("_range").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_range").orderBy("_index")
     added = {name: before_range(name) + F.col("_index") + 1}
     for result, column in running_sums.items():
         added[result] = before_range(result) + F.coalesce(F.sum(column).over(so_far), F.lit(0))

@@ -29,11 +29,12 @@ def top_values(rows: DataFrame, columns: Sequence[str], k: int = 10) -> DataFram
 
     Values are returned as text, but ties are cut in the order of the column's own type.
     """
+    value = F.col("key_value")
     typed_values = [
-        F.when(F.col("column_name") == name, F.col("key_value").try_cast(rows.schema[name].dataType))
+        F.when(F.col("column_name") == name, value.try_cast(rows.schema[name].dataType))
         for name in columns
     ]
-    counts = _value_counts(rows, columns, ()).where(is_present("key_value"))
+    counts = _value_counts(rows, columns, ()).where(is_present(value))
     top = top_k_per_group(counts, ["column_name"], [-F.col("n_rows"), *typed_values], k)
     return top.select("column_name", "place", "key_value", "n_rows")
 

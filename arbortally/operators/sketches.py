@@ -21,7 +21,9 @@ class Sketch(NamedTuple):
     merge: Callable[[Column], Column]
 
 
-def build_sketches(rows: DataFrame, per: Sequence[str], sketches: Mapping[str, Sketch]) -> DataFrame:
+def build_sketches(
+    rows: DataFrame, per: Sequence[str], sketches: Mapping[str, Sketch]
+) -> DataFrame:
     """One column per sketch, and one row per value of the `per` columns; none for no input.
 
     A plain aggregate would send one task a group's sketch from every input partition, hundreds of
@@ -33,6 +35,7 @@ def build_sketches(rows: DataFrame, per: Sequence[str], sketches: Mapping[str, S
         rows.withColumn("_batch", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
         .groupBy(*per, "_batch")
         .agg(*built)
+        # Without any key, no input would give a row of sketches that cannot be read.
         .groupBy(*per, F.lit(True))
         .agg(*merged)
         .select(*per, *sketches)

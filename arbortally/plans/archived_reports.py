@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arbortally.functions.keys import null_if_empty
 from arbortally.functions.report_lines import parse_count_line
 from arbortally.operators.ordering import top_k_per_group, with_position_per_group
-from arbortally.plans.parks import TOP_LENGTH, busiest_first
+from arbortally.plans.parks import TOP_LENGTH, busiest_first, park_counts
 
 
 def read_back(archive: DataFrame) -> DataFrame:
@@ -47,11 +47,10 @@ def consistency(archive: DataFrame) -> DataFrame:
         "top_line": _at(top, position, "line"),
         "largest_line": _at(largest, F.col("place"), "line"),
     }
-    stacked = reduce(
-        DataFrame.unionByName, [rows.withColumn("cell", F.lit(cell)) for cell, rows in cells.items()]
-    )
+    labelled = [rows.withColumn("cell", F.lit(cell)) for cell, rows in cells.items()]
     verdicts = (
-        stacked.groupBy("edition_id", "position")
+        reduce(DataFrame.unionByName, labelled)
+        .groupBy("edition_id", "position")
         .agg(*[F.max(F.when(F.col("cell") == cell, F.col("value"))).alias(cell) for cell in cells])
         .groupBy("edition_id")
         .agg(
@@ -63,8 +62,33 @@ def consistency(archive: DataFrame) -> DataFrame:
     editions = lines.groupBy("edition_id").agg(
         F.count_if(is_counts & ~F.col("readable")).alias("n_unreadable")
     )
+    # A check with nothing to compare, as of empty lists, is null so far, and passes.
     return editions.join(verdicts, "edition_id", "left").fillna(True)
 
 
+def park_history(archive: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Each park's `n_trees` in every campaign, reaching back to the years known only from reports.
+
+    `source` is `records` or `archive`. The editions of one year come from different offices, so
+    they are added up; a name that an edition lists twice counts once, by its first line.
+    """
+    published = (
+        read_back(archive.where(F.col("report") == "counts"))
+        .where("readable")
+        .groupBy("edition_id", "campaign", "nom_parc")
+        .agg(F.min_by("n_trees", "line_no").alias("n_trees"))
+        .groupBy("campaign", "nom_parc")
+        .agg(F.try_sum("n_trees").alias("n_published"))
+    )
+    source = F.when(F.isnull("n_trees"), "archive").otherwise("records")
+    recorded = park_counts(treatments, "campaign")
+    return published.join(recorded, ["nom_parc", "campaign"], "full").select(
+        "nom_parc",
+        "campaign",
+        F.coalesce("n_trees", "n_published").alias("n_trees"),
+        source.alias("source"),
+    )
+
+
 def _at(rows: DataFrame, position: Column, value: str) -> DataFrame:
     return rows.select("edition_id", position.alias("position"), F.col(value).alias("value"))

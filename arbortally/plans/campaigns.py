@@ -18,11 +18,9 @@ ADDRESS = ("borough", "street", "no_civiq")
 def counts_in_two(treatments: DataFrame, keys: Sequence[str], first: int, second: int) -> DataFrame:
     """Both campaigns' counts per complete key from one scan and one shuffle, with no join."""
     complete = reduce(and_, map(is_present, keys))
-    return (
-        treatments.where(F.col("campaign").isin(first, second) & complete)
-        .groupBy(*keys)
-        .agg(*[F.count_if(F.col("campaign") == year).alias(f"n_{year}") for year in (first, second)])
-    )
+    counts = [F.count_if(F.col("campaign") == year).alias(f"n_{year}") for year in (first, second)]
+    rows = treatments.where(F.col("campaign").isin(first, second) & complete)
+    return rows.groupBy(*keys).agg(*counts)
 
 
 def common_parks_side_by_side(treatments: DataFrame, earlier: int, later: int) -> DataFrame:
@@ -92,7 +90,8 @@ def campaign_summary(treatments: DataFrame) -> DataFrame:
         }
     )
     # A park that lapses is entered a second time, under the following year.
-    entries = counts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("lapses").cast("int"))))
+    offsets = F.when(F.col("lapses"), F.lit([0, 1])).otherwise(F.lit([0]))
+    entries = counts.withColumn("offset", F.explode(offsets))
     own = F.col("offset") == 0
     return (
         entries.groupBy((year + F.col("offset")).alias("year"))

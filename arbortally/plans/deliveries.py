@@ -69,8 +69,9 @@ def reader_disagreement(lines: DataFrame) -> DataFrame:
         )
     )
     counts = ["n_lenient", "n_strict", "n_positional"]
+    under_each_name = "stack(2, headed, n_lenient, n_strict, 0L, placed, 0L, 0L, n_positional)"
     return (
-        counted.selectExpr("stack(2, headed, n_lenient, n_strict, 0L, placed, 0L, 0L, n_positional)")
+        counted.selectExpr(under_each_name)
         .toDF("nom_parc", *counts)
         .where(F.col("nom_parc").isNotNull())
         .groupBy("nom_parc")

@@ -41,7 +41,7 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     """
     everything = materialize(_names(treatments, register))
     names = everything.shrink(lambda frame: frame.where("NOT is_stand_in"))
-    tags = treatments.select("tree_id", "nom_parc").where(is_present("nom_parc")).dropna().distinct()
+    tags = park_counts(treatments.where("tree_id IS NOT NULL"), "tree_id").drop("n_trees")
     trees = materialize(lookup(tags, names, ["nom_parc"]).select("tree_id", "nom_parc", "standing"))
     verdicts = materialize(_verdicts(pairs))
 

@@ -32,8 +32,8 @@ def with_fingerprint(names: DataFrame) -> DataFrame:
 def spelling_variants(treatments: DataFrame) -> DataFrame:
     """Each name with the totals and the usual spelling of all names that share its fingerprint."""
     names = materialize(with_fingerprint(park_counts(treatments))).frame
-    totals = [F.count("*").alias("n_spellings"), F.sum("n_trees").alias("group_trees"), usual_name()]
-    return with_group_totals(names, ["fingerprint"], *totals).select(
+    totals = [F.count("*").alias("n_spellings"), F.sum("n_trees").alias("group_trees")]
+    return with_group_totals(names, ["fingerprint"], *totals, usual_name()).select(
         "nom_parc", "fingerprint", "n_trees", "n_spellings", "group_trees", "usual_name"
     )
 

@@ -1,10 +1,12 @@
-"""Single trees followed by their tag: reported twice in a campaign, or treated again later."""
+"""Single trees followed by their tag, within a campaign and from one campaign to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbortally.functions.keys import is_present
+from arbortally.functions.keys import is_present, total
 from arbortally.operators.joins import lookup
+from arbortally.plans.parks import tree_counts
+from arbortally.scratch import materialize
 
 TREE_IN_CAMPAIGN = ["campaign", "tree_id"]
 
@@ -52,3 +54,50 @@ def retreated_trees(treatments: DataFrame) -> DataFrame:
             F.count_if(F.array_min("years") == year).alias("n_first_time"),
         )
     )
+
+
+def trees_due(treatments: DataFrame, campaign: int, years_protected: int = 2) -> DataFrame:
+    """The work list for a coming campaign: per park, the trees whose protection has run out.
+
+    `n_due` were last treated exactly `years_protected` years before it, `n_overdue` longer ago, and
+    `n_protected` more recently. A tree is listed under the park last recorded for it, and under a
+    null name if none ever was.
+    """
+    age = campaign - F.col("last_campaign")
+    return (
+        treatments.where(F.isnotnull("tree_id") & (F.col("campaign") < campaign))
+        .groupBy("tree_id")
+        .agg(F.max("campaign").alias("last_campaign"), _latest_park().alias("nom_parc"))
+        .groupBy("nom_parc")
+        .agg(
+            F.count_if(age == years_protected).alias("n_due"),
+            F.count_if(age > years_protected).alias("n_overdue"),
+            F.count_if(age < years_protected).alias("n_protected"),
+        )
+        .where("n_due + n_overdue > 0")
+    )
+
+
+def omitted_park_names(treatments: DataFrame) -> DataFrame:
+    """The parks that a campaign undercounts because crews left the name out.
+
+    A row without a name is put in the park last recorded for its tree in any campaign. `n_omitted`
+    counts such rows, and `n_recorded` the rows that have the name.
+    """
+    counts = materialize(tree_counts(treatments, *TREE_IN_CAMPAIGN)).frame
+    recorded = counts.where("nom_parc IS NOT NULL")
+    parks = recorded.groupBy("tree_id").agg(_latest_park().alias("nom_parc"))
+    omitted = lookup(counts.where("nom_parc IS NULL").drop("nom_parc"), parks, ["tree_id"])
+    return (
+        recorded.withColumnRenamed("n_trees", "n_recorded")
+        .unionByName(omitted.withColumnRenamed("n_trees", "n_omitted"), allowMissingColumns=True)
+        .groupBy("campaign", "nom_parc")
+        .agg(total("n_recorded").alias("n_recorded"), total("n_omitted").alias("n_omitted"))
+        .where("n_omitted > 0")
+    )
+
+
+def _latest_park() -> Column:
+    """The aggregate name from the latest campaign that has one; of several there, the least."""
+    latest_first = F.struct(-F.col("campaign"), "nom_parc")
+    return F.min(F.when(is_present("nom_parc"), latest_first))["nom_parc"]

@@ -58,3 +58,13 @@ def repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def retreated_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each park's trees were treated one or two years earlier, or never before."""
     return trees.retreated_trees(treatments(spark, data_dir))
+
+
+def trees_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per park, the trees that are due or overdue for treatment in 2017."""
+    return trees.trees_due(treatments(spark, data_dir), CURRENT + 1)
+
+
+def omitted_park_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parks that are undercounted because rows of their trees lack the name."""
+    return trees.omitted_park_names(treatments(spark, data_dir))

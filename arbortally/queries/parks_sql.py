@@ -85,3 +85,24 @@ SELECT t.campaign, t.nom_parc, count(DISTINCT t.tree_id) AS n_distinct_trees,
 FROM trees t LEFT JOIN (SELECT DISTINCT campaign, tree_id FROM treatments) e
     ON e.tree_id = t.tree_id AND e.campaign < t.campaign
 GROUP BY t.campaign, t.nom_parc"""
+
+_LATEST_PARKS = """
+latest_parks AS (
+    SELECT tree_id, nom_parc FROM known WHERE nom_parc <> ''
+    QUALIFY row_number() OVER (PARTITION BY tree_id ORDER BY campaign DESC, nom_parc) = 1
+)"""
+
+TREES_DUE = f"""
+WITH known AS (FROM treatments WHERE campaign < 2017 AND tree_id IS NOT NULL), {_LATEST_PARKS},
+trees AS (SELECT tree_id, max(campaign) AS last_campaign FROM known GROUP BY tree_id)
+SELECT nom_parc, count(*) FILTER (last_campaign = 2015) AS n_due,
+    count(*) FILTER (last_campaign < 2015) AS n_overdue,
+    count(*) FILTER (last_campaign = 2016) AS n_protected
+FROM trees LEFT JOIN latest_parks USING (tree_id) GROUP BY nom_parc HAVING n_due + n_overdue > 0"""
+
+OMITTED_PARK_NAMES = f"""
+WITH known AS (FROM treatments), {_LATEST_PARKS}
+SELECT campaign, coalesce(nullif(t.nom_parc, ''), p.nom_parc) AS nom_parc,
+    count(nullif(t.nom_parc, '')) AS n_recorded, count(*) - n_recorded AS n_omitted
+FROM treatments t LEFT JOIN latest_parks p USING (tree_id)
+WHERE t.nom_parc <> '' OR p.nom_parc IS NOT NULL GROUP BY 1, 2 HAVING n_omitted > 0"""

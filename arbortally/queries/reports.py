@@ -40,3 +40,9 @@ def report_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archived edition is in order, and its list, counts and top ten agree."""
     return archived_reports.consistency(read_table(spark, data_dir, "archived_reports"))
+
+
+def park_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each park's trees per campaign, from the archived reports and the treatments together."""
+    archive = read_table(spark, data_dir, "archived_reports")
+    return archived_reports.park_history(archive, treatments(spark, data_dir))

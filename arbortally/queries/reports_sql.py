@@ -86,3 +86,16 @@ lists AS (
 SELECT edition_id, n_unreadable, parks = list_sort(list_distinct(parks)) AS parks_sorted,
     parks = counted AS names_agree, top = most[1:10] AS top_agrees
 FROM lists"""
+
+PARK_HISTORY = f"""
+WITH {NAMED}, {_READ_BACK},
+first_lines AS (
+    FROM read_back WHERE report = 'counts' AND nom_parc IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY edition_id, campaign, nom_parc ORDER BY line_no) = 1
+),
+counts AS (
+    SELECT nom_parc, campaign, count(*) AS n_trees, 'records' AS source FROM named GROUP BY ALL
+    UNION ALL
+    SELECT nom_parc, campaign, sum(n_trees)::BIGINT, 'archive' FROM first_lines GROUP BY ALL
+)
+FROM counts QUALIFY row_number() OVER (PARTITION BY nom_parc, campaign ORDER BY source DESC) = 1"""

@@ -42,9 +42,9 @@ def write_numbered_report(
     rows: DataFrame, order: Order, fields: Sequence[ColumnOrName], folder: str
 ) -> DataFrame:
     """As `write_report`, and return the rows with their `line_no` and `line` from the same sort."""
-    numbered = with_position(_table(rows), order, "line_no").withColumn("line", render_line(*fields))
-    numbered.select("line").write.text(folder)
-    return numbered
+    report = with_position(_table(rows), order, "line_no").withColumn("line", render_line(*fields))
+    report.select("line").write.text(folder)
+    return report
 
 
 class ReportFolders:

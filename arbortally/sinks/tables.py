@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arbortally.filesystem import Location
@@ -33,6 +34,9 @@ class _StoredTable:
         raise NotImplementedError
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            nulls = [F.lit(None).alias(name) for name in self._schema.names]
+            return self._conform(self._spark.range(0).select(*nulls))
         return self._spark.read.schema(self._schema).parquet(*[v.path for v in versions])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -107,6 +111,7 @@ class MergingTable(_StoredTable):
     that a read opens a bounded number of versions.
     """
 
+    # Readers find the last fold from this number, so it must not change for an existing table.
     VERSIONS_PER_FOLD = 16
 
     def __init__(

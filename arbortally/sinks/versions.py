@@ -30,14 +30,15 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self._root = Location(spark, folder)
         self._markers = self._root / "_versions"
+        self._known: list[Version] = []
 
     def finished(self) -> list[Version]:
-        """The versions, oldest first."""
-        markers = (name.split("-", 2) for name in self._markers.names())
-        return [
-            Version(int(number), f"{self._root.path}/{number}-{token}", unquote(label))
-            for number, token, label in markers
-        ]
+        """The versions, oldest first. Markers never change, so each is fetched only once."""
+        while names := self._markers.names(f"{len(self._known):010d}-*" if self._known else "*"):
+            for number, token, label in (name.split("-", 2) for name in names):
+                path = f"{self._root.path}/{number}-{token}"
+                self._known.append(Version(int(number), path, unquote(label)))
+        return list(self._known)
 
     def has(self, label: str) -> bool:
         """Whether a version has this label. The empty label marks nothing."""
@@ -46,7 +47,7 @@ class Versions:
     @contextmanager
     def add(self, label: str = "") -> Iterator[Version]:
         """Yield the next version to write into; it counts only if the block completes."""
-        number = max((version.number for version in self.finished()), default=-1) + 1
+        number = len(self.finished())
         name = f"{number:010d}-{uuid.uuid4().hex}"
         yield Version(number, f"{self._root.path}/{name}", label)
         (self._markers / f"{name}-{quote(label, safe='')}").create_empty()

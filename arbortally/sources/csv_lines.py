@@ -12,7 +12,13 @@ A file's header is its first line that is not blank. Every function here returns
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arbortally.functions.csv_text import MAX_COLUMNS, field_values, is_blank, parse_if_plain, split_fields
+from arbortally.functions.csv_text import (
+    MAX_COLUMNS,
+    field_values,
+    is_blank,
+    parse_if_plain,
+    split_fields,
+)
 from arbortally.functions.encoding import UTF_8
 from arbortally.operators.joins import lookup
 from arbortally.operators.projection import with_column_once

@@ -30,7 +30,7 @@ def with_row_ids(located: DataFrame) -> DataFrame:
 
 
 def summarize_splits(rows: DataFrame, *extra: Column) -> DataFrame:
-    """One row per split: where it lies, its `first_row`, its `n_lines` and the `extra` aggregates."""
+    """One row per split: where it lies, its `first_row` and `n_lines`, and any `extra` totals."""
     per_split = rows.groupBy("split_id", "path", "split_start")
     return per_split.agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_lines"), *extra)
 

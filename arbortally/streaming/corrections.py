@@ -32,13 +32,13 @@ class CorrectedCounts(StreamingJob):
             combine=[of_latest_change(name) for name in ("changed_at", "change_id", "nom_parc")],
         )
         super().__init__(folder, winners)
-        self._originals = PartitionedTable(
+        self.originals = PartitionedTable(
             spark,
             f"{folder}/originals",
             "campaign int, tree_id bigint, nom_parc string, n_trees bigint",
             ["campaign"],
         )
-        self._counts = MergingTable(
+        self.counts = MergingTable(
             spark,
             f"{folder}/counts",
             "campaign int, nom_parc string, n_trees bigint",
@@ -48,14 +48,14 @@ class CorrectedCounts(StreamingJob):
 
     def create(self, treatments: DataFrame) -> None:
         """Store the counts before any correction. Once that is done, further calls do nothing."""
-        self._originals.replace_partitions(park_counts(treatments, *TREE_IN_CAMPAIGN), label=_START)
-        self._counts.merge(_summed(self._originals.read()), _START)
+        self.originals.replace_partitions(park_counts(treatments, *TREE_IN_CAMPAIGN), label=_START)
+        self.counts.merge(_summed(self.originals.read()), _START)
 
     def read(self) -> DataFrame:
-        return self._counts.read().where(F.col("n_trees") > 0)
+        return self.counts.read().where(F.col("n_trees") > 0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        if not self._counts.has(_START):
+        if not self.counts.has(_START):
             raise RuntimeError("store the starting counts with `create` before streaming changes")
         new_park = F.when(F.col("change_kind") == UPSERT, F.col("nom_parc")).alias("nom_parc")
         return valid_changes(stream).select(*TREE_IN_CAMPAIGN, "changed_at", "change_id", new_park)
@@ -75,7 +75,7 @@ class CorrectedCounts(StreamingJob):
         first_changed = moves.shrink(
             lambda frame: frame.where("old IS NULL").select(*TREE_IN_CAMPAIGN)
         )
-        originals = lookup(self._originals.read(), first_changed, TREE_IN_CAMPAIGN, "left_semi")
+        originals = lookup(self.originals.read(), first_changed, TREE_IN_CAMPAIGN, "left_semi")
         differences = (
             originals.select("campaign", "nom_parc", (-F.col("n_trees")).alias("n_trees"))
             .union(moves.frame.select("campaign", "old.nom_parc", F.lit(-1)))
@@ -84,7 +84,7 @@ class CorrectedCounts(StreamingJob):
         )
         # The counts go first. If the job stops between the two writes, the retried batch finds
         # the same moves, skips the counts by their label, and stores the winners.
-        self._counts.merge(_summed(differences), label)
+        self.counts.merge(_summed(differences), label)
         self.table.merge(moves.frame.select(*TREE_IN_CAMPAIGN, "new.*"), label)
 
 

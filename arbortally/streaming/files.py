@@ -29,8 +29,8 @@ def stream_inboxes(
     lines = by_campaign({year: locate_lines(reader.text(path)) for year, path in inboxes.items()})
     if files_per_batch is None:
         return lines
-    refusal = F.raise_error("files in pieces cannot be read with files_per_batch")
-    return lines.withColumn("path", F.when(is_piece(F.col("path")), refusal).otherwise(F.col("path")))
+    path, refusal = F.col("path"), F.raise_error("files in pieces cannot be read batch by batch")
+    return lines.withColumn("path", F.when(is_piece(path), refusal).otherwise(path))
 
 
 class FileCounts(StreamingJob):

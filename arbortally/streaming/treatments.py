@@ -36,7 +36,8 @@ class TopParks(StreamingJob):
             .groupBy("campaign", "nom_parc")
             .agg(F.max("n_trees").alias("n_trees"))
         )
-        self.table.replace(top_k_per_group(contenders, ["campaign"], busiest_first(), self._k), label)
+        top = top_k_per_group(contenders, ["campaign"], busiest_first(), self._k)
+        self.table.replace(top, label)
 
 
 class ParkList(StreamingJob):
@@ -116,12 +117,11 @@ class DistinctTrees(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # `dropDuplicates` would shuffle every copy of a hot tree to one task. An aggregate does
-        # not, and a tree is new if this batch is the only one it has been in. In a stream,
-        # `current_timestamp` is the batch's own time, and is the same when the batch is retried.
+        # not, and a tree is new if this batch is the only one it has been in.
         is_new = F.min("batch_time") == F.max("batch_time")
         return (
             stream.where(is_present("nom_parc"))
-            .select("campaign", "nom_parc", "tree_id", F.current_timestamp().alias("batch_time"))
+            .select("campaign", "nom_parc", "tree_id", _batch_time().alias("batch_time"))
             .groupBy("campaign", "nom_parc", "tree_id")
             .agg(is_new.alias("is_new"), F.count("*").alias("n_rows"))
         )
@@ -153,25 +153,28 @@ class CommonParks(StreamingJob):
 
     @staticmethod
     def both(first: DataFrame, second: DataFrame) -> DataFrame:
-        """Two streams with a `nom_parc` column as one, in which `side` tells them apart."""
-        marked = [s.select("nom_parc", F.lit(i).alias("side")) for i, s in enumerate((first, second))]
-        return marked[0].unionByName(marked[1])
+        """Two streams with a `nom_parc` column as one, in which `is_first` tells them apart."""
+        of_first = first.select("nom_parc", F.lit(True).alias("is_first"))
+        return of_first.unionByName(second.select("nom_parc", F.lit(False).alias("is_first")))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # One state entry per name, holding the batch in which each side first brought it. A join
+        # One state entry per name, holding the batch in which each stream first brought it. A join
         # of two deduplicated streams would keep several, and shuffle every row of a hot park.
-        batch_time = F.col("batch_time")
-        first_seen = [F.min(F.when(F.col("side") == side, batch_time)) for side in (0, 1)]
-        in_both = first_seen[0].isNotNull() & first_seen[1].isNotNull()
+        is_first, batch_time = F.col("is_first"), F.col("batch_time")
         return (
             stream.where(is_present("nom_parc"))
-            .withColumn("batch_time", F.current_timestamp())
+            .withColumn("batch_time", _batch_time())
             .groupBy("nom_parc")
             .agg(
-                F.when(in_both, F.greatest(*first_seen)).alias("announced_at"),
-                F.max(batch_time).alias("last_seen"),
+                F.min(F.when(is_first, batch_time)).alias("in_first_since"),
+                F.min(F.when(~is_first, batch_time)).alias("in_second_since"),
             )
+            .withColumn("announced_at", _batch_time())
+            .where("in_first_since IS NOT NULL AND in_second_since IS NOT NULL")
+            .where("announced_at IN (in_first_since, in_second_since)")
         )
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.table.merge(batch.where(F.col("announced_at") == F.col("last_seen")), label)
+
+def _batch_time() -> Column:
+    """Identifies a batch: in a stream this is the batch's own time, also when it is retried."""
+    return F.current_timestamp()

@@ -1,4 +1,4 @@
-"""A small data folder full of edge cases. All of it, corrupt text included, is made up for tests."""
+"""A data folder of edge cases. All of it, corrupt text included, is made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -55,9 +55,9 @@ SCHEMAS = {
 }
 
 NAMES = [
-    *["ORME", "ORME (S2)", "ORME, PARC", "ORME-EST", "ORMEAU", "Orme", "ORNE", "ORME ", "9E AVENUE"],
+    *["ORME", "ORME (S2)", "ORME, PARC", "ORME-EST", "ORMEAU", "Orme", "ORNE", "ORME "],
     *["Parc du Pré", "PRE, PARC DU", "PRE\N{COMBINING ACUTE ACCENT}, PARC DU", "ÉRABLE", "ZONE"],
-    *['LE "GRAND", PARC', '"', "BACK\\SLASH", "A, B, C", "ŒIL", "12,34", "Nom_parc"],
+    *['LE "GRAND", PARC', '"', "BACK\\SLASH", "A, B, C", "ŒIL", "12,34", "Nom_parc", "9E AVENUE"],
     *["NA", "null", " ", "-", "\N{DECIDUOUS TREE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"],
     *["LONG " * 80 + "A", "LONG " * 80 + "B"],
 ]
@@ -211,8 +211,13 @@ def _uploads(rng):
 
 
 def _archived_reports(rng):
-    unreadable = ["", "A, 7", "A,1.0", ",5", "A,", "7", "A," + "9" * 19, "A,\N{ARABIC-INDIC DIGIT ONE}"]
-    rows = [(100, 2005, "other", 1, "A,1"), (101, 2005, "counts", 1, "A"), (102, 2005, "parks", 1, "")]
+    unreadable = ["", "A, 7", "A,1.0", ",5", "A,", "7", "A," + "9" * 19, "A,\N{THAI DIGIT ONE}"]
+    rows = [
+        (100, 2005, "other", 1, "A,1"),
+        (101, 2005, "counts", 1, "A"),
+        (102, 2005, "parks", 1, ""),
+        (103, 2016, "counts", 1, f"{_HOT_NAME},1"),
+    ]
     for edition in range(16):
         counts = [(name, rng.randrange(1, 5)) for name in sorted(rng.sample(NAMES, 13))]
         top = sorted(counts, key=lambda entry: -entry[1])[:10]

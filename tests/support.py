@@ -106,7 +106,9 @@ def edit_distance(a, b):
 
 
 def within_edits(a, b, limit):
-    return abs(len(a) - len(b)) <= limit and edit_distance(a, b) <= limit
+    """An edit changes the length by at most one, and the set of characters by at most two."""
+    may_be = abs(len(a) - len(b)) <= limit and len(set(a) ^ set(b)) <= 2 * limit
+    return may_be and edit_distance(a, b) <= limit
 
 
 def components(nodes, links):

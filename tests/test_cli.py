@@ -7,7 +7,7 @@ from arbortally.jobs.campaign_load import CampaignTable
 from arbortally.jobs.corrected_treatments import CorrectedTreatments
 from arbortally.jobs.running_counts import RunningCounts
 from arbortally.jobs.upload_counts import UploadCounts
-from arbortally.queries import campaigns_sql, updates_sql, uploads_sql
+from arbortally.queries import campaigns_sql, streams_sql, updates_sql, uploads_sql
 from arbortally.sources.tables import table_path
 from arbortally.streaming.files import FileCounts
 from tests.support import assert_matches_sql, text_in, tuples, write_files
@@ -43,7 +43,7 @@ def test_commands_on_campaign_folders(spark, run, inbox, tmp_path):
     assert "trees.csv" in run("audit", f"2016={inbox}")
     run("load", tmp_path / "table", f"2016={inbox}")
     assert CampaignTable(spark, f"{tmp_path}/table").records().count() == 3
-    run("watch", tmp_path / "live", f"2016={inbox}")
+    run("watch_files", tmp_path / "live", f"2016={inbox}")
     assert (2016, "B, PARC", 2) in tuples(FileCounts(spark, f"{tmp_path}/live").read())
 
 
@@ -64,6 +64,16 @@ def test_commands_on_tables(spark, run, awkward_dir, tmp_path):
         assert_matches_sql(stored, sql, awkward_dir)
 
 
+def test_streaming_commands(spark, run, awkward_dir, tmp_path):
+    rows, changes = (table_path(awkward_dir, name) for name in ("treatments", "treatment_changes"))
+    run("watch_treatments", "top_parks", tmp_path / "a", rows, "--output", tmp_path / "top")
+    run("watch_changes", tmp_path / "b", rows, changes, "--output", tmp_path / "counts")
+    assert "ÉRABLE" in run("watch_common", tmp_path / "c", rows, rows)
+    top, counts = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("top", "counts"))
+    assert_matches_sql(top, streams_sql.STREAM_TOP_PARKS, awkward_dir)
+    assert_matches_sql(counts, streams_sql.STREAM_CORRECTED_COUNTS, awkward_dir)
+
+
 def test_queries_are_listed_with_their_purpose(run):
     assert "top_parks: The ten parks with the most trees" in run("queries")
 

@@ -77,7 +77,8 @@ def test_the_single_scan_reader_agrees(spark, dirty, drop_malformed):
 
 
 def test_layouts_may_differ_between_files_unless_one_header_is_promised(spark, tmp_path):
-    texts = {"a.csv": "id,park\n1,A\n", "b +%é.csv": "﻿park,id\r\nB,2", "c.csv": "id\n3\n"}
+    from_windows = "\N{BYTE ORDER MARK}park,id\r\nB,2"
+    texts = {"a.csv": "id,park\n1,A\n", "b +%é.csv": from_windows, "c.csv": "id\n3\n"}
     folder = write_files(tmp_path, texts)
     assert sorted(tuples(read_csv(spark, folder, ["id", "park"]))) == [
         ("a.csv", "1", "A"),
@@ -101,7 +102,8 @@ def test_compressed_and_empty_files(spark, tmp_path):
 
 def test_latin_1_files(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "espèce\nÉRABLE\n"}, "latin-1")
-    assert tuples(read_csv(spark, folder, ["espèce"], encoding="ISO-8859-1")) == [("a.csv", "ÉRABLE")]
+    table = read_csv(spark, folder, ["espèce"], encoding="ISO-8859-1")
+    assert tuples(table) == [("a.csv", "ÉRABLE")]
     assert tuples(read_uniform_csv(spark, folder, encoding="ISO-8859-1")) == [("ÉRABLE",)]
 
 

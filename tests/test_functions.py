@@ -22,7 +22,8 @@ def apply(spark):
 
 
 def _random_record(rng, alphabet):
-    fields = ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(rng.randrange(1, 6))]
+    n_fields = rng.randrange(1, 6)
+    fields = ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(n_fields)]
     return ",".join(
         '"' + field.replace('"', '""') + '"'
         if field.startswith('"') or "," in field or "\n" in field or rng.random() < 0.3
@@ -116,7 +117,7 @@ def test_fingerprints(apply):
         "PRE\N{COMBINING ACUTE ACCENT},\N{NO-BREAK SPACE}PARC DU": "DU PARC PRE",
         "l'œil (T3) l": "L L T3 ŒIL",
         "Straße_2": "2 STRASSE",
-        "한": "한",
+        "한": "\N{HANGUL CHOSEONG HIEUH}\N{HANGUL JUNGSEONG A}\N{HANGUL JONGSEONG NIEUN}",
         " -🌳²": "",
         None: None,
     }

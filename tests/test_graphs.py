@@ -98,8 +98,21 @@ def test_edit_distance_join_on_long_texts_that_share_most_of_their_length(spark)
     _assert_join_is_exact(spark, left, right, 2)
 
 
+def test_edit_distance_join_on_dense_texts_between_long_shared_ends(spark):
+    middles = ["".join(letters) for size in range(5) for letters in product("a🌳é", repeat=size)]
+    frames = [
+        spark.createDataFrame([("a🌳" * 90 + m + "é" * 150,) for m in middles], f"{name} string")
+        for name in ("new", "old")
+    ]
+    found = [(a[180:-150], b[180:-150], d) for a, b, d in tuples(edit_distance_join(*frames, 2))]
+    distances = [(a, b, edit_distance(a, b)) for a, b in product(middles, middles)]
+    assert sorted(found) == sorted(pair for pair in distances if pair[2] <= 2)
+
+
 def test_a_common_ending_does_not_pair_up_all_its_texts(spark):
-    names = spark.range(20_000).selectExpr("left(md5(string(id)), 16) || ', AIRE DE JEUX DU' AS old")
+    names = spark.range(20_000).selectExpr(
+        "left(md5(string(id)), 16) || ', AIRE DE JEUX DU' AS old"
+    )
     mistyped = names.selectExpr("'X' || substr(old, 2) AS new")
     pairs = edit_distance_join(mistyped, names, 1)
     assert tuples(pairs.groupBy("distance").count()) == [(1, 20_000)]

@@ -144,7 +144,8 @@ def test_files_text_and_lines_read_back_agree(spark, tmp_path):
     write_report(table, ["id"], fields, folder)
     assert text_in(folder) == expected
     assert report_text(table, ["id"], fields).first()["report_text"] == expected
-    assert sorted(tuples(read_report(spark, folder))) == list(enumerate(expected.split("\n")[:-1], 1))
+    lines = expected.split("\n")[:-1]
+    assert sorted(tuples(read_report(spark, folder))) == list(enumerate(lines, 1))
     with pytest.raises(ValueError, match="limit"):
         read_report_text(spark, folder, max_bytes=100)
 

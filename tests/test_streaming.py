@@ -68,7 +68,8 @@ def test_each_common_park_is_announced_once(spark, tmp_path, awkward_dir):
     _feed(spark, tmp_path / "inbox", "treatments", run)
     announcements = job.table.read_unfolded()
     assert announcements.select("announced_at").distinct().count() > 2
-    assert_matches_sql(announcements.select("nom_parc"), streams_sql.STREAM_COMMON_PARKS, awkward_dir)
+    announced = announcements.select("nom_parc")
+    assert_matches_sql(announced, streams_sql.STREAM_COMMON_PARKS, awkward_dir)
 
 
 def test_corrected_counts(spark, tmp_path, awkward_dir):
