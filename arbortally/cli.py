@@ -28,6 +28,14 @@ from arbortally.streaming.job import StreamingJob
 
 Arguments = argparse.Namespace
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming state grows with the parks and trees, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 _COUNTS = {"tree_count": csv_reports.tree_count, "park_tree_count": csv_reports.park_tree_count}
 _LISTS = {
     "distinct_parks": csv_reports.distinct_parks,
@@ -173,9 +181,8 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 
 def _session(settings: Sequence[tuple[str, str]]) -> SparkSession:
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
     builder = SparkSession.builder.appName("arbortally")
-    return builder.config(map={**defaults, **dict(settings)}).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **dict(settings)}).getOrCreate()
 
 
 def _summary(function: Callable) -> str:

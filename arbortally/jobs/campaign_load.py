@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arbortally.functions.encoding import UTF_8
 from arbortally.functions.value_types import read_as
-from arbortally.layouts import LAYOUT_2016
+from arbortally.layouts import LAYOUT_2016, schema_of
 from arbortally.sinks.tables import PartitionedTable
 from arbortally.sources.csv_lines import read_headed_lines
 from arbortally.sources.csv_records import Reading, field_named, line_kind, records
@@ -26,8 +26,7 @@ class CampaignTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        columns = {**_ORIGIN, **_VALUES, **_VERDICT}
-        schema = ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
+        schema = schema_of({**_ORIGIN, **_VALUES, **_VERDICT})
         self._spark = spark
         self.table = PartitionedTable(spark, folder, schema, ["campaign", "quarantined"])
 

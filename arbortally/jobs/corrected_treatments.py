@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbortally.layouts import TREATMENTS, schema_of
 from arbortally.operators.joins import lookup
 from arbortally.plans.corrections import DELETE, valid_changes, winning_changes
 from arbortally.plans.trees import TREE_IN_CAMPAIGN
 from arbortally.scratch import materialize
 from arbortally.sinks.tables import PartitionedTable
 
+CORRECTABLE = ["campaign", "tree_id", "borough", "nom_parc", "dbh"]
+_CHANGE = {"change_id": "bigint", "changed_at": "timestamp", "change_kind": "string"}
 _START = "start"
-_VALUES = ["campaign", "tree_id", "borough", "nom_parc", "dbh"]
-_CHANGE = ["change_id", "changed_at", "change_kind"]
-_SCHEMA = (
-    "campaign int, tree_id bigint, borough string, nom_parc string, dbh double, "
-    "change_id bigint, changed_at timestamp, change_kind string"
-)
 
 
 class CorrectedTreatments:
-    """The correctable columns of the treatments, partitioned by campaign.
+    """The treatments, partitioned by campaign. An upsert fills only the `CORRECTABLE` columns.
 
     A corrected tree's row records its change, and a deleted tree keeps a hidden row. An older
     change that arrives in a later feed therefore still loses, and a feed applied twice changes
@@ -27,29 +24,31 @@ class CorrectedTreatments:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, folder, _SCHEMA, ["campaign"])
+        self.table = PartitionedTable(spark, folder, schema_of(TREATMENTS | _CHANGE), ["campaign"])
 
     def create(self, treatments: DataFrame) -> None:
         """Store the uncorrected rows. Once that is done, further calls do nothing."""
-        rows = treatments.select(*_VALUES, *[F.lit(None).alias(name) for name in _CHANGE])
+        rows = treatments.withColumns({name: F.lit(None) for name in _CHANGE})
         self.table.replace_partitions(rows, label=_START)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a feed in one step, rewriting only the campaigns that it aims at."""
         if not self.table.has(_START):
             raise RuntimeError("store the treatments with `create` before applying changes")
-        feed = valid_changes(changes).select(*_VALUES, *_CHANGE)
+        feed = valid_changes(changes).select(*CORRECTABLE, *_CHANGE)
         campaigns = [row["campaign"] for row in feed.select("campaign").distinct().collect()]
         if not campaigns:
             return
         stored = self.table.read().where(F.col("campaign").isin(campaigns))
         was_changed = F.col("change_id").isNotNull()
-        winners = materialize(winning_changes(feed.unionByName(stored.where(was_changed))))
+        applied = stored.where(was_changed).select(*feed.columns)
+        winners = materialize(winning_changes(feed.unionByName(applied)))
         targets = winners.shrink(lambda frame: frame.select(*TREE_IN_CAMPAIGN))
         untouched = lookup(stored.where(~was_changed), targets, TREE_IN_CAMPAIGN, "left_anti")
-        self.table.replace_partitions(untouched.unionByName(winners.frame))
+        merged = untouched.unionByName(winners.frame, allowMissingColumns=True)
+        self.table.replace_partitions(merged)
 
     def read(self) -> DataFrame:
         """The current rows. `change_id` names the upsert behind a row, and is null if none is."""
         current = self.table.read().where(~F.col("change_kind").eqNullSafe(DELETE))
-        return current.select(*_VALUES, "change_id")
+        return current.select(*TREATMENTS, "change_id")

@@ -1,4 +1,6 @@
-"""The columns of the yearly CSV deliveries."""
+"""The columns of the yearly CSV deliveries and of the treatments table."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +38,26 @@ LAYOUT_2016 = {
     "remark": "string",
 }
 
+TREATMENTS = {
+    "tree_id": "bigint",
+    "campaign": "int",
+    "borough": "string",
+    "no_civiq": "string",
+    "street": "string",
+    "species": "string",
+    "nom_parc": "string",
+    "dbh": "double",
+    "x": "double",
+    "y": "double",
+    "treated_at": "timestamp",
+    "received_at": "timestamp",
+    "remark": "string",
+}
+
+
+def schema_of(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
+
 
 def with_table_names(records: DataFrame) -> DataFrame:
     """Rename columns from their CSV headers to their names in tables, which are in lower case."""

@@ -38,7 +38,7 @@ _FEATURES = ("edits", "edit_share", "edits_beyond_cut", "kinds_agree", "kinds_di
 
 @dataclass(frozen=True)
 class NameMatcher:
-    """A fitted model. It is a few words and numbers, and scores with plain column expressions."""
+    """A fitted model: a few words and numbers, which `dataclasses.asdict` makes ready for JSON."""
 
     kinds: Sequence[str]
     weights: Mapping[str, float]
@@ -71,6 +71,10 @@ class NameMatcher:
         weights = dict(zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True))
         return cls(kinds, weights, model.intercept)
 
+    def core(self, name: Column) -> Column:
+        """The words that tell this name from others, run together, without kinds or articles."""
+        return _parts(name_words(name), self.kinds)["core"]
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add a `score` from 0 to 1 and `is_match`. A pair that lacks a name scores 0."""
         terms = (weight * F.col(feature) for feature, weight in self.weights.items())

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbortally.operators.joins import lookup
+from arbortally.operators.projection import with_column_once
 from arbortally.scratch import materialize
 
 # A bucket is joined directly if one side has so few texts that it yields few candidates per member,
@@ -60,14 +61,11 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
         if members is not None:
             short, members = _trim_shared_ends(members)
             candidates.append(_meet(_deletion_variants(short, max_distance)))
+    # A pair may meet in many buckets, and its distance is the costly part, so that comes last.
+    pairs = reduce(DataFrame.unionByName, candidates).distinct()
     distance = F.levenshtein("left_text", "right_text", max_distance)
-    return (
-        reduce(DataFrame.unionByName, candidates)
-        .withColumn("distance", distance)
-        .where(F.col("distance") >= 0)
-        .distinct()
-        .toDF(left.columns[0], right.columns[0], "distance")
-    )
+    near = with_column_once(pairs, "distance", distance).where(F.col("distance") >= 0)
+    return near.toDF(left.columns[0], right.columns[0], "distance")
 
 
 def _side(texts: DataFrame, is_left: bool) -> DataFrame:
@@ -97,9 +95,10 @@ def _trim_shared_ends(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     Returns the members of the buckets whose texts are then short, and of any others.
     """
     rest = F.col("rest")
+    shortest = F.min(F.length(rest))
     head = _shared_prefix_length(rest)
-    tail = F.least(_shared_prefix_length(F.reverse(rest)), F.min(F.length(rest)) - head)
-    is_long = F.max(F.length(rest)) - head - tail > _SHORT_TEXT
+    tail = F.least(_shared_prefix_length(F.reverse(rest)), shortest - head)
+    is_long = shortest - head - tail > _SHORT_TEXT
     per_bucket = [head.alias("head"), tail.alias("tail"), is_long.alias("is_long")]
     ends = materialize(members.groupBy("bucket").agg(*per_bucket), any_long=F.bool_or("is_long"))
     middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))

@@ -2,10 +2,10 @@
 
 Names, recorded or official, are linked on four kinds of evidence:
 
-* spelling: the same words, whatever their case, accents, punctuation and order;
+* spelling: the same words, whatever their case, accents, punctuation, order and stretch;
 * shared trees: two or more of the same trees, which carries a park through a renaming;
 * verdicts: most of the clerks who saw the pair took it for one park;
-* likeness: one shared tree or a typo or two apart, and the learned matcher agrees. This is the
+* likeness: one shared tree or nearly the same core, and the learned matcher agrees. This is the
   weakest, so a name gets one such link at most, to a better established name, and an official
   name gets none.
 
@@ -22,13 +22,14 @@ from arbortally.models.name_matcher import NameMatcher
 from arbortally.operators.components import with_component
 from arbortally.operators.edit_distance import edit_distance_join
 from arbortally.operators.joins import lookup, with_group_totals
-from arbortally.operators.projection import with_column_once
 from arbortally.plans.parks import park_counts
 from arbortally.plans.spellings import shared_tree_links
 from arbortally.scratch import Measured, materialize
 
 # Fingerprints of what crews write when they have no park name to give.
 _STAND_INS = ("", "0", "A N", "D N", "NA", "ND", "NONE", "NULL")
+# Long parks are recorded in stretches, such as "(T3)", whose limits move from year to year.
+_STRETCH = r"\([Tt][0-9]+\)"
 
 
 def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     for a name in the register, `alias` for another name of a registered park, `unregistered`, or
     `stand_in`, for which all the park's columns are null.
     """
-    everything = materialize(_names(treatments, register))
+    matcher = NameMatcher.fit(pairs)
+    everything = materialize(_with_spelling(_names(treatments, register), matcher))
     names = everything.shrink(lambda frame: frame.where("NOT is_stand_in"))
     tags = park_counts(treatments.where("tree_id IS NOT NULL"), "tree_id").drop("n_trees")
     trees = materialize(lookup(tags, names, ["nom_parc"]).select("tree_id", "nom_parc", "standing"))
@@ -54,7 +56,7 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     links = (
         _plausible(certain, names, verdicts)
         .select("name_a", "name_b")
-        .union(_best_likeness(candidates, NameMatcher.fit(pairs)))
+        .union(_best_likeness(candidates, matcher))
     )
     parks = _with_park(with_component(names.frame, "nom_parc", links, "group"))
     stand_ins = everything.frame.where("is_stand_in").withColumn("status", F.lit("stand_in"))
@@ -104,10 +106,14 @@ def _names(treatments: DataFrame, register: DataFrame) -> DataFrame:
         "park_id",
         "borough",
     )
+    return names.withColumn("standing", standing)
+
+
+def _with_spelling(names: DataFrame, matcher: NameMatcher) -> DataFrame:
+    whole_park = F.regexp_replace("nom_parc", _STRETCH, "")
+    keys = {"fingerprint": fingerprint(whole_park), "core": matcher.core(whole_park)}
     is_stand_in = F.col("fingerprint").isin(*_STAND_INS) & F.isnull("park_id")
-    return with_column_once(names, "fingerprint", fingerprint(F.col("nom_parc"))).withColumns(
-        {"standing": standing, "is_stand_in": is_stand_in}
-    )
+    return names.withColumns(keys).withColumn("is_stand_in", is_stand_in)
 
 
 def _leader() -> Column:
@@ -139,13 +145,15 @@ def _spelling_links(names: DataFrame) -> DataFrame:
 
 
 def _likeness_candidates(names: Measured, trees: DataFrame) -> DataFrame:
-    """Each unofficial name beside the leaders of its trees and of the fingerprints near its own."""
+    """Each name beside the leaders of its trees and, if unofficial, of the cores near its own."""
     by_tree = with_group_totals(trees, ["tree_id"], _leader()).select("nom_parc", "leader.nom_parc")
     unofficial = names.frame.where("park_id IS NULL")
-    leaders = materialize(names.frame.groupBy(F.col("fingerprint").alias("near")).agg(_leader()))
-    near = edit_distance_join(unofficial.select("fingerprint"), leaders.frame.select("near"), 2)
-    by_typo = lookup(unofficial, lookup(near, leaders, ["near"]), ["fingerprint"])
-    return by_tree.union(by_typo.select("nom_parc", "leader.nom_parc"))
+    per_core = names.frame.groupBy(F.col("core").alias("near"), "borough")
+    leaders = materialize(per_core.agg(_leader()))
+    cores = unofficial.select("core").distinct()
+    near = edit_distance_join(cores, leaders.frame.select("near"), max_distance=2)
+    by_core = lookup(unofficial, lookup(near, leaders, ["near"]).drop("borough"), ["core"])
+    return by_tree.union(by_core.select("nom_parc", "leader.nom_parc"))
 
 
 def _plausible(links: DataFrame, names: Measured, verdicts: Measured) -> DataFrame:

@@ -16,6 +16,9 @@ from arbortally.streaming.treatments import (
     TopParks,
 )
 
+# A long backlog is taken in several batches, so that a stop loses only one batch's work.
+_FILES_PER_BATCH = 10_000
+
 
 def stream_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees per campaign and park over CSV files as they arrive."""
@@ -54,8 +57,9 @@ def stream_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees per campaign and park, kept right while corrections stream in."""
     counts = CorrectedCounts(spark, new_folder(spark, "stream"))
     counts.create(treatments(spark, data_dir))
-    return counts.catch_up(stream_parquet(spark, table_path(data_dir, "treatment_changes")))
+    changes = stream_parquet(spark, table_path(data_dir, "treatment_changes"), _FILES_PER_BATCH)
+    return counts.catch_up(changes)
 
 
 def _treatments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, "treatments"))
+    return stream_parquet(spark, table_path(data_dir, "treatments"), _FILES_PER_BATCH)

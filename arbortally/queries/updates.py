@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbortally.jobs.corrected_treatments import CorrectedTreatments
+from arbortally.jobs.corrected_treatments import CORRECTABLE, CorrectedTreatments
 from arbortally.jobs.running_counts import RunningCounts
 from arbortally.queries.inputs import treatments
 from arbortally.scratch import new_folder
@@ -19,7 +19,7 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     table = CorrectedTreatments(spark, new_folder(spark, "treatments"))
     table.create(treatments(spark, data_dir))
     table.apply(read_table(spark, data_dir, "treatment_changes"))
-    return table.read()
+    return table.read().select(*CORRECTABLE, "change_id")
 
 
 def park_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,7 @@ def headed_lines_of_scan(located: DataFrame) -> DataFrame:
     """The headed lines of a scan from `text_splits.locate_lines`; further columns are kept."""
     rows = text_splits.with_row_ids(located)
     splits = _measure_headers(_splits_with_headers(rows))
-    lines = (
-        _join_splits(rows, splits)
-        .withColumn("line_no", text_splits.line_number(F.col("row_id")))
-        .drop(*text_splits.SPLIT_COLUMNS, "path", "split_start", "row_id", "layout")
-    )
-    return _with_fields(lines, splits)
+    return _with_fields(text_splits.with_line_numbers(_join_splits(rows, splits)), splits)
 
 
 def headed_lines_of_archive(archive: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     lines_before = text_splits.lines_before(F.regexp_replace("path", "[^/]*$", ""))
     summaries = text_splits.summarize_splits(rows).withColumn("lines_before", lines_before)
     splits = summaries.select(*text_splits.SPLIT_COLUMNS)
-    line_no = text_splits.line_number(F.col("row_id"))
-    return lookup(rows, splits, ["split_id"], "left").select(line_no.alias("line_no"), "line")
+    lines = text_splits.with_line_numbers(lookup(rows, splits, ["split_id"], "left"))
+    return lines.select("line_no", "line")
 
 
 def read_report_text(spark: SparkSession, folder: str, max_bytes: int = 16 * 1024 * 1024) -> str:

@@ -46,11 +46,24 @@ def lines_before(*document: Column | str) -> Column:
 
 
 def line_number(row_id: Column) -> Column:
-    """The number from 1 of a line that was left-joined to the `SPLIT_COLUMNS` of its split."""
-    index = row_id - F.col("first_row")
-    in_split = index.between(0, F.col("n_lines") - 1)
-    changed = F.raise_error("the text files or their splits changed between two scans")
-    return F.when(in_split, F.col("lines_before") + index + 1).otherwise(changed)
+    """The number from 1 of the line with this id, given the `SPLIT_COLUMNS` of its split."""
+    return F.col("lines_before") + row_id - F.col("first_row") + 1
+
+
+def with_line_numbers(joined: DataFrame) -> DataFrame:
+    """Turn the ids of lines that were left-joined to their splits into a `line_no`.
+
+    A line outside its split's summary fails the job, because it could only be misread.
+    """
+    in_split = (F.col("row_id") - F.col("first_row")).between(0, F.col("n_lines") - 1)
+    # Naming the partition makes the check non-deterministic to the optimizer, which therefore
+    # moves no later filter ahead of it. Such a filter would drop the unmatched lines unseen.
+    message = F.format_string("partition %d changed between two scans", F.spark_partition_id())
+    return (
+        joined.where(F.assert_true(in_split, message).isNull())
+        .withColumn("line_no", line_number(F.col("row_id")))
+        .drop(*SPLIT_COLUMNS, "path", "split_start", "row_id")
+    )
 
 
 def _pin_split_size(spark: SparkSession) -> None:

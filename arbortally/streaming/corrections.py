@@ -62,7 +62,8 @@ class CorrectedCounts(StreamingJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         change = F.struct("changed_at", "change_id", "nom_parc")
-        arrived = materialize(batch.groupBy(*TREE_IN_CAMPAIGN).agg(F.max(change).alias("new")))
+        latest = batch.groupBy(*TREE_IN_CAMPAIGN).agg(F.max(change).alias("new"))
+        arrived = materialize(latest, campaigns=F.collect_set("campaign"))
         targets = arrived.shrink(lambda frame: frame.select(*TREE_IN_CAMPAIGN))
         so_far = (
             lookup(self.table.read_unfolded(), targets, TREE_IN_CAMPAIGN, "left_semi")
@@ -75,7 +76,8 @@ class CorrectedCounts(StreamingJob):
         first_changed = moves.shrink(
             lambda frame: frame.where("old IS NULL").select(*TREE_IN_CAMPAIGN)
         )
-        originals = lookup(self.originals.read(), first_changed, TREE_IN_CAMPAIGN, "left_semi")
+        touched = self.originals.read().where(F.col("campaign").isin(arrived.metrics["campaigns"]))
+        originals = lookup(touched, first_changed, TREE_IN_CAMPAIGN, "left_semi")
         differences = (
             originals.select("campaign", "nom_parc", (-F.col("n_trees")).alias("n_trees"))
             .union(moves.frame.select("campaign", "old.nom_parc", F.lit(-1)))

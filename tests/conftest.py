@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from arbortally import settings
 from tests import awkward_data
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,16 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small data down the paths of large data: many splits, no broadcast, salted keys."""
-    overrides = {
-        settings.BROADCAST_BYTES: -1,
-        settings.ROWS_PER_TASK: 25,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.files.maxPartitionBytes": 1500,
-        "spark.sql.files.openCostInBytes": 100,
-    }
-    with session_settings(spark, overrides):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

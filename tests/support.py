@@ -8,11 +8,23 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow as pa
 import pytest
 
+from arbortally import settings
 from arbortally.filesystem import Location
 from tests.awkward_data import SCHEMAS
 
+# Settings that send small data down the paths of large data: many splits, no broadcast, salt.
+AS_IF_LARGE = {
+    settings.BROADCAST_BYTES: -1,
+    settings.ROWS_PER_TASK: 25,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.files.maxPartitionBytes": 1500,
+    "spark.sql.files.openCostInBytes": 100,
+}
+
 
 @contextmanager
 def session_settings(spark, overrides):
@@ -63,8 +75,9 @@ def duckdb_over(data_dir):
     return connection
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    found, expected = frame.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table()
+def assert_matches_sql(result, sql, data_dir):
+    found = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert found.column_names == expected.column_names
     assert _arrow_bag(found) == _arrow_bag(expected)
 

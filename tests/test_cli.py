@@ -4,7 +4,7 @@ import pytest
 
 from arbortally.cli import main
 from arbortally.jobs.campaign_load import CampaignTable
-from arbortally.jobs.corrected_treatments import CorrectedTreatments
+from arbortally.jobs.corrected_treatments import CORRECTABLE, CorrectedTreatments
 from arbortally.jobs.running_counts import RunningCounts
 from arbortally.jobs.upload_counts import UploadCounts
 from arbortally.queries import campaigns_sql, streams_sql, updates_sql, uploads_sql
@@ -56,9 +56,10 @@ def test_commands_on_tables(spark, run, awkward_dir, tmp_path):
     assert "top_parks" in run("reports", treatments, tmp_path / "reports")
 
     assert RunningCounts(spark, f"{tmp_path}/counts").read().count() > 0
+    fixed = CorrectedTreatments(spark, f"{tmp_path}/fixed").read()
     for stored, sql in [
         (spark.read.parquet(f"{tmp_path}/summary"), campaigns_sql.CAMPAIGN_SUMMARY),
-        (CorrectedTreatments(spark, f"{tmp_path}/fixed").read(), updates_sql.APPLY_CORRECTIONS),
+        (fixed.select(*CORRECTABLE, "change_id"), updates_sql.APPLY_CORRECTIONS),
         (UploadCounts(spark, f"{tmp_path}/uploads").read(), uploads_sql.UPLOAD_LATEST_COUNTS),
     ]:
         assert_matches_sql(stored, sql, awkward_dir)

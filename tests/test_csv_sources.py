@@ -3,7 +3,6 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from arbortally.sources.csv_files import read_csv, read_csv_by_position, read_uniform_csv
 from arbortally.sources.csv_lines import read_headed_lines
@@ -122,11 +121,11 @@ def test_lines_are_numbered_across_splits_and_the_header_may_lie_in_a_later_one(
     assert set(tuples(headed.select("header", "header_line_no"))) == {("the,header", 101)}
 
 
-def test_splits_that_change_between_the_scans_fail_instead_of_misnumbering(spark, tmp_path):
+def test_splits_that_change_between_the_scans_fail_instead_of_losing_lines(spark, tmp_path):
     headed = read_headed_lines(spark, write_files(tmp_path, {"a.csv": "h\n" + "line\n" * 1000}))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         with pytest.raises(PySparkException, match="changed between two scans"):
-            headed.agg(F.max("line_no")).collect()
+            headed.where(Reading.POSITIONAL.keeps()).count()
 
 
 @pytest.mark.usefixtures("as_if_large")

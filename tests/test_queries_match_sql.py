@@ -1,12 +1,13 @@
 """Each query against its DuckDB statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from arbortally.queries.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings
 
 
 def _statement(name):
@@ -17,17 +18,26 @@ def _statement(name):
 STATEMENTS = {name: sql for name in QUERIES if (sql := _statement(name))}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request, spark):
+    with session_settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}):
+        yield request.getfixturevalue(request.param)
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side, because one small query leaves most cores idle."""
+    selected = [item for item in request.session.items if item.parent is request.node]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_matches_sql(results[name].result(), STATEMENTS[name], data_dir)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arbortally.jobs.campaign_load import CampaignTable
-from arbortally.jobs.corrected_treatments import CorrectedTreatments
+from arbortally.jobs.corrected_treatments import CORRECTABLE, CorrectedTreatments
 from arbortally.jobs.running_counts import RunningCounts
 from arbortally.jobs.upload_counts import UploadCounts
 from arbortally.queries.updates_sql import APPLY_CORRECTIONS
@@ -64,7 +64,9 @@ def test_corrections_give_one_table_however_they_are_fed(spark, tmp_path, awkwar
     table.create(treatments)
     for part in parts:
         table.apply(part)
-    assert_matches_sql(table.read(), APPLY_CORRECTIONS, awkward_dir)
+    stored = table.read()
+    assert_matches_sql(stored.select(*CORRECTABLE, "change_id"), APPLY_CORRECTIONS, awkward_dir)
+    assert stored.where("change_id IS NULL").drop("change_id").exceptAll(treatments).isEmpty()
     assert len(list(tmp_path.glob("*/campaign=2014"))) == 1
 
 
