@@ -16,7 +16,7 @@ from arbortally.jobs.upload_counts import UploadCounts
 from arbortally.plans.deliveries import file_audit
 from arbortally.plans.master_list import master_list
 from arbortally.queries.catalog import QUERIES
-from arbortally.scratch import new_folder, scratch_scope
+from arbortally.scratch import is_local, new_folder, scratch_scope
 from arbortally.sources.csv_lines import read_headed_lines
 from arbortally.sources.csv_records import Reading
 from arbortally.sources.line_archive import restore_files
@@ -182,7 +182,11 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 def _session(settings: Sequence[tuple[str, str]]) -> SparkSession:
     builder = SparkSession.builder.appName("arbortally")
-    return builder.config(map={**_SESSION_SETTINGS, **dict(settings)}).getOrCreate()
+    spark = builder.config(map={**_SESSION_SETTINGS, **dict(settings)}).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # With the default, a stream would commit 200 state stores per batch on one machine.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def _summary(function: Callable) -> str:

@@ -1,7 +1,7 @@
 """The six standard reports, from the raw CSV files of a campaign.
 
-A `path` is a file, a pattern or a folder. The four lists are written to the new folder `output`
-as ordered text, and are also returned with their line numbers.
+A `path` is a file, a pattern or a folder. The two counts are one row with `n_trees`. The four lists
+are written to the new folder `output` as ordered text, and are also returned with line numbers.
 
 Each job takes a `reader`, which decides what counts as a record and where its park is. The
 default finds the park through each file's own header and drops malformed records.
@@ -64,12 +64,12 @@ STRICT = by_header()
 
 
 def tree_count(spark: SparkSession, path: str, reader: Reader = STRICT) -> DataFrame:
-    """One row: `n_trees`, the number of treated trees."""
+    """The number of treated trees."""
     return row_count(reader(spark, path), "n_trees")
 
 
 def park_tree_count(spark: SparkSession, path: str, reader: Reader = STRICT) -> DataFrame:
-    """One row: `n_trees`, the number of treated trees that stand in a park."""
+    """The number of treated trees that stand in a park."""
     return present_count(reader(spark, path), "nom_parc", "n_trees")
 
 
