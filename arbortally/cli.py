@@ -16,7 +16,7 @@ from arbortally.jobs.upload_counts import UploadCounts
 from arbortally.plans.deliveries import file_audit
 from arbortally.plans.master_list import master_list
 from arbortally.queries.catalog import QUERIES
-from arbortally.scratch import is_local, new_folder, scratch_scope
+from arbortally.scratch import is_local, scratch_scope
 from arbortally.sources.csv_lines import read_headed_lines
 from arbortally.sources.csv_records import Reading
 from arbortally.sources.line_archive import restore_files
@@ -36,13 +36,6 @@ _SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
-_COUNTS = {"tree_count": csv_reports.tree_count, "park_tree_count": csv_reports.park_tree_count}
-_LISTS = {
-    "distinct_parks": csv_reports.distinct_parks,
-    "trees_per_park": csv_reports.trees_per_park,
-    "top_parks": csv_reports.top_parks,
-    "common_parks": csv_reports.common_parks,
-}
 _LIVE = {
     "top_parks": live.TopParks,
     "park_list": live.ParkList,
@@ -69,19 +62,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         args.run(spark or _session(args.conf), args)
 
 
-def _count(spark: SparkSession, args: Arguments) -> None:
+def _report(spark: SparkSession, args: Arguments) -> None:
     reader = _READERS[args.reading](args.encoding)
-    print(_COUNTS[args.command](spark, *args.path, reader).first()["n_trees"])
-
-
-def _list(spark: SparkSession, args: Arguments) -> None:
-    reader = _READERS[args.reading](args.encoding)
-    output = args.output or new_folder(spark, "report")
-    report = _LISTS[args.command](spark, *args.path, output, reader)
-    if not args.output:
-        line = "line" if "line" in report.columns else "nom_parc"
-        for row in report.orderBy("line_no").toLocalIterator():
-            print(row[line])
+    if args.command in csv_reports.LISTS and args.output:
+        csv_reports.LISTS[args.command](spark, *args.path, args.output, reader)
+    else:
+        value = csv_reports.report_value(spark, args.command, *args.path, reader=reader)
+        print(value, end="\n" if isinstance(value, int) else "")
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -237,10 +224,10 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **options.get(argument, {}))
 
-    for name, job in _COUNTS.items():
-        add(name, _count, "--reading", "--encoding", job=job)
-    for name, job in _LISTS.items():
-        add(name, _list, "--reading", "--encoding", "--output", job=job)
+    for name, job in csv_reports.COUNTS.items():
+        add(name, _report, "--reading", "--encoding", job=job)
+    for name, job in csv_reports.LISTS.items():
+        add(name, _report, "--reading", "--encoding", "--output", job=job)
     add("audit", _audit, "campaign", "--encoding", "--output")
     add("restore", _restore, "archive", "output")
     add("load", _load, "table", "campaign", "--encoding", "--run-id", "--output")

@@ -21,10 +21,11 @@ from arbortally.operators.overlap import common_keys
 from arbortally.plans.deliveries import by_campaign
 from arbortally.plans.parks import TOP_LENGTH, park_counts, tree_counts
 from arbortally.plans.report_set import ENTRY_ORDER, REPORTS, report_entries
-from arbortally.scratch import checkpoint, materialize
+from arbortally.scratch import checkpoint, materialize, new_folder, scratch_scope
 from arbortally.sinks.reports import ReportFolders, write_numbered_report
 from arbortally.sources.csv_files import read_csv, read_csv_by_position, read_uniform_csv
 from arbortally.sources.csv_records import Reading
+from arbortally.sources.reports import read_report_text
 
 Reader = Callable[[SparkSession, str], DataFrame]
 """Reads the files at a path into one row per tree, with its park in `nom_parc`."""
@@ -113,6 +114,25 @@ def common_parks(
     return _write_names(common, output)
 
 
+COUNTS = {job.__name__: job for job in (tree_count, park_tree_count)}
+LISTS = {job.__name__: job for job in (distinct_parks, trees_per_park, top_parks, common_parks)}
+
+
+def report_value(
+    spark: SparkSession, report: str, *paths: str, reader: Reader = STRICT
+) -> int | str:
+    """The named report as a plain value, leaving no report behind: a number, or a list's text.
+
+    A list too long to hold comfortably in memory is refused; write that one to a folder.
+    """
+    with scratch_scope():
+        if report in COUNTS:
+            return COUNTS[report](spark, *paths, reader=reader).first()["n_trees"]
+        folder = new_folder(spark, "report")
+        LISTS[report](spark, *paths, output=folder, reader=reader)
+        return read_report_text(spark, folder)
+
+
 def all_reports(
     spark: SparkSession, path: str, previous_path: str, output: str, reader: Reader = STRICT
 ) -> DataFrame:

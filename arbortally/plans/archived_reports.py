@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from arbortally.functions.keys import null_if_empty
 from arbortally.functions.report_lines import parse_count_line
 from arbortally.operators.ordering import top_k_per_group, with_position_per_group
+from arbortally.operators.projection import with_column_once
 from arbortally.plans.parks import TOP_LENGTH, busiest_first, park_counts
 
 
 def read_back(archive: DataFrame) -> DataFrame:
     """Add each line's `nom_parc` and `n_trees`, both null unless the line is `readable`."""
     counted = F.when(F.col("report").isin("counts", "top"), parse_count_line(F.col("line")))
-    name = F.when(F.col("report") == "parks", null_if_empty("line")).otherwise(counted["name"])
-    parsed = archive.withColumns({"nom_parc": name, "n_trees": counted["count"]})
-    return parsed.withColumn("readable", F.col("nom_parc").isNotNull())
+    name = F.when(F.col("report") == "parks", null_if_empty("line")).otherwise(F.col("entry.name"))
+    added = {"nom_parc": name, "n_trees": F.col("entry.count"), "readable": name.isNotNull()}
+    return with_column_once(archive, "entry", counted).withColumns(added).drop("entry")
 
 
 def consistency(archive: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from arbortally.jobs.campaign_load import CampaignTable
 from arbortally.jobs.corrected_treatments import CORRECTABLE, CorrectedTreatments
 from arbortally.jobs.running_counts import RunningCounts
 from arbortally.jobs.upload_counts import UploadCounts
-from arbortally.queries import campaigns_sql, streams_sql, updates_sql, uploads_sql
+from arbortally.queries import campaigns_sql, csv_reports_sql, streams_sql, updates_sql, uploads_sql
 from arbortally.sources.tables import table_path
 from arbortally.streaming.files import FileCounts
-from tests.support import assert_matches_sql, text_in, tuples, write_files
+from tests.support import assert_matches_sql, duckdb_over, text_in, tuples, write_files
 
 
 @pytest.fixture
@@ -65,6 +65,12 @@ def test_commands_on_tables(spark, run, awkward_dir, tmp_path):
         assert_matches_sql(stored, sql, awkward_dir)
 
 
+def test_restored_files_can_be_reported_on(run, awkward_dir, tmp_path):
+    run("restore", table_path(awkward_dir, "trees_2016_lines"), tmp_path / "files")
+    [(expected,)] = duckdb_over(awkward_dir).sql(csv_reports_sql.PARK_TREE_COUNT).fetchall()
+    assert run("park_tree_count", tmp_path / "files") == f"{expected}\n"
+
+
 def test_streaming_commands(spark, run, awkward_dir, tmp_path):
     rows, changes = (table_path(awkward_dir, name) for name in ("treatments", "treatment_changes"))
     run("watch_treatments", "top_parks", tmp_path / "a", rows, "--output", tmp_path / "top")
