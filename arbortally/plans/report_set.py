@@ -29,6 +29,7 @@ def report_entries(counts: DataFrame, campaigns: Sequence[int]) -> DataFrame:
     once per report. `common_parks` compares a campaign with the year before it.
     """
     parks = counts.where(F.col("nom_parc").isNotNull())
+    # A listed campaign without any rows still has its two counts, of zero.
     listed = counts.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(campaigns)).cast("array<int>")).alias("campaign")
     )

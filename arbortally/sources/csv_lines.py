@@ -91,10 +91,11 @@ def _splits_with_headers(rows: DataFrame) -> DataFrame:
 
 def _join_splits(rows: DataFrame, splits: Measured) -> DataFrame:
     if splits.fits_broadcast:
-        return lookup(rows, splits, ["split_id"], "left")
+        return lookup(rows, splits, ["split_id"], "left").drop("layout")
     # Joining the few distinct headers apart leaves about 80 bytes per split, so the summaries of
     # some 100 TB can still be broadcast and the text itself is not shuffled.
     texts = ["header", "header_names"]
     slim_splits = splits.shrink(lambda frame: frame.drop(*texts))
     layouts = splits.shrink(lambda frame: frame.select("layout", *texts).distinct())
-    return lookup(lookup(rows, slim_splits, ["split_id"], "left"), layouts, ["layout"], "left")
+    placed = lookup(rows, slim_splits, ["split_id"], "left")
+    return lookup(placed, layouts, ["layout"], "left").drop("layout")

@@ -1,7 +1,7 @@
 """Line numbers for text files that many tasks read at once.
 
 Spark cuts a large file into splits and does not number its lines. A first scan reduces each split
-to one summary row; joining the summaries to a second scan numbers every line without sorting the
+to one summary row; joining the summaries to a second scan numbers every line without shuffling the
 text or passing a file through one task.
 """
 

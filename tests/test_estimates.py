@@ -30,7 +30,8 @@ def crowded_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["crowded_dir", "awkward_dir", "empty_dir"])
-def data_dir(request, spark):
+def data_dir(request, spark, monkeypatch):
+    monkeypatch.setattr("arbortally.operators.sketches._PARTITIONS_PER_MERGE", 3)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500_000}):
         yield request.getfixturevalue(request.param)
 

@@ -34,6 +34,14 @@ def test_an_interrupted_write_is_invisible_and_may_be_repeated(spark, tmp_path,
     assert len(table.superseded()) == 1
 
 
+def test_a_write_that_another_one_overtook_is_refused(spark, tmp_path, rows):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    table.replace(rows((1, 1)))
+    with pytest.raises(RuntimeError, match="another job"), Versions(spark, str(tmp_path)).add():
+        SnapshotTable(spark, str(tmp_path), SCHEMA).replace(rows((2, 2)))
+    assert tuples(table.read()) == [(2, 2)]
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path, rows):
     table = PartitionedTable(spark, str(tmp_path), SCHEMA, ["year"])
     table.replace_partitions(rows((1, 10), (2, 20), (2, 21), (3, 30)))
