@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from arbortally.layouts import TREATMENTS, schema_of
 from arbortally.operators.joins import lookup
 from arbortally.plans.corrections import DELETE, valid_changes, winning_changes
+from arbortally.plans.parks import campaigns_in
 from arbortally.plans.trees import TREE_IN_CAMPAIGN
 from arbortally.scratch import materialize
 from arbortally.sinks.tables import PartitionedTable
@@ -36,7 +37,7 @@ class CorrectedTreatments:
         if not self.table.has(_START):
             raise RuntimeError("store the treatments with `create` before applying changes")
         feed = valid_changes(changes).select(*CORRECTABLE, *_CHANGE)
-        campaigns = [row["campaign"] for row in feed.select("campaign").distinct().collect()]
+        campaigns = campaigns_in(feed)
         if not campaigns:
             return
         stored = self.table.read().where(F.col("campaign").isin(campaigns))

@@ -16,11 +16,10 @@ from arbortally.functions.encoding import UTF_8
 from arbortally.functions.report_lines import render_line
 from arbortally.layouts import PARK_HEADER, PARK_POSITION
 from arbortally.operators.counts import distinct_keys, present_count, row_count, top_keys
-from arbortally.operators.ordering import with_position_per_group
 from arbortally.operators.overlap import common_keys
 from arbortally.plans.deliveries import by_campaign
 from arbortally.plans.parks import TOP_LENGTH, park_counts, tree_counts
-from arbortally.plans.report_set import ENTRY_ORDER, REPORTS, report_entries
+from arbortally.plans.report_set import REPORTS, numbered_report_lines
 from arbortally.scratch import checkpoint, materialize, new_folder, scratch_scope
 from arbortally.sinks.reports import ReportFolders, write_numbered_report
 from arbortally.sources.csv_files import read_csv, read_csv_by_position, read_uniform_csv
@@ -143,10 +142,9 @@ def all_reports(
     current, previous = 1, 0
     trees = by_campaign({current: reader(spark, path), previous: reader(spark, previous_path)})
     counts = materialize(tree_counts(trees, "campaign")).frame
-    entries = report_entries(counts, [current])
-    numbered = with_position_per_group(entries, ["report"], ENTRY_ORDER, "line_no")
+    numbered = numbered_report_lines(counts, [current]).drop("campaign")
     ReportFolders(spark, output, ["report"]).write(numbered, ["line_no"], [(r,) for r in REPORTS])
-    return numbered.select("report", "line_no", "line")
+    return numbered
 
 
 def _write_names(names: DataFrame, output: str) -> DataFrame:

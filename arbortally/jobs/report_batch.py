@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbortally.plans.master_list import resolved_counts
-from arbortally.plans.parks import tree_counts
+from arbortally.plans.parks import campaigns_in, tree_counts
 from arbortally.plans.report_set import ENTRY_ORDER, REPORTS, report_entries
 from arbortally.scratch import materialize
 from arbortally.sinks.reports import ReportFolders
@@ -23,8 +23,7 @@ def write_campaign_reports(
     """
     by_name = tree_counts(treatments, "campaign")
     counts = materialize(by_name if master is None else resolved_counts(by_name, master)).frame
-    years = counts.select("campaign").distinct()
-    campaigns = sorted(row["campaign"] for row in years.collect())
+    campaigns = campaigns_in(counts)
     entries = materialize(report_entries(counts, campaigns)).frame
 
     folders = ReportFolders(treatments.sparkSession, output, ["campaign", "report"])
@@ -41,5 +40,6 @@ def write_campaign_reports(
         F.min_by("line", order).alias("first_entry"),
         F.max_by("line", order).alias("last_entry"),
     )
+    years = counts.select("campaign").distinct()
     every_report = years.withColumn("report", F.explode(F.lit(list(REPORTS))))
     return every_report.join(written, ["campaign", "report"], "left").fillna(0)

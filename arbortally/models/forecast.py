@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from arbortally.functions.keys import total
 from arbortally.operators.joins import lookup
-from arbortally.plans.parks import park_counts
+from arbortally.plans.parks import campaigns_in, park_counts
 from arbortally.scratch import materialize
 
 _SEGMENT = ["rhythm", "size_class"]
@@ -28,7 +28,7 @@ def forecast_campaign(treatments: DataFrame, campaign: int) -> DataFrame:
     The rows of `campaign` and later ones give the true count only; nothing is learned from them.
     """
     known = treatments.where(F.col("campaign") <= campaign)
-    return _forecasts(known, _campaigns(known), [campaign]).select(
+    return _forecasts(known, campaigns_in(known), [campaign]).select(
         "nom_parc",
         F.col("last_year").alias(f"n_{campaign - 1}"),
         F.col("actual").alias(f"n_{campaign}"),
@@ -41,7 +41,7 @@ def backtest(treatments: DataFrame) -> DataFrame:
 
     `forecast_error` and `repeat_error` are absolute errors summed over the `n_parks` known by then.
     """
-    campaigns = _campaigns(treatments)
+    campaigns = campaigns_in(treatments)
     actual = F.col("actual")
     return (
         _forecasts(treatments, campaigns, campaigns)
@@ -56,10 +56,6 @@ def backtest(treatments: DataFrame) -> DataFrame:
     )
 
 
-def _campaigns(treatments: DataFrame) -> list[int]:
-    return [row["campaign"] for row in treatments.select("campaign").distinct().collect()]
-
-
 def _each_year(years: Iterable[int]) -> Column:
     return F.explode(F.lit(sorted(set(years))).cast("array<int>"))
 

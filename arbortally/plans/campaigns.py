@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arbortally.functions.keys import is_present, total
 from arbortally.operators.ordering import with_position
 from arbortally.operators.overlap import period_overlap
-from arbortally.plans.parks import park_counts, tree_counts
+from arbortally.plans.parks import campaigns_in, park_counts, tree_counts
 
 ADDRESS = ("borough", "street", "no_civiq")
 
@@ -59,7 +59,7 @@ def common_addresses(treatments: DataFrame, first: int, second: int) -> DataFram
 
 def parks_in_every_campaign(treatments: DataFrame) -> DataFrame:
     """The parks that no campaign missed, numbered by name, with their least and most trees."""
-    n_campaigns = treatments.agg(F.count_distinct("campaign")).first()[0]
+    n_campaigns = len(campaigns_in(treatments))
     steady = (
         park_counts(treatments, "campaign")
         .groupBy("nom_parc")

@@ -9,8 +9,9 @@ Names, recorded or official, are linked on four kinds of evidence:
   weakest, so a name gets one such link at most, to a better established name, and an official
   name gets none.
 
-No link joins two boroughs, or a pair that the clerks rejected. A park is a connected group of
-names. Stand-ins such as "NA" would join parks that have nothing in common, so they resolve to none.
+No link joins a pair that the clerks rejected. A park is a connected group of names within one
+borough. Stand-ins such as "NA" would join parks that have nothing in common, so they resolve to
+none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,8 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     `park_name` identifies the park: its official name, or else its most used one. `park_id` is its
     entry in the register, and `n_names` and `park_trees` are its totals. `status` is `official`
     for a name in the register, `alias` for another name of a registered park, `unregistered`, or
-    `stand_in`, for which all the park's columns are null.
+    `stand_in`, for which all the park's columns are null. `evidence` lists the kinds of the name's
+    links, so that a doubtful merge can be traced.
     """
     matcher = NameMatcher.fit(pairs)
     everything = materialize(_with_spelling(_names(treatments, register), matcher))
@@ -47,20 +49,23 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     trees = materialize(lookup(tags, names, ["nom_parc"]).select("tree_id", "nom_parc", "standing"))
     verdicts = materialize(_verdicts(pairs))
 
-    certain = (
-        _spelling_links(names.frame)
-        .union(shared_tree_links(trees.frame))
-        .union(verdicts.frame.where("is_accepted").select("lesser", "greater"))
+    spelled = _with_leader(names.frame, F.struct("fingerprint", "borough"), "spelling_leader")
+    accepted = verdicts.frame.where("is_accepted").select("lesser", "greater")
+    proposed = (
+        _as_links(spelled.select("nom_parc", "spelling_leader.nom_parc"), "spelling")
+        .union(_as_links(shared_tree_links(trees.frame), "shared trees"))
+        .union(_as_links(accepted, "verdicts"))
+        .union(_as_links(_likeness_candidates(names, trees.frame), "likeness"))
     )
-    candidates = _plausible(_likeness_candidates(names, trees.frame), names, verdicts)
-    links = (
-        _plausible(certain, names, verdicts)
-        .select("name_a", "name_b")
-        .union(_best_likeness(candidates, matcher))
+    plausible = materialize(_plausible(proposed, names, verdicts)).frame
+    alike = _as_links(_best_likeness(plausible.where("kind = 'likeness'"), matcher), "likeness")
+    links = materialize(alike.union(plausible.where("kind != 'likeness'").select(*alike.columns)))
+    grouped = with_component(spelled, "nom_parc", links.frame.drop("kind"), "group")
+    parks = _with_park(grouped).join(_evidence(links.frame), "nom_parc", "left")
+    stand_ins = everything.frame.where("is_stand_in").select(
+        "nom_parc", "n_trees", F.lit("stand_in").alias("status")
     )
-    parks = _with_park(with_component(names.frame, "nom_parc", links, "group"))
-    stand_ins = everything.frame.where("is_stand_in").withColumn("status", F.lit("stand_in"))
-    return parks.unionByName(stand_ins.select("nom_parc", "n_trees", "status"), True)
+    return parks.unionByName(stand_ins, allowMissingColumns=True)
 
 
 def resolved_counts(counts: DataFrame, master: DataFrame) -> DataFrame:
@@ -116,9 +121,10 @@ def _with_spelling(names: DataFrame, matcher: NameMatcher) -> DataFrame:
     return names.withColumns(keys).withColumn("is_stand_in", is_stand_in)
 
 
-def _leader() -> Column:
-    """The aggregate standing of a group's best established name."""
-    return F.min("standing").alias("leader")
+def _with_leader(rows: DataFrame, key: Column, name: str) -> DataFrame:
+    """Add the standing of the best established name among the rows with the same key."""
+    keyed = rows.withColumn("_key", key)
+    return with_group_totals(keyed, ["_key"], F.min("standing").alias(name)).drop("_key")
 
 
 def _verdicts(pairs: DataFrame) -> DataFrame:
@@ -139,17 +145,22 @@ def _unordered_pair() -> list[Column]:
     return [F.least(*both).alias("lesser"), F.greatest(*both).alias("greater")]
 
 
-def _spelling_links(names: DataFrame) -> DataFrame:
-    placed = names.withColumn("spelling", F.struct("fingerprint", "borough"))
-    return with_group_totals(placed, ["spelling"], _leader()).select("nom_parc", "leader.nom_parc")
+def _as_links(pairs: DataFrame, kind: str) -> DataFrame:
+    return pairs.toDF("name_a", "name_b").withColumn("kind", F.lit(kind))
+
+
+def _evidence(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("name_a", "name_b")).alias("nom_parc"), "kind")
+    kinds = F.array_join(F.sort_array(F.collect_set("kind")), ", ")
+    return ends.groupBy("nom_parc").agg(kinds.alias("evidence"))
 
 
 def _likeness_candidates(names: Measured, trees: DataFrame) -> DataFrame:
     """Each name beside the leaders of its trees and, if unofficial, of the cores near its own."""
-    by_tree = with_group_totals(trees, ["tree_id"], _leader()).select("nom_parc", "leader.nom_parc")
+    by_tree = _with_leader(trees, F.col("tree_id"), "leader").select("nom_parc", "leader.nom_parc")
     unofficial = names.frame.where("park_id IS NULL")
     per_core = names.frame.groupBy(F.col("core").alias("near"), "borough")
-    leaders = materialize(per_core.agg(_leader()))
+    leaders = materialize(per_core.agg(F.min("standing").alias("leader")))
     cores = unofficial.select("core").distinct()
     near = edit_distance_join(cores, leaders.frame.select("near"), max_distance=2)
     by_core = lookup(unofficial, lookup(near, leaders, ["near"]).drop("borough"), ["core"])
@@ -159,10 +170,10 @@ def _likeness_candidates(names: Measured, trees: DataFrame) -> DataFrame:
 def _plausible(links: DataFrame, names: Measured, verdicts: Measured) -> DataFrame:
     """The links between known names that neither boroughs nor clerks speak against.
 
-    They are returned as `name_a` and `name_b`, with `standing_a` and `standing_b`.
+    Each comes with the `standing_a` and `standing_b` of its two names.
     """
     standings = names.shrink(lambda frame: frame.select("nom_parc", "standing"))
-    pairs = links.toDF("name_a", "name_b").where("name_a != name_b").distinct()
+    pairs = links.where("name_a != name_b").distinct()
     for side in "ab":
         renames = {"nom_parc": f"name_{side}", "standing": f"standing_{side}"}
         pairs = lookup(pairs, standings.renamed(renames), [f"name_{side}"])
@@ -179,16 +190,27 @@ def _best_likeness(candidates: DataFrame, matcher: NameMatcher) -> DataFrame:
 
 
 def _with_park(grouped: DataFrame) -> DataFrame:
-    """Name each group after its leader. Two official names stay two parks, whatever links them."""
-    is_official = F.col("park_id").isNotNull()
-    park = F.when(is_official, F.col("standing")).otherwise(F.col("leader"))
+    """Name each park after its best established name.
+
+    A group can span boroughs through a name that has none; it is split, and such a name stays with
+    the group's main borough. Two official names stay two parks, each with its own spellings.
+    """
+    main_borough = F.min(F.when(F.isnotnull("borough"), F.col("standing")))["borough"]
+    placed = with_group_totals(grouped, ["group"], main_borough.alias("main_borough"))
+    part = F.struct("group", F.coalesce("borough", "main_borough").alias("borough"))
+    is_official = F.isnotnull("park_id")
+    park = (
+        F.when(is_official, F.col("standing"))
+        .when(F.isnotnull("spelling_leader.park_id"), F.col("spelling_leader"))
+        .otherwise(F.col("leader"))
+    )
     status = (
         F.when(is_official, "official")
         .when(park["park_id"].isNotNull(), "alias")
         .otherwise("unregistered")
     )
     recorded = materialize(
-        with_group_totals(grouped, ["group"], _leader())
+        _with_leader(placed, part, "leader")
         .where(F.col("n_trees") > 0)
         .select(
             "nom_parc",

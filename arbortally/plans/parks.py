@@ -24,6 +24,11 @@ def busiest_first() -> list[Column]:
     return [-F.col("n_trees"), F.col("nom_parc")]
 
 
+def campaigns_in(rows: DataFrame) -> list[int]:
+    """The years that have rows, in order."""
+    return sorted(row["campaign"] for row in rows.select("campaign").distinct().collect())
+
+
 def park_counts(treatments: DataFrame, *per: str) -> DataFrame:
     """`n_trees` for each `nom_parc` and each value of the `per` columns."""
     return key_counts(treatments, "nom_parc", "n_trees", per)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from arbortally.functions.keys import total
 from arbortally.functions.report_lines import render_line
-from arbortally.operators.ordering import top_k_per_group
+from arbortally.operators.ordering import top_k_per_group, with_position_per_group
 from arbortally.plans.parks import TOP_LENGTH, busiest_first
 
 REPORTS = (
@@ -58,3 +58,10 @@ def report_entries(counts: DataFrame, campaigns: Sequence[int]) -> DataFrame:
     ]
     every = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), reports)
     return every.where(F.col("campaign").isin(list(campaigns)))
+
+
+def numbered_report_lines(counts: DataFrame, campaigns: Sequence[int]) -> DataFrame:
+    """The `report_entries` with their `line_no` from 1 in each report."""
+    entries = report_entries(counts, campaigns)
+    numbered = with_position_per_group(entries, ["campaign", "report"], ENTRY_ORDER, "line_no")
+    return numbered.select("campaign", "report", "line_no", "line")

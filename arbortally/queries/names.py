@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arbortally.jobs.report_batch import write_campaign_reports
 from arbortally.plans import spellings
-from arbortally.plans.master_list import master_list
+from arbortally.plans.master_list import master_list, resolved_counts
+from arbortally.plans.parks import campaigns_in, tree_counts
+from arbortally.plans.report_set import numbered_report_lines
 from arbortally.queries.inputs import CURRENT, PREVIOUS, treatments
-from arbortally.scratch import new_folder
+from arbortally.scratch import materialize, new_folder
 from arbortally.sources.tables import read_table
 
 
@@ -36,19 +38,19 @@ def park_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def park_master_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recorded name with its real park. The campaigns' reports are redone on those parks."""
-    master, _ = _resolve_and_report(spark, data_dir)
+    """Every recorded name with its real park. The campaigns' reports are rewritten on those."""
+    master = _master_list(spark, data_dir)
+    write_campaign_reports(treatments(spark, data_dir), new_folder(spark, "reports"), master)
     return master
 
 
 def resolved_park_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six reports of every campaign on real parks, with the size and the ends of each."""
-    _, reports = _resolve_and_report(spark, data_dir)
-    return reports
+    """The lines of every campaign's six reports, on real parks instead of recorded names."""
+    by_name = tree_counts(treatments(spark, data_dir), "campaign")
+    counts = materialize(resolved_counts(by_name, _master_list(spark, data_dir))).frame
+    return numbered_report_lines(counts, campaigns_in(counts))
 
 
-def _resolve_and_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = treatments(spark, data_dir)
-    register = read_table(spark, data_dir, "park_register")
-    master = master_list(rows, register, read_table(spark, data_dir, "name_pairs"))
-    return master, write_campaign_reports(rows, new_folder(spark, "reports"), master)
+def _master_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ("treatments", "park_register", "name_pairs")
+    return master_list(*[read_table(spark, data_dir, name) for name in tables])

@@ -4,6 +4,7 @@ They differ in how much an update rewrites: everything, some partitions, or only
 Earlier versions stay on storage; `superseded` lists them for the owner's retention policy.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,7 +16,7 @@ from arbortally.filesystem import Location
 from arbortally.sinks.versions import Version, Versions
 
 
-class _StoredTable:
+class _StoredTable(ABC):
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._schema = T.StructType.fromDDL(schema)
@@ -26,12 +27,14 @@ class _StoredTable:
         return self._versions.has(label)
 
     def superseded(self) -> list[str]:
-        """The folders of versions that `read` no longer uses."""
-        live = self._live_versions()
-        return [version.path for version in self._versions.finished() if version not in live]
+        """The folders that `read` will never use again: old versions and abandoned writes."""
+        past = self._versions.past_folders()
+        live = {version.path for version in self._live_versions()}
+        return [path for path in past if path not in live]
 
+    @abstractmethod
     def _live_versions(self) -> list[Version]:
-        raise NotImplementedError
+        """The versions that make up the current table."""
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:

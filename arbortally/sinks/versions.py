@@ -34,7 +34,7 @@ class Versions:
 
     def finished(self) -> list[Version]:
         """The versions, oldest first. Markers never change, so each is fetched only once."""
-        while names := self._markers.names(f"{self._next_number():010d}-*" if self._known else "*"):
+        while names := self._markers.names(f"{self._next_prefix()}-*" if self._known else "*"):
             for number, token, label in (name.split("-", 2) for name in names):
                 path = f"{self._root.path}/{number}-{token}"
                 self._known.append(Version(int(number), path, unquote(label)))
@@ -44,16 +44,23 @@ class Versions:
         """Whether a version has this label. The empty label marks nothing."""
         return bool(label) and any(version.label == label for version in self.finished())
 
+    def past_folders(self) -> list[str]:
+        """The folders of the versions, and of interrupted writes that a version has overtaken."""
+        self.finished()
+        past = [name for name in self._root.names("[0-9]*-*") if name < self._next_prefix()]
+        return [f"{self._root.path}/{name}" for name in past]
+
     @contextmanager
     def add(self, label: str = "") -> Iterator[Version]:
         """Yield the next version to write into; it counts only if the block completes."""
         before = self.finished()
-        number = self._next_number()
-        name = f"{number:010d}-{uuid.uuid4().hex}"
-        yield Version(number, f"{self._root.path}/{name}", label)
+        number = self._next_prefix()
+        name = f"{number}-{uuid.uuid4().hex}"
+        yield Version(int(number), f"{self._root.path}/{name}", label)
         if self.finished() != before:
             raise RuntimeError(f"another job wrote to {self._root.path} meanwhile; run this again")
         (self._markers / f"{name}-{quote(label, safe='')}").create_empty()
 
-    def _next_number(self) -> int:
-        return self._known[-1].number + 1 if self._known else 0
+    def _next_prefix(self) -> str:
+        number = self._known[-1].number + 1 if self._known else 0
+        return f"{number:010d}"

@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from arbortally.functions.encoding import UTF_8
-from arbortally.sources.csv_lines import read_headed_lines
+from arbortally.sources.csv_lines import column_names, read_headed_lines
 from arbortally.sources.csv_records import Reading, field_at, field_named, records
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None = None,
     reading: Reading = Reading.LENIENT,
     encoding: str = UTF_8,
 ) -> DataFrame:
     """`file_name` and the named columns, each found through the header of the record's own file.
 
     A field that is empty, beyond a short record's end or not in the header is null. The same
-    records are kept whichever of the columns are used afterwards.
+    records are kept whichever of the columns are used afterwards. Without `columns`, one more scan
+    finds all those that any file has.
     """
-    kept = records(read_headed_lines(spark, path, encoding), reading)
-    return kept.select("file_name", *[field_named(name).alias(name) for name in columns])
+    lines = read_headed_lines(spark, path, encoding)
+    names = column_names(lines) if columns is None else columns
+    values = [field_named(name).alias(name) for name in names]
+    return records(lines, reading).select("file_name", *values)
 
 
 def read_csv_by_position(

@@ -1,7 +1,7 @@
 """The lines of CSV files, each beside the header of its own file.
 
 Files of one delivery may differ in their columns, so no header is taken to hold for another file.
-A file's header is its first line that is not blank. Every function here returns *headed lines*:
+A file's header is its first line that is not blank. The readers here return *headed lines*:
 
     file_name, line_no, line    every line of every file, blank ones included
     fields                      the line's fields, as many as it has; an empty one is null
@@ -41,7 +41,8 @@ def headed_lines_of_scan(located: DataFrame) -> DataFrame:
     """The headed lines of a scan from `text_splits.locate_lines`; further columns are kept."""
     rows = text_splits.with_row_ids(located)
     splits = _measure_headers(_splits_with_headers(rows))
-    return _with_fields(text_splits.with_line_numbers(_join_splits(rows, splits)), splits)
+    lines = text_splits.with_line_numbers(_join_headers(rows, splits, "split_id"))
+    return _with_fields(lines, splits)
 
 
 def headed_lines_of_archive(archive: DataFrame) -> DataFrame:
@@ -51,12 +52,28 @@ def headed_lines_of_archive(archive: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_line_no"))
     )
-    return _with_fields(lookup(archive, headers, ["file_name"], "left"), headers)
+    return _with_fields(_join_headers(archive, headers, "file_name"), headers)
+
+
+def column_names(lines: DataFrame) -> list[str]:
+    """Every name in the headers of the headed lines, by its leftmost place in any of them."""
+    names = (
+        lines.where("line_no = header_line_no")
+        .select(F.posexplode("header_names").alias("position", "name"))
+        .groupBy("name")
+        .agg(F.min("position").alias("position"))
+        .orderBy("position", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"over {MAX_COLUMNS} column names; do the files have headers?")
+    return [row["name"] for row in names]
 
 
 def _measure_headers(headers: DataFrame) -> Measured:
-    named = headers.withColumn("header_names", split_fields(F.col("header")))
-    return materialize(named, usual_width=F.mode(F.array_size("header_names")))
+    header = F.col("header")
+    added = {"header_names": split_fields(header), "layout": F.xxhash64(header)}
+    return materialize(headers.withColumns(added), usual_width=F.mode(F.array_size("header_names")))
 
 
 def _with_fields(lines: DataFrame, headers: Measured) -> DataFrame:
@@ -85,17 +102,15 @@ def _splits_with_headers(rows: DataFrame) -> DataFrame:
             F.min(top_line_no).over(whole_file).alias("header_line_no"),
             F.min_by("top_line", top_line_no).over(whole_file).alias("header"),
         )
-        .withColumn("layout", F.xxhash64("header"))
     )
 
 
-def _join_splits(rows: DataFrame, splits: Measured) -> DataFrame:
-    if splits.fits_broadcast:
-        return lookup(rows, splits, ["split_id"], "left").drop("layout")
-    # Joining the few distinct headers apart leaves about 80 bytes per split, so the summaries of
-    # some 100 TB can still be broadcast and the text itself is not shuffled.
+def _join_headers(rows: DataFrame, headers: Measured, key: str) -> DataFrame:
+    if headers.fits_broadcast:
+        return lookup(rows, headers, [key], "left").drop("layout")
+    # Joining the few distinct header texts apart leaves about 80 bytes per split or file, so those
+    # of some 100 TB can still be broadcast and the lines themselves are not shuffled.
     texts = ["header", "header_names"]
-    slim_splits = splits.shrink(lambda frame: frame.drop(*texts))
-    layouts = splits.shrink(lambda frame: frame.select("layout", *texts).distinct())
-    placed = lookup(rows, slim_splits, ["split_id"], "left")
-    return lookup(placed, layouts, ["layout"], "left").drop("layout")
+    slim = headers.shrink(lambda frame: frame.drop(*texts))
+    layouts = headers.shrink(lambda frame: frame.select("layout", *texts).distinct())
+    return lookup(lookup(rows, slim, [key], "left"), layouts, ["layout"], "left").drop("layout")

@@ -79,7 +79,7 @@ def test_layouts_may_differ_between_files_unless_one_header_is_promised(spark, t
     from_windows = "\N{BYTE ORDER MARK}park,id\r\nB,2"
     texts = {"a.csv": "id,park\n1,A\n", "b +%é.csv": from_windows, "c.csv": "id\n3\n"}
     folder = write_files(tmp_path, texts)
-    assert sorted(tuples(read_csv(spark, folder, ["id", "park"]))) == [
+    assert sorted(tuples(read_csv(spark, folder))) == [
         ("a.csv", "1", "A"),
         ("b +%é.csv", "2", "B"),
         ("c.csv", "3", None),

@@ -22,6 +22,7 @@ def apply(spark):
 
 
 def _random_record(rng, alphabet):
+    """A record of noise, made up for the test."""
     n_fields = rng.randrange(1, 6)
     fields = ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(n_fields)]
     return ",".join(

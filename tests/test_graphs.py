@@ -12,6 +12,7 @@ from tests.support import components, edit_distance, groups_of, tuples, within_e
 
 
 def _mistyped(rng, text, n_edits, alphabet="abé🌳"):
+    """The text with typos that are made up for the test."""
     for _ in range(n_edits):
         at = rng.randrange(len(text) + 1)
         text = text[:at] + rng.choice(["", *alphabet]) + text[at + rng.randrange(2) :]

@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ RECORDED = [
     (2016, "South", "MARRONNIER, PARC", [11, 12]),
     (2016, "South", "MARRONNIERS, PARC", [13]),
     (2015, "South", "TILLEUL, PARC", [14, 15]),
+    (2015, "South", "TILLEUL, PARC (T2)", [17]),
     (2016, "South", "SAULAIE, PARC", [14, 15]),
     (2016, "South", "N/A", [8, 9, 11, 12]),
     (2016, "South", None, [16]),
@@ -62,10 +65,15 @@ def test_each_kind_of_evidence_and_the_reports_on_real_parks(spark, tmp_path, sa
         "MARRONNIER, PARC": ("unregistered", "MARRONNIER, PARC", None),
         "MARRONNIERS, PARC": ("unregistered", "MARRONNIERS, PARC", None),
         "TILLEUL, PARC": ("official", "TILLEUL, PARC", 3),
+        "TILLEUL, PARC (T2)": ("alias", "TILLEUL, PARC", 3),
         "SAULAIE, PARC": ("official", "SAULAIE, PARC", 4),
         "N/A": ("stand_in", None, None),
     }
 
+    evidence = dict(tuples(master.select("nom_parc", "evidence")))
+    assert evidence["BELLEFONTAINE, PARC DE"] == "likeness, shared trees, spelling"
+    assert (evidence["GRANDE PRAIRIE"], evidence["MARRONNIER, PARC"]) == ("verdicts", None)
+
     write_campaign_reports(treatments, str(tmp_path), master)
     reports = tmp_path / "campaign=2016"
     assert text_in(reports / "report=common_parks") == "BELLEFONTAINE, PARC DE\nVIEUX MOULIN\n"
@@ -105,3 +113,17 @@ def test_every_name_is_listed_once_and_no_tree_is_lost(spark, request, folder):
     parks = master.where("park_name IS NOT NULL").groupBy("park_name", "n_names", "park_trees")
     for _, n_names, park_trees, *recounted in tuples(parks.agg(F.count("*"), F.sum("n_trees"))):
         assert [n_names, park_trees] == recounted
+
+
+def test_the_reports_on_real_parks_account_for_every_tree(spark, awkward_dir):
+    reports = defaultdict(list)
+    lines = tuples(names.resolved_park_reports(spark, awkward_dir))
+    for campaign, report, _, line in sorted(lines):
+        reports[campaign, report].append(line)
+    sql = "SELECT campaign, count(*), count(DISTINCT nom_parc) FROM treatments GROUP BY 1"
+    for campaign, n_trees, n_names in duckdb_over(awkward_dir).sql(sql).fetchall():
+        counts = dict(line.rsplit(",", 1) for line in reports[campaign, "trees_per_park"])
+        assert reports[campaign, "tree_count"] == [str(n_trees)]
+        assert reports[campaign, "park_tree_count"] == [str(sum(map(int, counts.values())))]
+        assert reports[campaign, "distinct_parks"] == sorted(counts) == list(counts)
+        assert 0 < len(counts) < n_names

@@ -31,7 +31,8 @@ def test_an_interrupted_write_is_invisible_and_may_be_repeated(spark, tmp_path,
     table.replace(table.read().withColumn("n", F.col("n") + 1), "next")
     table.replace(rows((8, 8)), "a-b/c é")
     assert tuples(table.read()) == [(1, 2)]
-    assert len(table.superseded()) == 1
+    first_version = Versions(spark, str(tmp_path)).finished()[0]
+    assert table.superseded() == [first_version.path, version.path]
 
 
 def test_a_write_that_another_one_overtook_is_refused(spark, tmp_path, rows):
