@@ -1,5 +1,7 @@
 """The six standard reports for every campaign of a treatments table, in one restartable run."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from arbortally.plans.report_set import ENTRY_ORDER, REPORTS, report_entries
 from arbortally.scratch import materialize
 from arbortally.sinks.reports import ReportFolders
 
+_log = logging.getLogger(__name__)
+
 
 def write_campaign_reports(
     treatments: DataFrame, output: str, master: DataFrame | None = None
@@ -29,6 +33,7 @@ def write_campaign_reports(
     folders = ReportFolders(treatments.sparkSession, output, ["campaign", "report"])
     keys = [(campaign, report) for campaign in campaigns for report in REPORTS]
     pending = [key for key in keys if not folders.is_finished(key)]
+    _log.info("writing %d of %d reports to %s", len(pending), len(keys), output)
     if pending:
         is_pending = F.concat_ws("/", "campaign", "report").isin([f"{c}/{r}" for c, r in pending])
         folders.write(entries.where(is_pending), ENTRY_ORDER, pending)

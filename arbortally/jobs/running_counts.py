@@ -1,5 +1,7 @@
 """Stored per-park counts that take in new deliveries without recounting the old ones."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from arbortally.functions.keys import total
 from arbortally.plans.parks import park_counts
 from arbortally.sinks.tables import SnapshotTable
 
+_log = logging.getLogger(__name__)
+
 _SCHEMA = "campaign int, nom_parc string, n_before bigint, n_trees bigint, outcome string"
 
 
@@ -24,6 +28,9 @@ class RunningCounts:
         """Add a delivery's rows to the counts, unless one with this id was added before."""
         if not delivery_id:
             raise ValueError("a delivery needs an id, or a repeat of it would be counted again")
+        if self.table.has(delivery_id):
+            _log.warning("delivery %r was added before; skipping it", delivery_id)
+            return
         stored = self.read().select("campaign", "nom_parc", F.col("n_trees").alias("n_before"))
         added = park_counts(treatments, "campaign").withColumnRenamed("n_trees", "n_added")
         outcome = (
