@@ -55,7 +55,7 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
         _as_links(spelled.select("nom_parc", "spelling_leader.nom_parc"), "spelling")
         .union(_as_links(shared_tree_links(trees.frame), "shared trees"))
         .union(_as_links(accepted, "verdicts"))
-        .union(_as_links(_likeness_candidates(names, trees.frame), "likeness"))
+        .union(_as_links(_likeness_candidates(names.frame, trees.frame), "likeness"))
     )
     plausible = materialize(_plausible(proposed, names, verdicts)).frame
     alike = _as_links(_best_likeness(plausible.where("kind = 'likeness'"), matcher), "likeness")
@@ -155,16 +155,30 @@ def _evidence(links: DataFrame) -> DataFrame:
     return ends.groupBy("nom_parc").agg(kinds.alias("evidence"))
 
 
-def _likeness_candidates(names: Measured, trees: DataFrame) -> DataFrame:
-    """Each name beside the leaders of its trees and, if unofficial, of the cores near its own."""
-    by_tree = _with_leader(trees, F.col("tree_id"), "leader").select("nom_parc", "leader.nom_parc")
-    unofficial = names.frame.where("park_id IS NULL")
-    per_core = names.frame.groupBy(F.col("core").alias("near"), "borough")
-    leaders = materialize(per_core.agg(F.min("standing").alias("leader")))
-    cores = unofficial.select("core").distinct()
-    near = edit_distance_join(cores, leaders.frame.select("near"), max_distance=2)
-    by_core = lookup(unofficial, lookup(near, leaders, ["near"]).drop("borough"), ["core"])
-    return by_tree.union(by_core.select("nom_parc", "leader.nom_parc"))
+def _likeness_candidates(names: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each name beside the leaders of its trees and of its core, and leaders of near cores.
+
+    Only leaders are compared across cores, so a core with very many names multiplies nothing.
+    """
+    by_tree = _with_leader(trees, F.col("tree_id"), "leader")
+    keyed = names.withColumn("key", F.struct("core", "borough"))
+    leaders = materialize(keyed.groupBy("key").agg(F.min("standing").alias("leader")))
+    by_core = lookup(keyed, leaders, ["key"])
+    link = ["nom_parc", "leader.nom_parc"]
+    per_core = leaders.shrink(lambda frame: frame.select("key.core", "leader"))
+    return by_tree.select(*link).union(by_core.select(*link)).union(_near_leaders(per_core))
+
+
+def _near_leaders(leaders: Measured) -> DataFrame:
+    """Each unofficial leader beside those whose core is a typo or two away; 12 is no typo of 13."""
+    unofficial = leaders.frame.where("leader.is_unofficial")
+    others = leaders.renamed({"core": "near", "leader": "other"})
+    cores = [unofficial.select("core").distinct(), others.frame.select("near").distinct()]
+    same_digits = F.regexp_replace("core", r"\D+", "") == F.regexp_replace("near", r"\D+", "")
+    # Testing the distance keeps this filter on the matches; it would move to all the candidates.
+    near = edit_distance_join(*cores, max_distance=2).where((F.col("distance") == 0) | same_digits)
+    paired = lookup(lookup(near, leaders, ["core"]), others, ["near"])
+    return paired.where("leader.is_unofficial").select("leader.nom_parc", "other.nom_parc")
 
 
 def _plausible(links: DataFrame, names: Measured, verdicts: Measured) -> DataFrame:

@@ -25,6 +25,8 @@ RECORDED = [
     (2015, "South", "TILLEUL, PARC (T2)", [17]),
     (2016, "South", "SAULAIE, PARC", [14, 15]),
     (2016, "South", "N/A", [8, 9, 11, 12]),
+    (2015, "South", "12E AVENUE DES PINS, PARC", [18, 19]),
+    (2015, "South", "13E AVENUE DES PINS, PARC", [20]),
     (2016, "South", None, [16]),
 ]
 REGISTER = [
@@ -67,6 +69,8 @@ def test_each_kind_of_evidence_and_the_reports_on_real_parks(spark, tmp_path, sa
         "TILLEUL, PARC": ("official", "TILLEUL, PARC", 3),
         "TILLEUL, PARC (T2)": ("alias", "TILLEUL, PARC", 3),
         "SAULAIE, PARC": ("official", "SAULAIE, PARC", 4),
+        "12E AVENUE DES PINS, PARC": ("unregistered", "12E AVENUE DES PINS, PARC", None),
+        "13E AVENUE DES PINS, PARC": ("unregistered", "13E AVENUE DES PINS, PARC", None),
         "N/A": ("stand_in", None, None),
     }
 
