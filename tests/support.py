@@ -3,6 +3,7 @@
 import csv
 from collections import Counter
 from contextlib import contextmanager
+from functools import cache
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -109,6 +110,7 @@ def csv_fields(line):
     return next(csv.reader([line])) or [""]
 
 
+@cache
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
