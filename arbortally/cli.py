@@ -31,6 +31,8 @@ Arguments = argparse.Namespace
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM interprets longer methods, which Spark generates for files with many typed columns.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state grows with the parks and trees, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -91,7 +93,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _reports(spark: SparkSession, args: Arguments) -> None:
     """Write the six reports of every campaign in a Parquet table, keeping finished ones."""
-    _deliver(write_campaign_reports(spark.read.parquet(args.treatments), args.output))
+    written = write_campaign_reports(spark.read.parquet(args.treatments), args.output)
+    _deliver(written.orderBy("campaign", "report"))
 
 
 def _resolve(spark: SparkSession, args: Arguments) -> None:
@@ -100,7 +103,8 @@ def _resolve(spark: SparkSession, args: Arguments) -> None:
     register, pairs = spark.read.parquet(args.register), spark.read.parquet(args.pairs)
     master = master_list(treatments, register, pairs)
     master.write.parquet(f"{args.output}/master_list")
-    _deliver(write_campaign_reports(treatments, f"{args.output}/reports", master))
+    written = write_campaign_reports(treatments, f"{args.output}/reports", master)
+    _deliver(written.orderBy("campaign", "report"))
 
 
 def _correct(spark: SparkSession, args: Arguments) -> None:

@@ -67,6 +67,7 @@ def read_typed_csv(
             if found != wanted:
                 _log.warning("column %r is %s in %s, expected %s", name, found, path, wanted)
         types = dict(expected)
-    return records(lines, Reading.CLEAN).select(
-        *[read_as(field_named(name), type_name).alias(name) for name, type_name in types.items()]
-    )
+    # Columns go by position until the end, since header names may differ in case alone.
+    fields = [field_named(name).alias(f"c{at}") for at, name in enumerate(types)]
+    values = [read_as(F.col(f"c{at}"), type_name) for at, type_name in enumerate(types.values())]
+    return records(lines, Reading.CLEAN).select(*fields).select(*values).toDF(*types)

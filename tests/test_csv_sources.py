@@ -156,6 +156,13 @@ def test_types_are_inferred_except_where_overridden(spark, tmp_path):
         ]
 
 
+def test_typed_columns_may_have_any_header_name(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "park,PARK,a.b\nA,1,2.5\n"})
+    table = read_typed_csv(spark, folder)
+    assert table.dtypes == [("park", "string"), ("PARK", "int"), ("a.b", "double")]
+    assert tuples(table) == [("A", 1, 2.5)]
+
+
 def test_drift_from_an_expected_schema_is_logged_and_read_as_null(spark, tmp_path, caplog):
     folder = write_files(tmp_path, {"a.csv": "dbh\n1.5\nn/d\n"})
     table = read_typed_csv(spark, folder, expected={"dbh": "double", "crew": "int"})
