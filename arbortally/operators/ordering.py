@@ -42,7 +42,8 @@ def with_position(
     summaries = ranged.groupBy("_range").agg(F.count("*").alias(name), *sums).collect()
 
     def before_range(result: str) -> Column:
-        return _sum_of_earlier_ranges({summary["_range"]: summary[result] for summary in summaries})
+        per_range = {summary["_range"]: summary[result] for summary in summaries}
+        return sum_of_earlier_ranges(per_range, "_range")
 
     so_far = Window.partitionBy("_range").orderBy("_index")
     added = {name: before_range(name) + F.col("_index") + 1}
@@ -95,7 +96,8 @@ def top_k_per_group(
     return placed.where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
 
 
-def _sum_of_earlier_ranges(per_range: Mapping[int, int]) -> Column:
+def sum_of_earlier_ranges(per_range: Mapping[int, int], range_number: str) -> Column:
+    """The total that `per_range` gives to the ranges before the one in column `range_number`."""
     amounts = (per_range.get(index, 0) for index in range(max(per_range, default=0)))
     offsets = ", ".join(f"{offset}L" for offset in accumulate(amounts, initial=0))
-    return F.get(F.expr(f"array({offsets})"), F.col("_range"))
+    return F.get(F.expr(f"array({offsets})"), F.col(range_number))

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
@@ -78,6 +78,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, tables are stored tightly and a finished write frees its shuffle files.
+
+    Otherwise the shuffles of a job with many stored steps pile up until a garbage collection.
+    """
+    return settings.overridden(
+        spark,
+        {
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+            "spark.sql.parquet.compression.codec": "zstd",
+        },
+    )
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, keeping its partitions and the order of the rows in them."""
     context = frame.sparkSession.sparkContext

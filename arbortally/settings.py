@@ -1,5 +1,8 @@
 """The library's tuning settings, read from the Spark session. Neither one changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.arbortally.broadcastBytes"
@@ -14,3 +17,19 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one key or one file is spread over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, overrides: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for what starts inside the block, and then put them back."""
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
