@@ -11,6 +11,7 @@ ragged record has. It therefore parses the regular records, and a pattern parses
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from arbortally.functions.encoding import BYTE_ORDER_MARK
 from arbortally.functions.keys import null_if_empty
 
 # The most fields that Spark's parser accepts.
@@ -20,6 +21,8 @@ MAX_COLUMNS = 20_480
 _QUOTED = r'(?:"[^"]*"?)*+'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}[^,]*)"
 _RECORD = rf"(?=[^\n]){_QUOTED}[^,\n]*(?:,{_QUOTED}[^,\n]*)*+"
+# Every quote belongs to a field that is quoted from its start to its end.
+_WELL_QUOTED = r'\A[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
 
 
 def is_blank(line: Column) -> Column:
@@ -41,14 +44,16 @@ def split_fields(record: Column) -> Column:
 def parse_if_plain(record: Column, width: int) -> Column:
     """The record as Spark parses it, for `field_values`; null where that parser would be wrong.
 
-    It finds no field in an empty record, keeps an opening quote that nothing follows, drops NUL,
-    takes U+FFFF for a line end, and fails on more than `MAX_COLUMNS` fields.
+    It finds no field in an empty record, has its own ideas about stray quotes, drops NUL and a
+    leading U+FEFF, takes U+FFFF for a line end, and fails on more than `MAX_COLUMNS` fields. On all
+    other records the two parsers agree, so it never shows which of them read a line.
     """
     is_plain = (
         F.octet_length(record).between(2, MAX_COLUMNS - 1)
-        & ~record.endswith(',"')
+        & ~record.startswith(BYTE_ORDER_MARK)
         & ~record.contains(chr(0))
         & ~record.contains(chr(0xFFFF))
+        & (~record.contains('"') | record.rlike(_WELL_QUOTED))
     )
     schema = "".join(f"c{at} string, " for at in range(width)) + "ragged string"
     options = {"escape": '"', "columnNameOfCorruptRecord": "ragged"}

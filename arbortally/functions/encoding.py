@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _is_utf8(content: Column) -> Column:
@@ -18,7 +18,7 @@ def detect_encoding(content: Column) -> Column:
 
 
 def has_byte_order_mark(content: Column) -> Column:
-    return content.cast("string").startswith(_BYTE_ORDER_MARK) & _is_utf8(content)
+    return content.cast("string").startswith(BYTE_ORDER_MARK) & _is_utf8(content)
 
 
 def decode_text(content: Column) -> Column:
@@ -26,7 +26,7 @@ def decode_text(content: Column) -> Column:
     as_utf8 = content.cast("string")
     text = (
         F.when(~_is_utf8(content), F.decode(content, LATIN_1))
-        .when(as_utf8.startswith(_BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2)))
+        .when(as_utf8.startswith(BYTE_ORDER_MARK), F.substr(as_utf8, F.lit(2)))
         .otherwise(as_utf8)
     )
     return F.replace(text, F.lit("\r\n"), F.lit("\n"))

@@ -9,7 +9,7 @@ A file's header is its first line that is not blank. The readers here return *he
     header_names                the column names in that header
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbortally.functions.csv_text import (
@@ -40,18 +40,15 @@ def read_headed_lines(spark: SparkSession, path: str, encoding: str = UTF_8) ->
 def headed_lines_of_scan(located: DataFrame) -> DataFrame:
     """The headed lines of a scan from `text_splits.locate_lines`; further columns are kept."""
     rows = text_splits.with_row_ids(located)
-    splits = _measure_headers(_splits_with_headers(rows))
-    lines = text_splits.with_line_numbers(_join_headers(rows, splits, "split_id"))
-    return _with_fields(lines, splits)
+    splits = _measure_headers(_splits_with_headers(rows), indexes=F.collect_set("name_index"))
+    lines = text_splits.with_line_numbers(_join_headers(rows, _with_real_names(splits), "split_id"))
+    without_leads = lines.where("line_no >= first_line").drop("first_line", "name_index")
+    return _with_fields(without_leads, splits)
 
 
 def headed_lines_of_archive(archive: DataFrame) -> DataFrame:
     """The headed lines of a table of `file_name`, `line_no` and `line`."""
-    headers = _measure_headers(
-        archive.where(~is_blank(F.col("line")))
-        .groupBy("file_name")
-        .agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_line_no"))
-    )
+    headers = _measure_headers(line_archive.headers_of(archive))
     return _with_fields(_join_headers(archive, headers, "file_name"), headers)
 
 
@@ -70,10 +67,20 @@ def column_names(lines: DataFrame) -> list[str]:
     return [row["name"] for row in names]
 
 
-def _measure_headers(headers: DataFrame) -> Measured:
+def _measure_headers(headers: DataFrame, **metrics: Column) -> Measured:
     header = F.col("header")
     added = {"header_names": split_fields(header), "layout": F.xxhash64(header)}
-    return materialize(headers.withColumns(added), usual_width=F.mode(F.array_size("header_names")))
+    usual_width = F.mode(F.array_size("header_names"))
+    return materialize(headers.withColumns(added), usual_width=usual_width, **metrics)
+
+
+def _with_real_names(splits: Measured) -> Measured:
+    """Put the long names of restored files in place of their digests."""
+    if not splits.metrics["indexes"]:
+        return splits
+    names = line_archive.read_name_indexes(splits.frame.sparkSession, splits.metrics["indexes"])
+    named = lookup(splits.frame, names.toDF("file_name", "real"), ["file_name"], "left")
+    return materialize(named.withColumn("file_name", F.coalesce("real", "file_name")).drop("real"))
 
 
 def _with_fields(lines: DataFrame, headers: Measured) -> DataFrame:
@@ -88,17 +95,19 @@ def _splits_with_headers(rows: DataFrame) -> DataFrame:
     path = F.col("path")
     filled_row = F.when(~is_blank(F.col("line")), F.col("row_id"))
     top = [F.min(filled_row).alias("top_row"), F.min_by("line", filled_row).alias("top_line")]
-    lines_before = line_archive.lines_before_piece(path) + text_splits.lines_before("file", path)
+    first_line = F.col("first_line")
+    before_file = first_line - 1 - (first_line != 1).cast("int")
     top_line_no = F.when(F.isnotnull("top_row"), text_splits.line_number(F.col("top_row")))
-    whole_file = Window.partitionBy("file")
+    whole_file = Window.partitionBy(path)
     return (
         text_splits.summarize_splits(rows, *top)
-        .withColumn("file", line_archive.whole_file_path(path))
-        .repartition("file")
-        .withColumn("lines_before", lines_before)
+        .withColumn("first_line", line_archive.first_line_of(path))
+        .withColumn("lines_before", before_file + text_splits.lines_before(path))
         .select(
             *text_splits.SPLIT_COLUMNS,
-            line_archive.whole_file_name(path).alias("file_name"),
+            first_line,
+            line_archive.stored_name(path).alias("file_name"),
+            line_archive.name_index_of(path).alias("name_index"),
             F.min(top_line_no).over(whole_file).alias("header_line_no"),
             F.min_by("top_line", top_line_no).over(whole_file).alias("header"),
         )

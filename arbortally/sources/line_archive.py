@@ -4,14 +4,27 @@
 task, so each is stored as pieces that the CSV readers put together again:
 
     <folder>/file=<name>.pieces/first_line=<number>/part-....txt
+
+Every piece is a CSV file by itself. One that does not start at line 1 has a *lead line* in front:
+a copy of the file's header, or a blank line if the header is still to come. A name that is too
+long for a folder is replaced by a digest, and listed in the table `<folder>/_index/names`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbortally import settings
+from arbortally.filesystem import Location
+from arbortally.functions.csv_text import is_blank
+from arbortally.functions.encoding import BYTE_ORDER_MARK
+from arbortally.operators.joins import lookup
 
-_PIECE_PATH = r"^(.*/file=([^/]*)\.pieces)/first_line=(-?[0-9]+)/[^/]+$"
+_PIECE_PATH = r"^(.*)/file=([^/]*)\.pieces/first_line=(-?[0-9]+)/[^/]+$"
+_NAME_INDEX = "_index/names"
+# Escaping it again as a partition value may triple a name, and a folder name has 255 bytes at most.
+_MAX_ESCAPED_NAME = 80
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -19,43 +32,77 @@ def restore_files(archive: DataFrame, folder: str) -> None:
 
     A line that the archive lacks is left blank, so that the lines after it keep their numbers.
     """
-    line_no = F.col("line_no")
-    piece_length = settings.rows_per_task(archive.sparkSession)
-    pieces = archive.select(
-        F.concat(F.url_encode("file_name"), F.lit(".pieces")).alias("file"),
-        (line_no - F.pmod(line_no - 1, piece_length)).alias("first_line"),
+    line_no, escaped = F.col("line_no"), F.url_encode("file_name")
+    first_line = line_no - F.pmod(line_no - 1, settings.rows_per_task(archive.sparkSession))
+    is_too_long = F.length(escaped) > _MAX_ESCAPED_NAME
+    digest = F.sha2("file_name", 256)
+    any_later, any_too_long = archive.agg(F.some(first_line != 1), F.some(is_too_long)).first()
+
+    pieces = (_with_lead(archive) if any_later else archive.withColumn("lead", F.lit(""))).select(
+        F.concat(F.when(is_too_long, digest).otherwise(escaped), F.lit(".pieces")).alias("file"),
+        first_line.alias("first_line"),
+        "lead",
         "line_no",
         "line",
     )
-    in_order = Window.partitionBy("file", "first_line").orderBy("line_no")
-    n_missing = line_no - F.coalesce(F.lag(line_no).over(in_order) + 1, F.col("first_line"))
+    previous = F.lag(line_no).over(Window.partitionBy("file", "first_line").orderBy("line_no"))
+    lead = F.when(previous.isNull() & (F.col("first_line") != 1), F.concat("lead", F.lit("\n")))
+    missing = F.repeat(F.lit("\n"), (line_no - F.coalesce(previous + 1, "first_line")).cast("int"))
     (
-        pieces.withColumn("line", F.concat(F.repeat(F.lit("\n"), n_missing.cast("int")), "line"))
+        pieces.withColumn("line", F.concat_ws("", lead, missing, "line"))
         .sortWithinPartitions("file", "first_line", "line_no")
-        .drop("line_no")
+        .drop("line_no", "lead")
         .write.partitionBy("file", "first_line")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
+    if any_too_long:
+        names = archive.where(is_too_long).select(digest.alias("digest"), "file_name").distinct()
+        names.write.parquet(f"{folder}/{_NAME_INDEX}")
 
 
-def is_piece(path: Column) -> Column:
-    return path.rlike(_PIECE_PATH)
-
-
-def whole_file_path(path: Column) -> Column:
-    """What the pieces of one file have in common; for an ordinary file, its own path."""
-    return F.when(is_piece(path), F.regexp_extract(path, _PIECE_PATH, 1)).otherwise(path)
+def headers_of(archive: DataFrame) -> DataFrame:
+    """Each file's first line that is not blank, as its `header` and `header_line_no`."""
+    return (
+        archive.where(~is_blank(F.col("line")))
+        .groupBy("file_name")
+        .agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_line_no"))
+    )
 
 
-def whole_file_name(path: Column) -> Column:
-    """The name under which the file, or the file that this is a piece of, was delivered."""
+def stored_name(path: Column) -> Column:
+    """The name of the file; for a piece, the name or the digest of the file that it is part of."""
     # A piece's name is escaped three times: by `restore_files`, as a partition value and as a URI.
     restored = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 2))))
-    ordinary = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(is_piece(path), restored).otherwise(ordinary)
+    ordinary = _from_uri(F.substring_index(path, "/", -1))
+    return F.when(path.rlike(_PIECE_PATH), restored).otherwise(ordinary)
+
+
+def name_index_of(path: Column) -> Column:
+    """For a piece that goes by a digest, where its real name is listed; otherwise null."""
+    index = F.concat(_from_uri(F.regexp_extract(path, _PIECE_PATH, 1)), F.lit(f"/{_NAME_INDEX}"))
+    return F.when(F.regexp_extract(path, _PIECE_PATH, 2).rlike("^[0-9a-f]{64}$"), index)
+
+
+def read_name_indexes(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Each `digest` with its `file_name`. Pieces moved away from their index have none."""
+    present = [path for path in paths if Location(spark, path).exists()]
+    return spark.read.schema("digest string, file_name string").parquet(*present).distinct()
+
+
+def first_line_of(path: Column) -> Column:
+    """The number of the first line after any lead line; 1 for an ordinary file."""
+    return F.coalesce(F.regexp_extract(path, _PIECE_PATH, 3).try_cast("bigint"), F.lit(1))
+
+
+def _with_lead(archive: DataFrame) -> DataFrame:
+    header = F.col("header")
+    # Readers drop a mark at the start of a file. One that was not at the start needs a second.
+    keeps_mark = header.startswith(BYTE_ORDER_MARK) & (F.col("header_line_no") != 1)
+    copy = F.concat_ws("", F.when(keeps_mark, BYTE_ORDER_MARK), header)
+    lead = F.when(F.col("line_no") > F.col("header_line_no"), copy).otherwise("")
+    return lookup(archive, headers_of(archive), ["file_name"], "left").withColumn("lead", lead)
 
 
-def lines_before_piece(path: Column) -> Column:
-    """The number of lines in earlier pieces of the same file; 0 for an ordinary file."""
-    return F.coalesce(F.regexp_extract(path, _PIECE_PATH, 3).try_cast("bigint") - 1, F.lit(0))
+def _from_uri(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

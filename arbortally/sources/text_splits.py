@@ -5,11 +5,10 @@ to one summary row; joining the summaries to a second scan numbers every line wi
 text or passing a file through one task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPLIT_COLUMNS = ["split_id", "first_row", "n_lines", "lines_before"]
-_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -23,8 +22,7 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 def with_row_ids(located: DataFrame) -> DataFrame:
     """Add `split_id`, and a `row_id` that rises by one from each line of a split to the next."""
-    _pin_split_size(located.sparkSession)
-    return located.withColumns(
+    return _with_fixed_splits(located).withColumns(
         {"split_id": F.xxhash64("path", "split_start"), "row_id": F.monotonically_increasing_id()}
     )
 
@@ -66,10 +64,13 @@ def with_line_numbers(joined: DataFrame) -> DataFrame:
     )
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Make both scans cut the files alike, even if executors come or go between them.
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, with the files cut into splits once and for all.
 
-    Unless this setting is given, Spark derives the split size from the number of live cores.
+    Spark would cut them anew for each query, by the settings and the live cores of that moment.
+    The rows stay in the JVM, and nothing is stored.
     """
-    if spark.conf.get(_MIN_PARTITIONS, None) is None:
-        spark.conf.set(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark, planned = scan.sparkSession, scan._jdf
+    rows = planned.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(rows, planned.schema(), False)
+    return DataFrame(fixed, spark)

@@ -11,7 +11,6 @@ from arbortally.plans.parks import tree_counts
 from arbortally.sinks.tables import MergingTable
 from arbortally.sources.csv_lines import headed_lines_of_scan
 from arbortally.sources.csv_records import Reading, field_at, records
-from arbortally.sources.line_archive import is_piece
 from arbortally.sources.tables import file_stream
 from arbortally.sources.text_splits import locate_lines
 from arbortally.streaming.job import StreamingJob
@@ -22,15 +21,10 @@ def stream_inboxes(
 ) -> DataFrame:
     """The lines of the files that appear in each campaign's folder. Move files in whole.
 
-    `files_per_batch` splits a backlog into several batches. It could part the pieces of a restored
-    file from their header, so such pieces are refused when it is set.
+    `files_per_batch` splits a backlog into several batches.
     """
     reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    lines = by_campaign({year: locate_lines(reader.text(path)) for year, path in inboxes.items()})
-    if files_per_batch is None:
-        return lines
-    path, refusal = F.col("path"), F.raise_error("files in pieces cannot be read batch by batch")
-    return lines.withColumn("path", F.when(is_piece(path), refusal).otherwise(path))
+    return by_campaign({year: locate_lines(reader.text(path)) for year, path in inboxes.items()})
 
 
 class FileCounts(StreamingJob):

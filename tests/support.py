@@ -25,21 +25,7 @@ AS_IF_LARGE = {
     "spark.sql.files.maxPartitionBytes": 1500,
     "spark.sql.files.openCostInBytes": 100,
 }
-
-
-@contextmanager
-def session_settings(spark, overrides):
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+session_settings = settings.overridden
 
 
 @contextmanager

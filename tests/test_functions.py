@@ -2,6 +2,7 @@ import csv
 import io
 import random
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,16 @@ def test_the_fast_parser_is_used_only_where_it_is_right(spark, width):
     assert [row[0] for row in found] == expected
 
 
+def test_the_two_parsers_agree_on_lines_with_stray_quotes(spark):
+    lines = [("".join(line),) for size in range(8) for line in product('a ,"', repeat=size)]
+    line = F.col("line")
+    frame = spark.createDataFrame(lines, "line string")
+    both = frame.withColumn("parsed", csv_text.parse_if_plain(line, 2)).select(
+        csv_text.field_values(line, "parsed", 2), csv_text.split_fields(line)
+    )
+    assert all(found == [field or None for field in plain] for found, plain in both.collect())
+
+
 def test_records_agree_with_the_csv_module_across_line_breaks(apply):
     rng = random.Random(2)
     texts = ["\n".join(_random_record(rng, 'a ,"\n') for _ in range(4)) for _ in range(500)]
