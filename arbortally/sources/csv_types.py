@@ -52,21 +52,22 @@ def read_typed_csv(
     """The well-formed records, in inferred types except where `overrides` gives a column's type.
 
     Consumers that need a fixed schema pass it as `expected`. The result then has exactly those
-    columns and types, and every column that has drifted from it is logged. A value that is not
-    readable as its column's type is null, and its record stays.
+    columns, and a type that has drifted from it is overridden too, though `overrides` always win.
+    Every column whose inferred type is overridden is logged. An override applies to the text as it
+    was written; a value that is not readable under it is null, and its record stays.
     """
     lines = read_headed_lines(spark, path, encoding)
-    inferred = infer_types(lines, overrides).orderBy("position", "column_name")
-    columns = inferred.take(MAX_COLUMNS + 1)
+    columns = infer_types(lines).orderBy("position", "column_name").take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"the headers under {path} name more than {MAX_COLUMNS} columns")
-    types = {column["column_name"]: column["final_type"] for column in columns}
-    if expected is not None:
-        for name in {**types, **expected}:
-            found, wanted = types.get(name, "absent"), expected.get(name, "absent")
-            if found != wanted:
-                _log.warning("column %r is %s in %s, expected %s", name, found, path, wanted)
-        types = dict(expected)
+    inferred = {column["column_name"]: column["inferred_type"] for column in columns}
+    drifted = {name: kind for name, kind in (expected or {}).items() if inferred.get(name) != kind}
+    chosen = {**inferred, **drifted, **(overrides or {})}
+    types = {name: chosen[name] for name in (inferred if expected is None else expected)}
+    for name in {**inferred, **types}:
+        found, used = inferred.get(name, "absent"), types.get(name, "absent")
+        if found != used:
+            _log.warning("column %r is %s in %s, overridden to %s", name, found, path, used)
     # Columns go by position until the end, since header names may differ in case alone.
     fields = [field_named(name).alias(f"c{at}") for at, name in enumerate(types)]
     values = [read_as(F.col(f"c{at}"), type_name) for at, type_name in enumerate(types.values())]

@@ -2,8 +2,8 @@ import gzip
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 
+from arbortally import settings
 from arbortally.sources.csv_files import read_csv, read_csv_by_position, read_uniform_csv
 from arbortally.sources.csv_lines import read_headed_lines
 from arbortally.sources.csv_records import Reading
@@ -121,11 +121,18 @@ def test_lines_are_numbered_across_splits_and_the_header_may_lie_in_a_later_one(
     assert set(tuples(headed.select("header", "header_line_no"))) == {("the,header", 101)}
 
 
-def test_splits_that_change_between_the_scans_fail_instead_of_losing_lines(spark, tmp_path):
+def test_reading_neither_changes_the_session_nor_depends_on_its_later_settings(spark, tmp_path):
     headed = read_headed_lines(spark, write_files(tmp_path, {"a.csv": "h\n" + "line\n" * 1000}))
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        with pytest.raises(PySparkException, match="changed between two scans"):
-            headed.where(Reading.POSITIONAL.keeps()).count()
+        assert headed.where(Reading.POSITIONAL.keeps()).count() == 1000
+
+
+def test_a_file_that_changes_between_the_scans_fails_instead_of_losing_lines(spark, tmp_path):
+    headed = read_headed_lines(spark, write_files(tmp_path, {"a.csv": "h\n" + "line\n" * 1000}))
+    write_files(tmp_path, {"a.csv": "h\n" + "l\n" * 2500})
+    with pytest.raises(Exception, match="changed between two scans"):
+        headed.where(Reading.POSITIONAL.keeps()).count()
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -136,7 +143,29 @@ def test_restored_pieces_join_up_to_the_original_file(spark, tmp_path):
     restore_files(archive, f"{tmp_path}/out")
     pieces = sorted(tmp_path.rglob("part-*"), key=lambda path: int(path.parent.name.split("=")[1]))
     assert len(pieces) == 4
-    assert b"".join(path.read_bytes() for path in pieces).decode() == "\n".join(lines) + "\n"
+    first, *later = [path.read_text(encoding="utf-8").splitlines() for path in pieces]
+    assert {piece[0] for piece in later} == {lines[0]}
+    assert first + [line for piece in later for line in piece[1:]] == lines
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 1000])
+def test_marks_and_long_names_survive_restoring_in_any_pieces(spark, tmp_path, rows_per_task):
+    lines = ["", "", "\N{BYTE ORDER MARK}park,id", *["\N{BYTE ORDER MARK}A,1"] * 4]
+    rows = [("é" * 200 + ".csv", no, line) for no, line in enumerate(lines, 1)]
+    archive = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    with session_settings(spark, {settings.ROWS_PER_TASK: rows_per_task}):
+        restore_files(archive, f"{tmp_path}/o u+t")
+    headed = read_headed_lines(spark, str(tmp_path))
+    assert sorted(tuples(headed.select(*archive.columns))) == rows
+    found = tuples(headed.where(Reading.STRICT.keeps()).select("header", "fields"))
+    assert found == [(lines[2], ["\N{BYTE ORDER MARK}A", "1"])] * 4
+
+
+def test_a_line_reads_the_same_whatever_its_length_and_neighbours(spark, tmp_path):
+    wide = f'park,id,remark\n"ORME" EST,1,\n"ORME" EST,2,{"x" * 21_000}\n'
+    texts = {"a.csv": wide, "b.csv": wide, "narrow.csv": 'park,id\n"ORME" EST,3\n'}
+    table = read_csv(spark, write_files(tmp_path, texts), ["park"])
+    assert tuples(table.select("park")) == [("ORME EST",)] * 5
 
 
 TYPED = "id,No_Civiq,dbh,day,Nom_parc\n1,007,1.5,2016-06-01,\n2,12,2,,\n"
@@ -171,6 +200,14 @@ def test_drift_from_an_expected_schema_is_logged_and_read_as_null(spark, tmp_pat
     assert "'crew' is absent" in caplog.text
 
 
+def test_an_override_wins_over_the_expected_schema_and_is_logged(spark, tmp_path, caplog):
+    folder = write_files(tmp_path, {"a.csv": "tag,crew\n0042,7\n"})
+    table = read_typed_csv(spark, folder, {"tag": "string"}, {"tag": "bigint", "crew": "int"})
+    assert tuples(table) == [("0042", 7)]
+    assert "'tag' is int" in caplog.text
+    assert "'crew'" not in caplog.text
+
+
 def test_uploads_can_come_from_a_folder_of_files(spark, tmp_path):
     write_files(tmp_path, {"a.csv": 'note,park\r\n"x\r\ny",PRÉ\r\n\r\nz'}, "latin-1")
     files = spark.read.format("binaryFile").load(str(tmp_path)).select("content")
