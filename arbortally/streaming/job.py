@@ -1,11 +1,19 @@
 """What the streaming jobs share: one folder, and a sink that takes each batch exactly once."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from arbortally import settings
 from arbortally.scratch import scratch_scope
 from arbortally.sinks.tables import MergingTable, SnapshotTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keeps one starting job from taking another's passing setting for the caller's choice.
+_starting = Lock()
+
 
 class StreamingJob:
     """Keeps a stored result current from a stream.
@@ -14,7 +22,9 @@ class StreamingJob:
     After a stop Spark runs the unfinished batch again under the same id. Updates are labelled with
     that id, and the tables ignore a label that they already have.
 
-    No job sets a watermark: reports arrive months late, and all of them have to count.
+    No job sets a watermark: reports arrive months late, and all of them have to count. State
+    therefore grows with the parks and trees, and is kept off the heap, in RocksDB, unless the
+    session names another store.
     """
 
     def __init__(self, folder: str, table: MergingTable | SnapshotTable):
@@ -24,14 +34,17 @@ class StreamingJob:
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as "1 minute", or without one, take what is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._on_batch)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        spark = stream.sparkSession
+        with _starting:
+            with settings.overridden(spark, {STATE_STORE: spark.conf.get(STATE_STORE, _ROCKS_DB)}):
+                return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all the input that has arrived so far, and return the stored result."""

@@ -4,13 +4,14 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from arbortally import settings
 from arbortally.queries import streams_sql
 from arbortally.sources.line_archive import restore_files
 from arbortally.sources.tables import read_table, stream_parquet
 from arbortally.streaming.corrections import CorrectedCounts
 from arbortally.streaming.files import FileCounts, stream_inboxes
+from arbortally.streaming.job import STATE_STORE
 from arbortally.streaming.treatments import (
     CommonParks,
     DailyCounts,
@@ -110,8 +111,22 @@ def test_csv_files_are_counted_once_as_they_arrive(spark, tmp_path):
     assert run() == {(2015, "A, B", 1), (2015, None, 1), (2015, "C", 1), (2016, "C", 2)}
 
 
-def test_pieces_of_a_file_are_not_parted_from_their_header(spark, tmp_path, awkward_dir):
-    restore_files(read_table(spark, awkward_dir, "trees_2016_lines"), f"{tmp_path}/inbox")
-    stream = stream_inboxes(spark, {2016: f"{tmp_path}/inbox"}, files_per_batch=2)
-    with pytest.raises(StreamingQueryException, match="in pieces"):
-        FileCounts(spark, f"{tmp_path}/job").catch_up(stream)
+def test_a_piece_that_arrives_in_a_later_batch_loses_no_record(spark, tmp_path):
+    rows = [("t.csv", no, line) for no, line in enumerate(["header", *[",,,,,,A"] * 5], 1)]
+    archive = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: 3}):
+        restore_files(archive, f"{tmp_path}/inbox")
+    stream = stream_inboxes(spark, {2016: f"{tmp_path}/inbox"}, files_per_batch=1)
+    assert tuples(FileCounts(spark, f"{tmp_path}/job").catch_up(stream)) == [(2016, "A", 5)]
+
+
+@pytest.mark.parametrize("is_chosen", [False, True])
+def test_state_is_kept_in_rocksdb_unless_the_caller_chose(spark, tmp_path, awkward_dir, is_chosen):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    chosen = {STATE_STORE: on_heap} if is_chosen else {}
+    with settings.overridden(spark, chosen):
+        stream = stream_parquet(spark, f"{awkward_dir}/treatments.parquet")
+        query = ParkList(spark, f"{tmp_path}/job").start(stream)
+        assert spark.conf.get(STATE_STORE, None) == chosen.get(STATE_STORE)
+        query.awaitTermination()
+    assert ("rocksdb" in query.lastProgress.json) != is_chosen
