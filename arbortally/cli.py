@@ -33,10 +33,6 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM interprets longer methods, which Spark generates for files with many typed columns.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streaming state grows with the parks and trees, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 _LIVE = {
     "top_parks": live.TopParks,
@@ -94,7 +90,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 def _reports(spark: SparkSession, args: Arguments) -> None:
     """Write the six reports of every campaign in a Parquet table, keeping finished ones."""
     written = write_campaign_reports(spark.read.parquet(args.treatments), args.output)
-    _deliver(written.orderBy("campaign", "report"))
+    _list_reports(written)
 
 
 def _resolve(spark: SparkSession, args: Arguments) -> None:
@@ -104,7 +100,7 @@ def _resolve(spark: SparkSession, args: Arguments) -> None:
     master = master_list(treatments, register, pairs)
     master.write.parquet(f"{args.output}/master_list")
     written = write_campaign_reports(treatments, f"{args.output}/reports", master)
-    _deliver(written.orderBy("campaign", "report"))
+    _list_reports(written)
 
 
 def _correct(spark: SparkSession, args: Arguments) -> None:
@@ -164,7 +160,12 @@ def _follow(job: StreamingJob, stream: DataFrame, args: Arguments) -> None:
     _deliver(job.read(), args.output)
 
 
-def _deliver(result: DataFrame, output: str | None = None) -> None:
+def _list_reports(written: DataFrame) -> None:
+    """Print the whole listing, which has six rows for each campaign."""
+    written.orderBy("campaign", "report").show(written.count(), truncate=False)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -213,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         "--encoding": {"choices": (UTF_8, LATIN_1), "default": UTF_8},
         "--every": {"help": "keep running and look for files at this interval, e.g. '1 minute'"},
         "--files-per-batch": {"type": int},
-        "--output": {"help": "a new folder for the whole result, which is otherwise shown"},
+        "--output": {"help": "a new folder for the whole result; else 50 rows are shown"},
         "--reading": {"choices": _READERS, "default": "strict"},
         "--run-id": {"default": "", "help": "repeat it to skip what a stopped run finished"},
     }

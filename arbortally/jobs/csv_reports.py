@@ -24,7 +24,7 @@ from arbortally.scratch import checkpoint, materialize, new_folder, scratch_scop
 from arbortally.sinks.reports import ReportFolders, write_numbered_report
 from arbortally.sources.csv_files import read_csv, read_csv_by_position, read_uniform_csv
 from arbortally.sources.csv_records import Reading
-from arbortally.sources.reports import read_report_text
+from arbortally.sources.reports import MAX_TEXT_BYTES, read_report_text
 
 Reader = Callable[[SparkSession, str], DataFrame]
 """Reads the files at a path into one row per tree, with its park in `nom_parc`."""
@@ -118,18 +118,22 @@ LISTS = {job.__name__: job for job in (distinct_parks, trees_per_park, top_parks
 
 
 def report_value(
-    spark: SparkSession, report: str, *paths: str, reader: Reader = STRICT
+    spark: SparkSession,
+    report: str,
+    *paths: str,
+    reader: Reader = STRICT,
+    max_bytes: int = MAX_TEXT_BYTES,
 ) -> int | str:
     """The named report as a plain value, leaving no report behind: a number, or a list's text.
 
-    A list too long to hold comfortably in memory is refused; write that one to a folder.
+    A list longer than `max_bytes` is refused, never cut short; write that one to a folder.
     """
     with scratch_scope():
         if report in COUNTS:
             return COUNTS[report](spark, *paths, reader=reader).first()["n_trees"]
         folder = new_folder(spark, "report")
         LISTS[report](spark, *paths, output=folder, reader=reader)
-        return read_report_text(spark, folder)
+        return read_report_text(spark, folder, max_bytes)
 
 
 def all_reports(

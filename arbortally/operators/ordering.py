@@ -18,6 +18,16 @@ Order = Sequence[ColumnOrName]
 
 # `monotonically_increasing_id` keeps the row's index within its partition in this many low bits.
 _ROW_BITS = 33
+# Part files have five-digit numbers, so more of them than this would not sort by name.
+MAX_RANGES = 100_000
+
+
+def in_sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows in order, in few enough partitions that their part files sort by name too."""
+    keys = [as_column(key) for key in order]
+    is_too_many = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_RANGES
+    ranged = rows.repartitionByRange(*([MAX_RANGES] if is_too_many else []), *keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def with_position(
@@ -30,11 +40,9 @@ def with_position(
     running sums, the partitions of the result and the rows in them are in order too.
     """
     running_sums = running_sums or {}
-    keys = [as_column(key) for key in order]
     # Range bounds come from a sample, so they are fixed on storage before being used twice.
     ranged = checkpoint(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        in_sorted_ranges(rows, order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_index", F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1))
     )

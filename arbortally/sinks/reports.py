@@ -7,26 +7,30 @@ are its text. An existing report is never overwritten.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbortally.filesystem import Location
 from arbortally.functions.keys import ColumnOrName, as_column
 from arbortally.functions.report_lines import render_line
-from arbortally.operators.ordering import Order, with_position
+from arbortally.operators.ordering import Order, in_sorted_ranges, with_position
 
 _FINISHED = "_SUCCESS"
 
 
 def report_text(
-    rows: DataFrame, order: Order, fields: Sequence[ColumnOrName], per: Sequence[str] = ()
+    rows: DataFrame,
+    order: Order,
+    fields: Sequence[ColumnOrName],
+    per: Sequence[str] = (),
+    is_shown: Column | bool = True,
 ) -> DataFrame:
     """The report as one `report_text` value, or as one for each value of the `per` columns.
 
     A value is built in one task, so this is for reports of bounded length, such as a top ten.
-    Longer ones go through `write_report`.
+    Longer ones go through `write_report`. A report none of whose rows `is_shown` is empty.
     """
-    line = F.concat(render_line(*fields), F.lit("\n")).alias("line")
+    line = F.when(F.lit(is_shown), F.concat(render_line(*fields), F.lit("\n"))).alias("line")
     entries = F.sort_array(F.collect_list(F.struct(F.struct(*map(as_column, order)), line)))
     return _table(rows).groupBy(*per).agg(F.array_join(entries["line"], "").alias("report_text"))
 
@@ -35,7 +39,7 @@ def write_report(
     rows: DataFrame, order: Order, fields: Sequence[ColumnOrName], folder: str
 ) -> None:
     """Write one line per row. Lines follow `order`, which need not be the order of their text."""
-    _table(rows).orderBy(*map(as_column, order)).select(render_line(*fields)).write.text(folder)
+    in_sorted_ranges(_table(rows), order).select(render_line(*fields)).write.text(folder)
 
 
 def write_numbered_report(
@@ -75,10 +79,8 @@ class ReportFolders:
                 raise FileExistsError(self.path(key))
         run = uuid.uuid4().hex
         staging = self._root / "_staging" / run
-        sort_keys = [as_column(key) for key in [*self._key_columns, *order]]
         (
-            entries.repartitionByRange(*sort_keys)
-            .sortWithinPartitions(*sort_keys)
+            in_sorted_ranges(entries, [*self._key_columns, *order])
             .select(*self._key_columns, "line")
             .write.partitionBy(*self._key_columns)
             .text(staging.path)

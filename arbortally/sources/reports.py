@@ -7,6 +7,8 @@ from arbortally.filesystem import Location
 from arbortally.operators.joins import lookup
 from arbortally.sources import text_splits
 
+MAX_TEXT_BYTES = 16 * 1024 * 1024
+
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """`line_no` from 1 and `line` of the folder's files, in name order. Only LF ends a line."""
@@ -18,7 +20,7 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("line_no", "line")
 
 
-def read_report_text(spark: SparkSession, folder: str, max_bytes: int = 16 * 1024 * 1024) -> str:
+def read_report_text(spark: SparkSession, folder: str, max_bytes: int = MAX_TEXT_BYTES) -> str:
     """A small report as one string. A larger one is refused, never cut short."""
     n_bytes = Location(spark, folder).n_bytes()
     if n_bytes > max_bytes:

@@ -65,6 +65,12 @@ def test_commands_on_tables(spark, run, awkward_dir, tmp_path):
         assert_matches_sql(stored, sql, awkward_dir)
 
 
+def test_the_listing_of_reports_is_printed_whole(spark, run, tmp_path):
+    treatments = spark.range(2010, 2020).selectExpr("int(id) AS campaign", "'A' AS nom_parc")
+    treatments.write.parquet(f"{tmp_path}/rows")
+    assert run("reports", tmp_path / "rows", tmp_path / "reports").count("trees_per_park") == 10
+
+
 def test_restored_files_can_be_reported_on(run, awkward_dir, tmp_path):
     run("restore", table_path(awkward_dir, "trees_2016_lines"), tmp_path / "files")
     [(expected,)] = duckdb_over(awkward_dir).sql(csv_reports_sql.PARK_TREE_COUNT).fetchall()
