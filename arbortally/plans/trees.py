@@ -41,8 +41,9 @@ def retreated_trees(treatments: DataFrame) -> DataFrame:
     earlier treatment counts under whatever name it was recorded, or none.
     """
     tagged = treatments.where(F.col("tree_id").isNotNull())
-    histories = tagged.groupBy("tree_id").agg(F.collect_set("campaign").alias("years"))
-    in_parks = tagged.where(is_present("nom_parc")).select(*TREE_IN_CAMPAIGN, "nom_parc").distinct()
+    seen = materialize(tree_counts(tagged, *TREE_IN_CAMPAIGN).drop("n_trees")).frame
+    histories = seen.groupBy("tree_id").agg(F.collect_set("campaign").alias("years"))
+    in_parks = seen.where("nom_parc IS NOT NULL")
     year = F.col("campaign").cast("bigint")
     return (
         lookup(in_parks, histories, ["tree_id"])
@@ -81,19 +82,28 @@ def trees_due(treatments: DataFrame, campaign: int, years_protected: int = 2) ->
 def omitted_park_names(treatments: DataFrame) -> DataFrame:
     """The parks that a campaign undercounts because crews left the name out.
 
-    A row without a name is put in the park last recorded for its tree in any campaign. `n_omitted`
-    counts such rows, and `n_recorded` the rows that have the name.
+    A row without a name is put in a park that was recorded for its tree: by preference in the same
+    campaign, then under a name that the campaign uses for any tree, then in the nearest campaign.
+    Ties go to the later campaign and the lesser name. `n_omitted` counts such rows, and
+    `n_recorded` the rows that have the name.
     """
-    counts = materialize(tree_counts(treatments, *TREE_IN_CAMPAIGN)).frame
-    recorded = counts.where("nom_parc IS NOT NULL")
-    parks = recorded.groupBy("tree_id").agg(_latest_park().alias("nom_parc"))
-    omitted = lookup(counts.where("nom_parc IS NULL").drop("nom_parc"), parks, ["tree_id"])
+    counts = materialize(tree_counts(treatments, *TREE_IN_CAMPAIGN))
+    recorded = counts.frame.where("nom_parc IS NOT NULL")
+    unnamed = counts.shrink(lambda frame: frame.where("nom_parc IS NULL").drop("nom_parc"))
+    known = recorded.select("tree_id", "nom_parc", F.col("campaign").cast("bigint").alias("year"))
+    reported = recorded.groupBy("campaign", "nom_parc").agg(F.sum("n_trees").alias("n_recorded"))
+    of_same_tree = lookup(known, unnamed, ["tree_id"])
+    choices = lookup(of_same_tree, reported, ["campaign", "nom_parc"], "left")
+
+    distance = F.abs(F.col("year") - F.col("campaign"))
+    preference = [distance > 0, F.isnull("n_recorded"), distance, -F.col("year"), "nom_parc"]
     return (
-        recorded.withColumnRenamed("n_trees", "n_recorded")
-        .unionByName(omitted.withColumnRenamed("n_trees", "n_omitted"), allowMissingColumns=True)
-        .groupBy("campaign", "nom_parc")
-        .agg(total("n_recorded").alias("n_recorded"), total("n_omitted").alias("n_omitted"))
-        .where("n_omitted > 0")
+        choices.groupBy(*TREE_IN_CAMPAIGN, "n_trees")
+        .agg(F.min(F.struct(*preference, "n_recorded")).alias("best"))
+        .select("campaign", "best.nom_parc", "best.n_recorded", "n_trees")
+        .fillna({"n_recorded": 0})
+        .groupBy("campaign", "nom_parc", "n_recorded")
+        .agg(total("n_trees").alias("n_omitted"))
     )
 
 

@@ -101,8 +101,19 @@ SELECT nom_parc, count(*) FILTER (last_campaign = 2015) AS n_due,
 FROM trees LEFT JOIN latest_parks USING (tree_id) GROUP BY nom_parc HAVING n_due + n_overdue > 0"""
 
 OMITTED_PARK_NAMES = f"""
-WITH known AS (FROM treatments), {_LATEST_PARKS}
-SELECT campaign, coalesce(nullif(t.nom_parc, ''), p.nom_parc) AS nom_parc,
-    count(nullif(t.nom_parc, '')) AS n_recorded, count(*) - n_recorded AS n_omitted
-FROM treatments t LEFT JOIN latest_parks p USING (tree_id)
-WHERE t.nom_parc <> '' OR p.nom_parc IS NOT NULL GROUP BY 1, 2 HAVING n_omitted > 0"""
+WITH {NAMED},
+reported AS (SELECT campaign, nom_parc, count(*) AS n FROM named GROUP BY ALL),
+unnamed AS (
+    SELECT campaign, tree_id, count(*) AS n FROM treatments
+    WHERE coalesce(nom_parc, '') = '' GROUP BY ALL
+),
+credited AS (
+    SELECT u.campaign, k.nom_parc, coalesce(r.n, 0) AS n_recorded, u.n
+    FROM unnamed u JOIN named k USING (tree_id)
+    LEFT JOIN reported r ON r.campaign = u.campaign AND r.nom_parc = k.nom_parc
+    QUALIFY row_number() OVER (
+        PARTITION BY u.campaign, u.tree_id
+        ORDER BY k.campaign <> u.campaign, r.n IS NULL, abs(k.campaign - u.campaign),
+            k.campaign DESC, k.nom_parc) = 1
+)
+SELECT campaign, nom_parc, n_recorded, sum(n)::BIGINT AS n_omitted FROM credited GROUP BY ALL"""
