@@ -1,11 +1,11 @@
 """A Bloom filter kept as a table, so that it is built in parallel and may be of any size.
 
-It is a blocked filter: all the bits of one key lie in one 64-bit word, which makes a probe a
-single equi-join. With two keys per word it wrongly passes about 4 in 10,000 absent keys.
+It is a blocked filter: all the bits of one key lie in one row's bitmap of up to 4 KiB, which makes
+a probe a single equi-join. At 15 bits per key it wrongly passes about 8 in 10,000 absent keys.
 """
 
+import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,38 +13,49 @@ from pyspark.sql import functions as F
 from arbortally.operators.joins import lookup
 from arbortally.scratch import Measured, materialize
 
-_KEYS_PER_WORD = 2
-_BITS_PER_KEY = 8
+_BITS_PER_KEY = 15
+_PROBES = 10
+# The size of Spark's own bitmaps.
+_MAX_BLOCK_BYTES = 4096
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    words: Measured
-    n_words: int
+    blocks: Measured
+    n_blocks: int
+    block_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "BloomFilter":
         """A summary of the values in `key`, sized by an estimate of how many are distinct."""
-        n_words = rows.agg(F.approx_count_distinct(key)).first()[0] // _KEYS_PER_WORD + 1
-        words = rows.groupBy(_word(key, n_words).alias("_word")).agg(
-            F.bit_or(_bits(key)).alias("_bits")
+        n_keys = rows.agg(F.approx_count_distinct(key, 0.03)).first()[0]
+        n_bytes = n_keys * _BITS_PER_KEY // 8 + 1
+        n_blocks = math.ceil(n_bytes / _MAX_BLOCK_BYTES)
+        block_bytes = math.ceil(n_bytes / n_blocks)
+        bitmap = F.substring(F.bitmap_construct_agg("place"), 1, block_bytes)
+        blocks = (
+            rows.select(_block(key, n_blocks), F.explode(_places(key, block_bytes)).alias("place"))
+            .groupBy("_block")
+            .agg(bitmap.alias("_bitmap"))
         )
-        return cls(materialize(words), n_words)
+        return cls(materialize(blocks), n_blocks, block_bytes)
 
     def screen(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key`, of the summarised type, may be among the summarised values."""
-        probed = lookup(rows.withColumn("_word", _word(key, self.n_words)), self.words, ["_word"])
-        unset = _bits(key).bitwiseAND(F.bitwise_not("_bits"))
-        return probed.where(unset == 0).drop("_word", "_bits")
 
+        def is_set(place: Column) -> Column:
+            byte = F.substring("_bitmap", F.shiftright(place, 3) + 1, 1)
+            return F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), place % 8) == 1
 
-def _word(key: str, n_words: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("word"), key), F.lit(n_words))
+        probed = lookup(rows.select("*", _block(key, self.n_blocks)), self.blocks, ["_block"])
+        passing = probed.where(F.forall(_places(key, self.block_bytes), is_set))
+        return passing.drop("_block", "_bitmap")
 
 
-def _bits(key: str) -> Column:
-    digest = F.xxhash64(F.lit("bits"), key)
-    places = [F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY)]
-    one = F.lit(1).cast("bigint")
-    bits = [F.call_function("shiftleft", one, place) for place in places]
-    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
+def _block(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(n_blocks)).alias("_block")
+
+
+def _places(key: str, block_bytes: int) -> Column:
+    probes = F.sequence(F.lit(1), F.lit(_PROBES))
+    return F.transform(probes, lambda n: F.pmod(F.xxhash64(key, n), block_bytes * 8).cast("int"))

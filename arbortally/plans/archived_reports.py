@@ -4,8 +4,6 @@ An archive has a row per line: `edition_id`, `campaign`, `report`, `line_no` and
 has up to three reports: `parks` lists names, and `counts` and `top` list a name and a count.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,20 +35,21 @@ def consistency(archive: DataFrame) -> DataFrame:
     lines = read_back(archive)
     listed = lines.where(F.col("report").isin("parks", "top") | (is_counts & F.col("readable")))
     numbered = with_position_per_group(listed, ["edition_id", "report"], ["line_no"], "position")
-    parks, counts, top = (numbered.where(F.col("report") == r) for r in ("parks", "counts", "top"))
+    counts = lines.where(is_counts & F.col("readable"))
     largest = top_k_per_group(counts, ["edition_id"], [*busiest_first(), "line_no"], TOP_LENGTH)
 
     position = F.col("position")
-    cells = {
-        "park": _at(parks, position, "line"),
-        "previous_park": _at(parks, position + 1, "line"),
-        "counted_name": _at(counts, position, "nom_parc"),
-        "top_line": _at(top, position, "line"),
-        "largest_line": _at(largest, F.col("place"), "line"),
-    }
-    labelled = [rows.withColumn("cell", F.lit(cell)) for cell, rows in cells.items()]
+    of_park = F.array(_cell("park", position, "line"), _cell("previous_park", position + 1, "line"))
+    of_line = (
+        F.when(F.col("report") == "parks", of_park)
+        .when(is_counts, F.array(_cell("counted_name", position, "nom_parc")))
+        .otherwise(F.array(_cell("top_line", position, "line")))
+    )
+    of_largest = F.array(_cell("largest_line", F.col("place"), "line"))
+    cells = ("park", "previous_park", "counted_name", "top_line", "largest_line")
     verdicts = (
-        reduce(DataFrame.unionByName, labelled)
+        numbered.select("edition_id", F.inline(of_line))
+        .union(largest.select("edition_id", F.inline(of_largest)))
         .groupBy("edition_id", "position")
         .agg(*[F.max(F.when(F.col("cell") == cell, F.col("value"))).alias(cell) for cell in cells])
         .groupBy("edition_id")
@@ -91,5 +90,7 @@ def park_history(archive: DataFrame, treatments: DataFrame) -> DataFrame:
     )
 
 
-def _at(rows: DataFrame, position: Column, value: str) -> DataFrame:
-    return rows.select("edition_id", position.alias("position"), F.col(value).alias("value"))
+def _cell(name: str, position: Column, value: str) -> Column:
+    return F.struct(
+        F.lit(name).alias("cell"), position.alias("position"), F.col(value).alias("value")
+    )

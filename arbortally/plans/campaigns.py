@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from arbortally.functions.keys import is_present, total
 from arbortally.operators.ordering import with_position
 from arbortally.operators.overlap import period_overlap
-from arbortally.plans.parks import campaigns_in, park_counts, tree_counts
+from arbortally.plans.parks import park_counts, tree_counts
+from arbortally.scratch import materialize
 
 ADDRESS = ("borough", "street", "no_civiq")
 
@@ -59,16 +60,16 @@ def common_addresses(treatments: DataFrame, first: int, second: int) -> DataFram
 
 def parks_in_every_campaign(treatments: DataFrame) -> DataFrame:
     """The parks that no campaign missed, numbered by name, with their least and most trees."""
-    n_campaigns = len(campaigns_in(treatments))
+    counts = materialize(tree_counts(treatments, "campaign"), years=F.collect_set("campaign"))
     steady = (
-        park_counts(treatments, "campaign")
+        counts.frame.where("nom_parc IS NOT NULL")
         .groupBy("nom_parc")
         .agg(
             F.count("*").alias("n_campaigns"),
             F.min("n_trees").alias("min_trees"),
             F.max("n_trees").alias("max_trees"),
         )
-        .where(F.col("n_campaigns") == n_campaigns)
+        .where(F.col("n_campaigns") == len(counts.metrics["years"]))
     )
     numbered = with_position(steady, ["nom_parc"], "line_no")
     return numbered.select("line_no", "nom_parc", "min_trees", "max_trees")

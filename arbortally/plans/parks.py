@@ -48,10 +48,11 @@ def top_parks_per(treatments: DataFrame, *per: str, k: int = TOP_LENGTH) -> Data
 
 def top_parks_text(treatments: DataFrame, k: int = TOP_LENGTH) -> DataFrame:
     """Each campaign's busiest parks as one `report_text`, which is empty if it has no parks."""
-    top = top_parks_per(treatments, "campaign", k=k)
-    texts = report_text(top, ["place"], ["nom_parc", "n_trees"], per=["campaign"])
-    campaigns = treatments.select("campaign").distinct()
-    return campaigns.join(texts, "campaign", "left").fillna({"report_text": ""})
+    # The trees outside parks come last and are not shown, but they keep their campaign listed.
+    is_outside = F.isnull("nom_parc")
+    counts = tree_counts(treatments, "campaign")
+    top = top_k_per_group(counts, ["campaign"], [is_outside, *busiest_first()], k)
+    return report_text(top, ["place"], ["nom_parc", "n_trees"], ["campaign"], ~is_outside)
 
 
 def park_ranking(treatments: DataFrame) -> DataFrame:

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from arbortally.jobs import csv_reports
 from arbortally.layouts import LAYOUT_2016
+from arbortally.operators import ordering
+from arbortally.operators.bloom import BloomFilter
 from arbortally.operators.counts import top_keys
 from arbortally.operators.overlap import common_keys
 from arbortally.queries.catalog import QUERIES
+from arbortally.sinks.reports import write_report
 from arbortally.sources.csv_types import read_typed_csv
 from arbortally.sources.tables import read_table
-from tests.support import session_settings, write_files
+from tests.support import part_files, session_settings, write_files
 
 # HotSpot interprets a longer method instead of compiling it, which is dozens of times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -71,8 +75,32 @@ def test_filters_and_columns_reach_the_scan(spark, explain, sample_dir):
     assert plan.count("Exchange") == 1
 
 
-def test_a_rollup_scans_the_treatments_once(spark, explain, sample_dir):
-    assert explain(QUERIES["count_rollup"](spark, sample_dir)).count("FileScan") == 1
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("name", "source", "n_scans"),
+    [
+        ("count_rollup", "FileScan", 1),
+        ("text_report", "treatments.parquet", 1),
+        ("retreated_trees", "treatments.parquet", 0),
+        ("report_consistency", "Scan ExistingRDD", 1),
+    ],
+)
+def test_the_last_step_repeats_no_scan(spark, explain, awkward_dir, name, source, n_scans):
+    assert explain(QUERIES[name](spark, awkward_dir)).count(source) == n_scans
+
+
+def test_a_report_never_has_more_parts_than_sort_by_name(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(ordering, "MAX_RANGES", 3)
+    write_report(spark.range(1000), [-F.col("id")], ["id"], f"{tmp_path}/report")
+    assert len(part_files(tmp_path / "report")) == 3
+
+
+def test_a_bloom_filter_is_compact_and_misses_nothing(spark):
+    summary = BloomFilter.of(spark.range(20_000), "id")
+    assert 8 * summary.blocks.n_bytes <= 16 * 20_000
+    passed = {key for (key,) in summary.screen(spark.range(70_000), "id").collect()}
+    assert passed >= set(range(20_000))
+    assert len(passed) <= 20_000 + 0.002 * 50_000
 
 
 @pytest.mark.parametrize("name", ["upload_decode", "upload_scan", "report_read_back"])
