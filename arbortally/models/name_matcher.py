@@ -30,7 +30,6 @@ _FILLERS = ("D", "DE", "DES", "DU", "L", "LA", "LE", "LES")
 # A kind of place is a word in this share of the distinct names, and in at least so many of them.
 _KIND_SHARE = 0.01
 _KIND_NAMES = 4
-_MAX_KINDS = 200
 
 _WORDS = ("words_a", "words_b")
 _FEATURES = ("edits", "edit_share", "edits_beyond_cut", "kinds_agree", "kinds_differ")
@@ -71,9 +70,10 @@ class NameMatcher:
         weights = dict(zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True))
         return cls(kinds, weights, model.intercept)
 
-    def core(self, name: Column) -> Column:
-        """The words that tell this name from others, run together, without kinds or articles."""
-        return _parts(name_words(name), self.kinds)["core"]
+    def with_core(self, rows: DataFrame, name: Column) -> DataFrame:
+        """Add `core`: the words that tell the name from others, without kinds or articles."""
+        worded = rows.withColumn("core", _words(name))
+        return worded.withColumn("core", _parts(F.col("core"), self.kinds)["core"])
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add a `score` from 0 to 1 and `is_match`. A pair that lacks a name scores 0."""
@@ -107,7 +107,13 @@ def _has_both_names() -> Column:
 
 
 def _with_words(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumns({f"words_{side}": name_words(F.col(f"name_{side}")) for side in "ab"})
+    return pairs.withColumns({f"words_{side}": _words(F.col(f"name_{side}")) for side in "ab"})
+
+
+def _words(name: Column) -> Column:
+    """The name's words. One without a letter or digit is a single word, as it is written."""
+    words = name_words(name)
+    return F.when(F.array_size(words) > 0, words).otherwise(F.array(name))
 
 
 def _learn_kinds(examples: DataFrame) -> list[str]:
@@ -121,23 +127,32 @@ def _learn_kinds(examples: DataFrame) -> list[str]:
         .where(F.col("count") >= least)
         .orderBy(F.desc("count"), "word")
     )
-    return [row["word"] for row in common.take(_MAX_KINDS)]
+    return [row["word"] for row in common.collect()]
 
 
 def _parts(words: Column, kinds: Sequence[str]) -> Column:
-    """A name's `kinds` and `core`. A kind is recognised with a typo in it, or cut short."""
+    """A name's `kinds` and its `core`, which is never empty.
+
+    A kind is also recognised with a typo in it, or cut short, but only in a name that has no kind
+    spelt right: in "MARC, PARC" the first word is not a second PARC.
+    """
     known = F.lit(list(kinds)).cast("array<string>")
-    meaningful = F.filter(words, lambda word: ~word.isin(*_FILLERS))
+    has_exact_kind = F.arrays_overlap(words, known)
 
     def spells(word: Column, kind: Column) -> Column:
-        return kind.startswith(word) | (F.levenshtein(word, kind, 1) >= 0)
+        is_near = kind.startswith(word) | (F.levenshtein(word, kind, 1) >= 0)
+        return is_near & ~word.isin(*_FILLERS)
 
     def kind_of(word: Column) -> Column:
-        return F.get(F.filter(known, lambda kind: spells(word, kind)), 0)
+        misspelt = F.get(F.filter(known, lambda kind: spells(word, kind)), 0)
+        return F.when(F.array_contains(known, word), word).when(~has_exact_kind, misspelt)
 
+    others = F.filter(words, lambda word: kind_of(word).isNull())
+    choices = F.array(F.filter(others, lambda word: ~word.isin(*_FILLERS)), others, words)
+    core = F.get(F.filter(choices, lambda choice: F.array_size(choice) > 0), 0)
     return F.struct(
-        F.array_compact(F.transform(meaningful, kind_of)).alias("kinds"),
-        F.array_join(F.filter(meaningful, lambda word: kind_of(word).isNull()), "").alias("core"),
+        F.array_compact(F.transform(words, kind_of)).alias("kinds"),
+        F.array_join(core, "").alias("core"),
     )
 
 

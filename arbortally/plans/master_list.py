@@ -7,11 +7,11 @@ Names, recorded or official, are linked on four kinds of evidence:
 * verdicts: most of the clerks who saw the pair took it for one park;
 * likeness: one shared tree or nearly the same core, and the learned matcher agrees. This is the
   weakest, so a name gets one such link at most, to a better established name, and an official
-  name gets none.
+  name gets none. Short cores are often alike by chance, so they need the shared tree.
 
 No link joins a pair that the clerks rejected. A park is a connected group of names within one
-borough. Stand-ins such as "NA" would join parks that have nothing in common, so they resolve to
-none.
+borough, so a rejected pair may still meet through a third name; it is then flagged. Stand-ins such
+as "NA" would join parks that have nothing in common, so they resolve to none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,8 @@ from arbortally.scratch import Measured, materialize
 _STAND_INS = ("", "0", "A N", "D N", "NA", "ND", "NONE", "NULL")
 # Long parks are recorded in stretches, such as "(T3)", whose limits move from year to year.
 _STRETCH = r"\([Tt][0-9]+\)"
+# Shorter cores, such as PLAGE and GLACE, are not taken for typos of each other on looks alone.
+_LONG_CORE = 7
 
 
 def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     entry in the register, and `n_names` and `park_trees` are its totals. `status` is `official`
     for a name in the register, `alias` for another name of a registered park, `unregistered`, or
     `stand_in`, for which all the park's columns are null. `evidence` lists the kinds of the name's
-    links, so that a doubtful merge can be traced.
+    links, so that a doubtful merge can be traced. `is_disputed` marks a name that shares its
+    park with one that the clerks held to be another park.
     """
     matcher = NameMatcher.fit(pairs)
     everything = materialize(_with_spelling(_names(treatments, register), matcher))
@@ -61,11 +64,18 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     alike = _as_links(_best_likeness(plausible.where("kind = 'likeness'"), matcher), "likeness")
     links = materialize(alike.union(plausible.where("kind != 'likeness'").select(*alike.columns)))
     grouped = with_component(spelled, "nom_parc", links.frame.drop("kind"), "group")
-    parks = _with_park(grouped).join(_evidence(links.frame), "nom_parc", "left")
+    resolved = materialize(_with_park(grouped))
+    totals = [F.count("*").alias("n_names"), F.sum("n_trees").alias("park_trees")]
+    parks = (
+        with_group_totals(resolved.frame, ["park_name"], *totals)
+        .select(*resolved.frame.columns, "n_names", "park_trees")
+        .join(_evidence(links.frame), "nom_parc", "left")
+        .join(_disputed(resolved, verdicts.frame), "nom_parc", "left")
+    )
     stand_ins = everything.frame.where("is_stand_in").select(
         "nom_parc", "n_trees", F.lit("stand_in").alias("status")
     )
-    return parks.unionByName(stand_ins, allowMissingColumns=True)
+    return parks.unionByName(stand_ins, allowMissingColumns=True).fillna({"is_disputed": False})
 
 
 def resolved_counts(counts: DataFrame, master: DataFrame) -> DataFrame:
@@ -116,9 +126,9 @@ def _names(treatments: DataFrame, register: DataFrame) -> DataFrame:
 
 def _with_spelling(names: DataFrame, matcher: NameMatcher) -> DataFrame:
     whole_park = F.regexp_replace("nom_parc", _STRETCH, "")
-    keys = {"fingerprint": fingerprint(whole_park), "core": matcher.core(whole_park)}
+    keyed = matcher.with_core(names, whole_park).withColumn("fingerprint", fingerprint(whole_park))
     is_stand_in = F.col("fingerprint").isin(*_STAND_INS) & F.isnull("park_id")
-    return names.withColumns(keys).withColumn("is_stand_in", is_stand_in)
+    return keyed.withColumn("is_stand_in", is_stand_in)
 
 
 def _with_leader(rows: DataFrame, key: Column, name: str) -> DataFrame:
@@ -155,6 +165,15 @@ def _evidence(links: DataFrame) -> DataFrame:
     return ends.groupBy("nom_parc").agg(kinds.alias("evidence"))
 
 
+def _disputed(resolved: Measured, verdicts: DataFrame) -> DataFrame:
+    parks = resolved.shrink(lambda frame: frame.select("nom_parc", "park_name"))
+    rejected = verdicts.where("NOT is_accepted")
+    placed = lookup(rejected, parks.renamed({"nom_parc": "lesser"}), ["lesser"])
+    merged = lookup(placed, parks.renamed({"nom_parc": "greater"}), ["greater", "park_name"])
+    names = merged.select(F.explode(F.array("lesser", "greater")).alias("nom_parc"))
+    return names.distinct().withColumn("is_disputed", F.lit(True))
+
+
 def _likeness_candidates(names: DataFrame, trees: DataFrame) -> DataFrame:
     """Each name beside the leaders of its trees and of its core, and leaders of near cores.
 
@@ -175,8 +194,9 @@ def _near_leaders(leaders: Measured) -> DataFrame:
     others = leaders.renamed({"core": "near", "leader": "other"})
     cores = [unofficial.select("core").distinct(), others.frame.select("near").distinct()]
     same_digits = F.regexp_replace("core", r"\D+", "") == F.regexp_replace("near", r"\D+", "")
+    is_typo = same_digits & (F.greatest(F.length("core"), F.length("near")) >= _LONG_CORE)
     # Testing the distance keeps this filter on the matches; it would move to all the candidates.
-    near = edit_distance_join(*cores, max_distance=2).where((F.col("distance") == 0) | same_digits)
+    near = edit_distance_join(*cores, max_distance=2).where((F.col("distance") == 0) | is_typo)
     paired = lookup(lookup(near, leaders, ["core"]), others, ["near"])
     return paired.where("leader.is_unofficial").select("leader.nom_parc", "other.nom_parc")
 
@@ -223,7 +243,7 @@ def _with_park(grouped: DataFrame) -> DataFrame:
         .when(park["park_id"].isNotNull(), "alias")
         .otherwise("unregistered")
     )
-    recorded = materialize(
+    return (
         _with_leader(placed, part, "leader")
         .where(F.col("n_trees") > 0)
         .select(
@@ -234,8 +254,4 @@ def _with_park(grouped: DataFrame) -> DataFrame:
             park["park_id"].alias("park_id"),
             park["borough"].alias("borough"),
         )
-    ).frame
-    totals = [F.count("*").alias("n_names"), F.sum("n_trees").alias("park_trees")]
-    return with_group_totals(recorded, ["park_name"], *totals).select(
-        *recorded.columns, "n_names", "park_trees"
     )

@@ -27,6 +27,8 @@ RECORDED = [
     (2016, "South", "N/A", [8, 9, 11, 12]),
     (2015, "South", "12E AVENUE DES PINS, PARC", [18, 19]),
     (2015, "South", "13E AVENUE DES PINS, PARC", [20]),
+    (2015, "South", "GLACE, PARC DE LA", [21, 22]),
+    (2015, "South", "PLAGE, PARC DE LA", [23]),
     (2016, "South", None, [16]),
 ]
 REGISTER = [
@@ -41,6 +43,7 @@ VERDICTS = [
     (-1, "VIEUX MOULIN", "GRANDE PRAIRIE", True, False),
     (-2, "MARRONNIERS, PARC", "MARRONNIER, PARC", False, False),
     (-3, "VIEUX MOULIN", "MARRONNIER, PARC", True, True),
+    (-4, "Parc de Bellefontaine", "NOUVEAU-MONDE, JARDIN", False, False),
 ]
 
 
@@ -71,12 +74,16 @@ def test_each_kind_of_evidence_and_the_reports_on_real_parks(spark, tmp_path, sa
         "SAULAIE, PARC": ("official", "SAULAIE, PARC", 4),
         "12E AVENUE DES PINS, PARC": ("unregistered", "12E AVENUE DES PINS, PARC", None),
         "13E AVENUE DES PINS, PARC": ("unregistered", "13E AVENUE DES PINS, PARC", None),
+        "GLACE, PARC DE LA": ("unregistered", "GLACE, PARC DE LA", None),
+        "PLAGE, PARC DE LA": ("unregistered", "PLAGE, PARC DE LA", None),
         "N/A": ("stand_in", None, None),
     }
 
     evidence = dict(tuples(master.select("nom_parc", "evidence")))
     assert evidence["BELLEFONTAINE, PARC DE"] == "likeness, shared trees, spelling"
     assert (evidence["GRANDE PRAIRIE"], evidence["MARRONNIER, PARC"]) == ("verdicts", None)
+    disputed = {name for (name,) in tuples(master.where("is_disputed").select("nom_parc"))}
+    assert disputed == {"Parc de Bellefontaine", "NOUVEAU-MONDE, JARDIN"}
 
     write_campaign_reports(treatments, str(tmp_path), master)
     reports = tmp_path / "campaign=2016"

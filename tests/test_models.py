@@ -37,6 +37,20 @@ def test_the_matcher_is_accurate_on_held_out_pairs_and_reports_that_truly(matche
     assert reported["balanced_accuracy"] == pytest.approx(sum(recalls) / 2)
 
 
+def test_words_that_tell_parks_apart_are_not_taken_for_kinds(spark, matcher):
+    names = [("PARC B", "PARC J"), ("???", "!!!"), ("MARC, PARC", "GLACE, PARC DE LA")]
+    names += [("PARC D", "PARC L"), ("BELLEFONTAINE, PRAC", "BELLEFONTAINE, PRAC DE")]
+    scored = matcher.score(spark.createDataFrame(names, "name_a string, name_b string"))
+    assert [row["is_match"] for row in scored.collect()] == [False] * 4 + [True]
+
+
+def test_every_frequent_word_becomes_a_kind(spark):
+    shared = " ".join(f"W{n}" for n in range(210))
+    rows = [(f"{shared} A{n}", f"{shared} B{n}", True, False) for n in range(2)]
+    schema = "name_a string, name_b string, same_park boolean, held_out boolean"
+    assert len(NameMatcher.fit(spark.createDataFrame(rows, schema)).kinds) == 210
+
+
 def test_held_out_verdicts_do_not_reach_the_matcher(matcher, pairs):
     flipped = pairs.withColumn("same_park", F.col("same_park") != F.col("held_out"))
     assert NameMatcher.fit(flipped) == matcher
