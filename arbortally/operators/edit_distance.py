@@ -14,7 +14,8 @@ from arbortally.scratch import materialize
 _DIRECT_SIDE = 32
 _DIRECT_BUCKET = 10_000
 # Texts up to this length are matched through their deletion variants, about length ** k / k!.
-_SHORT_TEXT = 40
+# Longer ones are split by segment again.
+_SHORT_TEXT = 16
 
 
 def single_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
@@ -54,13 +55,15 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
     what remains of its texts without that segment. No candidate is ever dropped.
     """
     members = _side(left, True).unionByName(_side(right, False))
-    candidates = []
+    candidates, shorts = [], []
     while members is not None:
         direct, members = _split_by_segment(members, max_distance)
         candidates.append(_meet(direct))
         if members is not None:
             short, members = _trim_shared_ends(members)
-            candidates.append(_meet(_deletion_variants(short, max_distance)))
+            shorts.append(short.select("text", "is_left", "bucket", "rest"))
+    if shorts:
+        candidates.append(_meet_by_deletions(reduce(DataFrame.union, shorts), max_distance))
     # A pair may meet in many buckets, and its distance is the costly part, so that comes last.
     pairs = reduce(DataFrame.unionByName, candidates).distinct()
     distance = F.levenshtein("left_text", "right_text", max_distance)
@@ -144,6 +147,20 @@ def _segment_buckets(members: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _meet_by_deletions(members: DataFrame, k: int) -> DataFrame:
+    """Pairs of texts that share a variant. The many variants carry a hash in place of the text."""
+    stored = materialize(members.withColumn("id", F.xxhash64("text")))
+    variants = _deletion_variants(stored.frame, k)
+    left = variants.where("is_left").select("bucket", F.col("id").alias("left_id"))
+    right = variants.where("NOT is_left").select("bucket", F.col("id").alias("right_id"))
+    pairs = lookup(left, right, ["bucket"]).drop("bucket").distinct()
+    texts = materialize(stored.frame.select("id", "text").distinct())
+    for side in ("left", "right"):
+        renames = {"id": f"{side}_id", "text": f"{side}_text"}
+        pairs = lookup(pairs, texts.renamed(renames), [f"{side}_id"])
+    return pairs.select("left_text", "right_text")
+
+
 def _deletion_variants(members: DataFrame, k: int) -> DataFrame:
     """A bucket for each way to delete up to k characters; texts within k edits share one."""
     variants = members.withColumn("at", F.lit(0))
@@ -151,7 +168,7 @@ def _deletion_variants(members: DataFrame, k: int) -> DataFrame:
         # Deleting at the very end deletes nothing, which yields the variants with fewer deletions.
         variants = variants.withColumn("at", F.explode(F.sequence("at", F.length("rest"))))
         variants = variants.withColumn("rest", _without(F.col("rest"), F.col("at"), F.lit(1)))
-    return variants.select("text", "is_left", F.xxhash64("bucket", "rest").alias("bucket"))
+    return variants.select("id", "is_left", F.xxhash64("bucket", "rest").alias("bucket"))
 
 
 def _meet(members: DataFrame) -> DataFrame:
