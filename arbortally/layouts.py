@@ -37,6 +37,19 @@ LAYOUT_2016 = {
     "y": "double",
     "remark": "string",
 }
+LAYOUT_EXPORT = {
+    "tree_id": "bigint",
+    "borough": "string",
+    "No_Civiq": "string",
+    "street": "string",
+    "species": "string",
+    "dbh": "double",
+    "Nom_parc": "string",
+    "treated_on": "date",
+    "x": "double",
+    "y": "double",
+    "remark": "string",
+}
 
 TREATMENTS = {
     "tree_id": "bigint",

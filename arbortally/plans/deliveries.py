@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from arbortally.functions.csv_text import split_fields
 from arbortally.functions.encoding import decode_text
+from arbortally.functions.keys import null_if_empty
+from arbortally.functions.value_types import read_as
 from arbortally.layouts import ALWAYS_TEXT, PARK_HEADER, PARK_POSITION
 from arbortally.operators.joins import lookup
 from arbortally.scratch import materialize
@@ -109,6 +111,47 @@ def comma_repair(deliveries: Mapping[int, DataFrame]) -> DataFrame:
     return checked.select("origin.*", F.when(F.col("is_known"), F.col("name")).alias("nom_parc"))
 
 
+def reconciliation(deliveries: Mapping[int, DataFrame], treatments: DataFrame) -> DataFrame:
+    """The delivered files against the table, tree by tree, to explain why their reports differ.
+
+    `n_in_files` counts a tree's well-formed records and `n_in_table` its rows. `files_park` and
+    `table_park` are its least name that only that side has. `status` names the first difference. A
+    campaign's trees without a readable tag form one row. The two sides are stacked and counted
+    rather than joined, so a much repeated tag costs nothing.
+    """
+    filed = records(by_campaign(deliveries), Reading.CLEAN).select(
+        "campaign",
+        read_as(field_named("tree_id"), "bigint").alias("tree_id"),
+        field_named(PARK_HEADER).alias("name"),
+        F.lit(True).alias("is_filed"),
+    )
+    tabled = treatments.where(F.col("campaign").isin(*deliveries)).select(
+        "campaign", "tree_id", null_if_empty("nom_parc"), F.lit(False)
+    )
+    is_filed, in_files, in_table = F.col("is_filed"), F.col("n_in_files"), F.col("n_in_table")
+    status = (
+        F.when(F.isnull("tree_id"), "untagged")
+        .when(in_table == 0, "files_only")
+        .when(in_files == 0, "table_only")
+        .when(F.coalesce("files_park", "table_park").isNotNull(), "park_differs")
+        .when(in_files != in_table, "count_differs")
+        .otherwise("agrees")
+    )
+    return (
+        filed.union(tabled)
+        .groupBy("campaign", "tree_id", "name")
+        .agg(F.count_if(is_filed).alias("n_in_files"), F.count_if(~is_filed).alias("n_in_table"))
+        .groupBy("campaign", "tree_id")
+        .agg(
+            F.sum(in_files).alias("n_in_files"),
+            F.sum(in_table).alias("n_in_table"),
+            F.min(F.when(in_table == 0, F.col("name"))).alias("files_park"),
+            F.min(F.when(in_files == 0, F.col("name"))).alias("table_park"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def upload_layouts(uploads: DataFrame) -> DataFrame:
     """Each distinct header line of the uploads, and where it has the park column.
 

@@ -76,7 +76,7 @@ def campaign_overlap_estimates(treatments: DataFrame) -> DataFrame:
 def probably_common_parks(treatments: DataFrame, earlier: int, later: int) -> DataFrame:
     """The later campaign's parks, with exact counts, that pass a Bloom filter of the earlier names.
 
-    Every common park passes, and so do about 4 in 10,000 of the others.
+    Every common park passes, and so do about 8 in 10,000 of the others.
     """
     in_parks = treatments.where(is_present("nom_parc"))
     summary = BloomFilter.of(in_parks.where(F.col("campaign") == earlier), "nom_parc")

@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arbortally.jobs.campaign_export import export_campaigns, read_export
 from arbortally.jobs.campaign_load import CampaignTable
 from arbortally.layouts import ALWAYS_TEXT, LAYOUT_2015, LAYOUT_2016, with_table_names
 from arbortally.plans import deliveries
-from arbortally.queries.inputs import CURRENT, DELIVERED, PREVIOUS, archived_lines, csv_folder
+from arbortally.queries.inputs import (
+    CURRENT,
+    DELIVERED,
+    PREVIOUS,
+    archived_lines,
+    csv_folder,
+    treatments,
+)
 from arbortally.scratch import new_folder
 from arbortally.sources.csv_files import read_csv, read_csv_by_position
 from arbortally.sources.csv_lines import read_headed_lines
@@ -31,16 +39,14 @@ def csv_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2015 records with types that are inferred, then held against that year's layout."""
+    """The 2015 records with inferred types, overridden where they drift from the layout."""
     path = csv_folder(spark, data_dir, PREVIOUS)
     return with_table_names(read_typed_csv(spark, path, ALWAYS_TEXT, expected=LAYOUT_2015))
 
 
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's columns and their inferred types, to show drift and the need for overrides."""
-    paths = {campaign: csv_folder(spark, data_dir, campaign) for campaign in DELIVERED}
-    lines = {campaign: read_headed_lines(spark, path) for campaign, path in paths.items()}
-    return deliveries.column_types(lines)
+    return deliveries.column_types(_both_deliveries(spark, data_dir))
 
 
 def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +74,22 @@ def campaign_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir).quarantine()
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tree of 2015 and 2016 in the delivered files and in the table, and how they differ."""
+    return deliveries.reconciliation(_both_deliveries(spark, data_dir), treatments(spark, data_dir))
+
+
+def campaign_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treatments published as yearly CSV files; the records that those files hold."""
+    folder = new_folder(spark, "export")
+    export_campaigns(treatments(spark, data_dir), folder)
+    return read_export(spark, folder)
+
+
+def _both_deliveries(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
+    return {year: read_headed_lines(spark, csv_folder(spark, data_dir, year)) for year in DELIVERED}
+
+
 def _both_archives(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     return {campaign: archived_lines(spark, data_dir, campaign) for campaign in DELIVERED}
 

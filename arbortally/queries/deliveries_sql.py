@@ -117,3 +117,40 @@ SELECT campaign, file_name, line_no,
     END AS reason,
     line
 FROM lenient_records WHERE reason IS NOT NULL"""
+
+DELIVERY_RECONCILIATION = f"""
+WITH {CSV_LINES},
+filed AS (
+    SELECT campaign, {_read_as(field("tree_id"), "bigint")} AS tree_id, count(*) AS n,
+        list({field("Nom_parc")}) AS parks
+    FROM clean_records GROUP BY ALL
+),
+tabled AS (
+    SELECT campaign, tree_id, count(*) AS n, list(nullif(nom_parc, '')) AS parks
+    FROM treatments WHERE campaign IN (2015, 2016) GROUP BY ALL
+),
+compared AS (
+    SELECT coalesce(f.campaign, t.campaign) AS campaign, coalesce(f.tree_id, t.tree_id) AS tree_id,
+        coalesce(f.n, 0) AS n_in_files, coalesce(t.n, 0) AS n_in_table,
+        list_min([p FOR p IN f.parks IF list_contains(t.parks, p) IS NOT TRUE]) AS files_park,
+        list_min([p FOR p IN t.parks IF list_contains(f.parks, p) IS NOT TRUE]) AS table_park
+    FROM filed f FULL JOIN tabled t
+        ON f.campaign = t.campaign AND f.tree_id IS NOT DISTINCT FROM t.tree_id
+)
+SELECT *, CASE WHEN tree_id IS NULL THEN 'untagged'
+    WHEN n_in_table = 0 THEN 'files_only' WHEN n_in_files = 0 THEN 'table_only'
+    WHEN files_park IS NOT NULL OR table_park IS NOT NULL THEN 'park_differs'
+    WHEN n_in_files <> n_in_table THEN 'count_differs' ELSE 'agrees' END AS status
+FROM compared"""
+
+
+def _on_one_line(*columns: str) -> str:
+    cleaned = r"nullif(regexp_replace({0}, '\r\n|\r|\n', ' ', 'g'), '') AS {0}"
+    return ", ".join(map(cleaned.format, columns))
+
+
+CAMPAIGN_CSV_EXPORT = f"""
+SELECT campaign, tree_id, {_on_one_line("borough", "no_civiq", "street", "species")}, dbh,
+    {_on_one_line("nom_parc")}, (treated_at AT TIME ZONE 'UTC')::DATE AS treated_on, x, y,
+    {_on_one_line("remark")}
+FROM treatments"""

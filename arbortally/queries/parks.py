@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arbortally.operators import profiles
-from arbortally.plans import parks, trees
+from arbortally.plans import parks, sites, trees
 from arbortally.queries.inputs import CURRENT, treatments
 from arbortally.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def trees_due(spark: SparkSession, data_dir: str) -> DataFrame:
 def omitted_park_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parks that are undercounted because rows of their trees lack the name."""
     return trees.omitted_park_names(treatments(spark, data_dir))
+
+
+def treatment_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's stands of trees within 30 metres of one another, largest first."""
+    return sites.treatment_sites(treatments(spark, data_dir))

@@ -8,6 +8,7 @@ grow, so the greatest stored value of a key is its current one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbortally.functions.days import utc_day
 from arbortally.functions.keys import is_present, total
 from arbortally.operators.ordering import top_k_per_group
 from arbortally.plans.parks import TOP_LENGTH, busiest_first, park_counts
@@ -15,7 +16,6 @@ from arbortally.sinks.tables import MergingTable, SnapshotTable
 from arbortally.streaming.job import StreamingJob
 
 _MICROS_PER_HOUR = 3_600_000_000
-_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
 class TopParks(StreamingJob):
@@ -83,11 +83,9 @@ class DailyCounts(StreamingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         treated, received = F.unix_micros("treated_at"), F.unix_micros("received_at")
         is_late = received - treated > self._late_after_hours * _MICROS_PER_HOUR
-        # Counted from the epoch, so that the session's time zone plays no part.
-        day = (treated - F.pmod(treated, F.lit(_MICROS_PER_DAY))) / _MICROS_PER_DAY
         return (
             stream.where(F.col("treated_at").isNotNull())
-            .groupBy(F.date_from_unix_date(day.cast("int")).alias("treated_on"), "borough")
+            .groupBy(utc_day("treated_at").alias("treated_on"), "borough")
             .agg(
                 F.count_if(~is_late).alias("n_trees"),
                 F.count_if(~is_late & is_present("nom_parc")).alias("n_park_trees"),
