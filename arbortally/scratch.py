@@ -52,6 +52,7 @@ class _ScratchFolder(Location):
 
 
 _scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_step_rows: ContextVar[int | None] = ContextVar("step_rows", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -92,6 +93,19 @@ def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+@contextmanager
+def steps_of_about(n_rows: int) -> Iterator[None]:
+    """Store the steps inside the block in no more files than this many rows need.
+
+    Otherwise a small step of a large job may be written as one tiny file per shuffle partition.
+    """
+    token = _step_rows.set(n_rows)
+    try:
+        yield
+    finally:
+        _step_rows.reset(token)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, keeping its partitions and the order of the rows in them."""
     context = frame.sparkSession.sparkContext
@@ -135,12 +149,22 @@ def materialize(frame: DataFrame, **metrics: Column) -> Measured:
     row_bytes = sum(_value_bytes(field) for field in frame.schema.fields)
     wanted = {"n_rows": F.count("*"), "n_bytes": total(row_bytes), **metrics}
     observation = Observation()
-    frame.observe(observation, *[wanted[name].alias(name) for name in wanted]).write.parquet(path)
+    measures = [wanted[name].alias(name) for name in wanted]
+    _in_few_files(frame).observe(observation, *measures).write.parquet(path)
     found = observation.get
     stored = spark.read.schema(frame.schema).parquet(path)
     return Measured(stored, found.pop("n_rows"), found.pop("n_bytes"), found)
 
 
+def _in_few_files(frame: DataFrame) -> DataFrame:
+    if (n_rows := _step_rows.get()) is None:
+        return frame
+    spark = frame.sparkSession
+    n_files = n_rows // settings.rows_per_task(spark) + 1
+    is_fewer = n_files < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(n_files) if is_fewer else frame
+
+
 def _value_bytes(field: T.StructField) -> Column:
     slot = F.lit(8).cast("bigint")
     value = named(field.name)

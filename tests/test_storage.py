@@ -89,3 +89,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_small_steps_are_stored_in_few_files(spark):
+    rows = spark.range(100, numPartitions=5)
+    with scratch.steps_of_about(100):
+        compact = scratch.materialize(rows)
+    assert (compact.n_rows, len(compact.frame.inputFiles())) == (100, 1)
+    assert len(scratch.materialize(rows).frame.inputFiles()) == 5
