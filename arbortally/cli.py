@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arbortally.functions.encoding import LATIN_1, UTF_8
 from arbortally.jobs import csv_reports
+from arbortally.jobs.campaign_export import export_campaigns
 from arbortally.jobs.campaign_load import CampaignTable
 from arbortally.jobs.corrected_treatments import CorrectedTreatments
 from arbortally.jobs.report_batch import write_campaign_reports
 from arbortally.jobs.running_counts import RunningCounts
 from arbortally.jobs.upload_counts import UploadCounts
-from arbortally.plans.deliveries import file_audit
+from arbortally.plans.deliveries import file_audit, reconciliation
 from arbortally.plans.master_list import master_list
 from arbortally.queries.catalog import QUERIES
 from arbortally.scratch import is_local, scratch_scope
@@ -87,6 +88,17 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     _deliver(table.quarantine(), args.output)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Publish a Parquet table of treatments as CSV files, in one folder for each campaign."""
+    export_campaigns(spark.read.parquet(args.treatments), args.output)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Compare campaigns' CSV files with a Parquet table of treatments, tree by tree."""
+    lines = {year: read_headed_lines(spark, path, args.encoding) for year, path in args.campaign}
+    _deliver(reconciliation(lines, spark.read.parquet(args.treatments)), args.output)
+
+
 def _reports(spark: SparkSession, args: Arguments) -> None:
     """Write the six reports of every campaign in a Parquet table, keeping finished ones."""
     written = write_campaign_reports(spark.read.parquet(args.treatments), args.output)
@@ -236,6 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, "campaign", "--encoding", "--output")
     add("restore", _restore, "archive", "output")
     add("load", _load, "table", "campaign", "--encoding", "--run-id", "--output")
+    add("export", _export, "treatments", "output")
+    add("reconcile", _reconcile, "treatments", "campaign", "--encoding", "--output")
     add("reports", _reports, "treatments", "output")
     add("resolve", _resolve, "treatments", "register", "pairs", "output")
     add("correct", _correct, "table", "treatments", "changes", "--output")

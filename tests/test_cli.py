@@ -71,6 +71,14 @@ def test_the_listing_of_reports_is_printed_whole(spark, run, tmp_path):
     assert run("reports", tmp_path / "rows", tmp_path / "reports").count("trees_per_park") == 10
 
 
+def test_an_export_reconciles_with_its_table(spark, run, sample_dir, tmp_path):
+    treatments = table_path(sample_dir, "treatments")
+    run("export", treatments, tmp_path / "csv")
+    run("reconcile", treatments, f"2016={tmp_path}/csv/campaign=2016", "--output", tmp_path / "out")
+    statuses = spark.read.parquet(f"{tmp_path}/out").select("status").distinct()
+    assert sorted(tuples(statuses)) == [("agrees",), ("untagged",)]
+
+
 def test_restored_files_can_be_reported_on(run, awkward_dir, tmp_path):
     run("restore", table_path(awkward_dir, "trees_2016_lines"), tmp_path / "files")
     [(expected,)] = duckdb_over(awkward_dir).sql(csv_reports_sql.PARK_TREE_COUNT).fetchall()
