@@ -18,7 +18,7 @@ from arbortally.functions.keys import named
 from arbortally.llm.expressions import matches
 from arbortally.llm.frames import packed, text_key, text_or_empty, unpacked
 from arbortally.operators.joins import lookup
-from arbortally.scratch import materialize, sparing_disk
+from arbortally.scratch import materialize, sparing_disk, steps_of_about
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 
@@ -82,10 +82,13 @@ def flag_contamination(
     with sparing_disk(docs.sparkSession):
         index = materialize(_item_windows(items, window), widths=F.collect_set("width"))
         widths = sorted(index.metrics["widths"]) or [window]
-
+        with steps_of_about(index.n_rows):
+            known = materialize(index.frame.select("window").distinct())
         hashes = _windows(texts, widths).select("text_key", "window")
-        hits = lookup(hashes, index.frame.select("window").distinct(), ["window"], "left_semi")
-        suspects = lookup(texts, hits.select("text_key").distinct(), ["text_key"], "left_semi")
+        hits = materialize(lookup(hashes, known, ["window"], "left_semi").drop("window").distinct())
+
+    with sparing_disk(docs.sparkSession), steps_of_about(hits.n_rows):
+        suspects = lookup(texts, hits, ["text_key"], "left_semi")
         found = _windows(suspects.distinct(), widths).select(
             "text_key", "window", F.col("start").alias("found_at"), F.col("words").alias("fillers")
         )

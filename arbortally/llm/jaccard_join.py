@@ -23,7 +23,7 @@ from arbortally.llm.text_arrays import in_blocks, list_array, map_texts, python_
 from arbortally.operators.components import with_component
 from arbortally.operators.joins import lookup, with_group_totals
 from arbortally.operators.ordering import top_k_per_group
-from arbortally.scratch import Measured, materialize, sparing_disk
+from arbortally.scratch import Measured, materialize, sparing_disk, steps_of_about
 
 # A text takes one place in its cell for every so many n-grams, which bounds a cell's bytes too.
 _NGRAMS_PER_PLACE = 512
@@ -101,14 +101,15 @@ def _classes(
         text_or_empty(text).alias("text"),
     )
     with sparing_disk(docs.sparkSession):
-        nodes = materialize(_nodes(texts, ngram, banding)).frame
-        placed = materialize(_in_cells(materialize(_candidates(nodes)), cell_size))
+        nodes = materialize(_nodes(texts, ngram, banding))
+    with sparing_disk(docs.sparkSession), steps_of_about(nodes.n_rows):
+        placed = materialize(_in_cells(materialize(_candidates(nodes.frame)), cell_size))
         links = materialize(_verified(_in_tiles(placed, texts), ngram, threshold)).frame
 
         degrees = links.groupBy("node").agg(F.sum("n_near").alias("n_near"))
         n_links = F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))
         linked = (
-            nodes.select("node", "text_key", "first_id", "copies")
+            nodes.frame.select("node", "text_key", "first_id", "copies")
             .join(degrees, "node", "left")
             .withColumn("n_links", n_links)
             .where(F.col("n_links") > 0)

@@ -31,6 +31,8 @@ def map_texts(
         for batch in batches:
             for block in block_slices(pc.binary_length(batch).fill_null(0), block_bytes):
                 yield compute(python_texts(batch[block]))
+                # Otherwise a worker holds on to its peak, even while it idles through later stages.
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimiser from computing the column once more for a filter on it.
     return F.arrow_udf(over_batches, returns).asNondeterministic()(text.cast("string"))
