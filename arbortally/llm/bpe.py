@@ -29,7 +29,7 @@ from arbortally.llm.text_arrays import (
 )
 
 # One index covers this much of a partition's text, which keeps a task within about 200 MB.
-INDEX_BYTES = 1 << 23
+INDEX_BYTES = 1 << 22
 
 
 class BytePairTokenizer:
