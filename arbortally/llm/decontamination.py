@@ -196,7 +196,12 @@ def _covered_items(shared_windows: DataFrame, min_consistency: float) -> DataFra
         .groupBy(*item)
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_words"),
-            F.every(F.col("slots.old") == F.col("slots.new")).alias("is_verbatim"),
+            F.every(F.forall("slots", _is_unchanged)).alias("is_verbatim"),
         )
         .withColumn("coverage", F.col("n_words") / F.col("n_fixed"))
     )
+
+
+def _is_unchanged(slot: Column) -> Column:
+    """A name at an item's edge may have run together with a capitalised word beside the item."""
+    return F.size(F.array_except(F.split(slot["old"], " "), F.split(slot["new"], " "))) == 0

@@ -28,6 +28,7 @@ def test_items_are_caught_and_clean_texts_left_alone(spark, any_size):
     words = LONG_ITEM.split()
     cases = [
         (f"{prose(3, 20_000)} {ITEM} {prose(4, 9)}", (True, [1], False)),
+        (f"Exercise {ITEM}", (True, [1], False)),
         (ITEM.upper().replace(" ", "!! | "), (True, [1], False)),
         (renamed, (True, [1], True)),
         (renamed, (True, [1], True)),
