@@ -4,11 +4,18 @@ In each pass a fresh hash ranks the nodes, every node picks a first-ranked one n
 with the same pick become one node. The graph shrinks by a constant factor per pass, so even a long
 chain takes a logarithmic number of passes, each cheaper than the last. See Bögeholz, Brand and
 Todor, "In-database connected component analysis", ICDE 2020.
+
+The last passes would be many jobs over next to no data. So once the measured number of edges is
+down to one task's share of rows, a single task finishes them.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arbortally import settings
 from arbortally.operators.joins import lookup
 from arbortally.scratch import Measured, materialize
 
@@ -20,11 +27,13 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     """
     edges = materialize(_simple_edges(links))
     picks_by_pass: list[Measured] = []
-    while edges.n_rows:
+    while edges.n_rows > settings.rows_per_task(rows.sparkSession):
         picks = materialize(_pick_representatives(edges.frame, seed=len(picks_by_pass)))
         picks_by_pass.append(picks)
         contracted = _relabel(_relabel(edges.frame, "a", picks), "b", picks)
         edges = materialize(_simple_edges(contracted.select("a", "b")))
+    if edges.n_rows:
+        picks_by_pass.append(materialize(_pick_roots(edges.frame)))
 
     labelled = rows.withColumn(name, F.col(node))
     if not picks_by_pass:
@@ -36,6 +45,17 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> D
     return _relabel(labelled, name, final)
 
 
+def least_connected(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Within a task: for each node from 0, the least one that the edges connect it to."""
+    roots = np.arange(n_nodes)
+    while (is_open := roots[first] != roots[second]).any():
+        first, second = roots[first[is_open]], roots[second[is_open]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
+
+
 def _simple_edges(links: DataFrame) -> DataFrame:
     return (
         links.toDF("a", "b")
@@ -64,6 +84,22 @@ def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
     return _relabel(best_neighbours.frame, "pick", second_steps)
 
 
+def _pick_roots(edges: DataFrame) -> DataFrame:
+    """All nodes of a component get the same `pick`. The edges must fit in one task."""
+
+    def pick(table: pa.Table) -> pa.Table:
+        ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
+        keys = pa.chunked_array(table["a_key"].chunks + table["b_key"].chunks)
+        ranks = pc.rank(keys, tiebreaker="dense").to_numpy()
+        _, places, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+        roots = least_connected(len(places), *np.split(numbers, 2))
+        return pa.table({"node": ends.take(places), "pick": ends.take(places[roots])})
+
+    # Nodes may be structs, which Arrow cannot rank, so they go by their JSON texts.
+    keyed = edges.withColumns({f"{end}_key": F.to_json(F.array(end)) for end in "ab"})
+    return keyed.coalesce(1).groupBy().applyInArrow(pick, edges.toDF("node", "pick").schema)
+
+
 def _relabel(rows: DataFrame, column: str, picks: Measured) -> DataFrame:
     joined = lookup(rows, picks.renamed({"node": column, "pick": "_pick"}), [column], "left")
     return joined.withColumn(column, F.coalesce("_pick", column)).select(*rows.columns)

@@ -3,9 +3,10 @@
 import random
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 
-from arbortally.operators.components import with_component
+from arbortally.operators.components import least_connected, with_component
 from arbortally.operators.cooccurrence import shared_member_links
 from arbortally.operators.edit_distance import edit_distance_join, single_edit_links
 from tests.support import components, edit_distance, groups_of, tuples, within_edits
@@ -40,6 +41,21 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
     assert groups_of(labelled) == components(range(410), links)
 
 
+def test_nodes_may_be_structs_with_null_fields(spark):
+    def node(number):
+        return f"named_struct('n', {number}, 'tag', nullif({number} % 2, 0))"
+
+    links = spark.range(10).where("id % 5 != 4").selectExpr(node("id"), node("(id + 1)"))
+    rows = spark.range(11).selectExpr("id", f"{node('id')} AS node")
+    labelled = tuples(with_component(rows, "node", links, "label").select("id", "label.n"))
+    assert groups_of(labelled) == groups_of([(n, n // 5) for n in range(11)])
+
+
+def test_a_task_finishes_a_long_shuffled_chain():
+    chain = np.random.default_rng(0).permutation(200_000)
+    assert least_connected(200_001, chain[:-1], chain[1:]).tolist() == [0] * 200_000 + [200_000]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_shared_members_connect_the_same_keys_as_all_pairs_do(spark, seed):
     rng = random.Random(seed)
