@@ -5,7 +5,8 @@ of the text if there is none, and a doubled quote in it is one quote. Nothing is
 backslash is an ordinary character.
 
 Spark's `from_csv` is fast, but needs the number of fields in advance and cannot say how many a
-ragged record has. It therefore parses the regular records, and a pattern parses the others.
+ragged record has. It therefore parses the regular records, and a pattern parses the others. Where
+only one field is wanted, the same pattern steps over the rest without building their texts.
 """
 
 from pyspark.sql import Column
@@ -19,7 +20,8 @@ MAX_COLUMNS = 20_480
 
 # The group is possessive, so matching takes linear time and no stack on long texts.
 _QUOTED = r'(?:"[^"]*"?)*+'
-_FIELD_AFTER_COMMA = rf",({_QUOTED}[^,]*)"
+_FIELD = rf"{_QUOTED}[^,]*+"
+_FIELD_AFTER_COMMA = rf",({_FIELD})"
 _RECORD = rf"(?=[^\n]){_QUOTED}[^,\n]*(?:,{_QUOTED}[^,\n]*)*+"
 # Every quote belongs to a field that is quoted from its start to its end.
 _WELL_QUOTED = r'\A[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
@@ -38,7 +40,29 @@ def split_records(text: Column) -> Column:
 def split_fields(record: Column) -> Column:
     """The texts of all the fields of any record."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(raw, unquote)).otherwise(F.split(record, ","))
+
+
+def has_width(record: Column, width: Column) -> Column:
+    """True if `split_fields` would find exactly `width` fields, which must be one or more."""
+    return F.rlike(record, _after_fields(width - 1, rf"{_FIELD}\z"))
+
+
+def one_field(record: Column, position: Column) -> Column:
+    """The field at a position from 0, still in its quotes; empty or null if there is none."""
+    pattern = _after_fields(position, f"({_FIELD})")
+    return F.when(position >= 0, F.call_function("regexp_extract", record, pattern))
+
+
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
+    inner = F.substr(field, F.lit(2))
+    is_simple = F.instr(inner, '"') == F.length(inner)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(is_simple, F.substring_index(inner, '"', 1))
+        .otherwise(F.regexp_replace(inner, '"("?)', "$1"))
+    )
 
 
 def parse_if_plain(record: Column, width: int) -> Column:
@@ -70,6 +94,6 @@ def field_values(record: Column, parsed: str, width: int) -> Column:
     return F.when(is_regular, regular).otherwise(F.transform(split_fields(record), null_if_empty))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _after_fields(n_fields: Column, rest: str) -> Column:
+    """A pattern for so many fields and then `rest`. Spark compiles it anew only when it changes."""
+    return F.concat(F.lit(rf"\A(?:{_FIELD},){{"), n_fields.cast("string"), F.lit(f"}}+{rest}"))

@@ -22,7 +22,7 @@ from arbortally.plans.parks import TOP_LENGTH, park_counts, tree_counts
 from arbortally.plans.report_set import REPORTS, numbered_report_lines
 from arbortally.scratch import checkpoint, materialize, new_folder, scratch_scope
 from arbortally.sinks.reports import ReportFolders, write_numbered_report
-from arbortally.sources.csv_files import read_csv, read_csv_by_position, read_uniform_csv
+from arbortally.sources.csv_files import read_csv_column, read_uniform_csv
 from arbortally.sources.csv_records import Reading
 from arbortally.sources.reports import MAX_TEXT_BYTES, read_report_text
 
@@ -34,8 +34,7 @@ def by_header(reading: Reading = Reading.STRICT, encoding: str = UTF_8) -> Reade
     """The park is the field that the record's own file heads `Nom_parc`."""
 
     def read(spark: SparkSession, path: str) -> DataFrame:
-        trees = read_csv(spark, path, [PARK_HEADER], reading, encoding)
-        return trees.select(F.col(PARK_HEADER).alias("nom_parc"))
+        return read_csv_column(spark, path, PARK_HEADER, reading, encoding).toDF("nom_parc")
 
     return read
 
@@ -44,8 +43,7 @@ def by_position(position: int = PARK_POSITION, encoding: str = UTF_8) -> Reader:
     """The park is the field at `position`; ragged records are kept, header copies are not."""
 
     def read(spark: SparkSession, path: str) -> DataFrame:
-        trees = read_csv_by_position(spark, path, position + 1, encoding)
-        return trees.select(F.col(f"c{position}").alias("nom_parc"))
+        return read_csv_column(spark, path, position, Reading.POSITIONAL, encoding).toDF("nom_parc")
 
     return read
 

@@ -3,10 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arbortally.functions.csv_text import has_width, one_field, unquote
 from arbortally.functions.encoding import UTF_8
-from arbortally.sources.csv_lines import column_names, read_headed_lines
+from arbortally.functions.keys import null_if_empty
+from arbortally.operators.projection import with_column_once
+from arbortally.sources.csv_lines import column_names, read_headed_lines, read_unparsed_lines
 from arbortally.sources.csv_records import Reading, field_at, field_named, records
 
 
@@ -37,6 +41,25 @@ def read_csv_by_position(
     return kept.select("file_name", *[field_at(at).alias(f"c{at}") for at in range(n_fields)])
 
 
+def read_csv_column(
+    spark: SparkSession,
+    path: str,
+    column: str | int,
+    reading: Reading = Reading.LENIENT,
+    encoding: str = UTF_8,
+) -> DataFrame:
+    """One `value` per record: the field under a header name, or at a position from 0.
+
+    Records and values are those of `read_csv`, but the other fields are only stepped over.
+    """
+    line, names = F.col("line"), F.col("header_names")
+    position = F.array_position(names, column) - 1 if isinstance(column, str) else F.lit(column)
+    is_record = reading.keeps(fits_header=has_width(line, F.array_size(names)))
+    kept = read_unparsed_lines(spark, path, encoding).where(is_record)
+    fields = with_column_once(kept, "field", one_field(line, position))
+    return fields.select(null_if_empty(unquote(F.col("field"))).alias("value"))
+
+
 def read_uniform_csv(
     spark: SparkSession,
     path: str,

@@ -31,19 +31,18 @@ def read_headed_lines(spark: SparkSession, path: str, encoding: str = UTF_8) ->
 
     `encoding` is UTF-8 or ISO-8859-1. Lines may end with LF or CRLF.
     """
-    located = text_splits.locate_lines(spark.read.text(path, recursiveFileLookup=True))
-    if encoding.upper() != UTF_8:
-        located = located.withColumn("line", F.decode(F.col("line").cast("binary"), encoding))
-    return headed_lines_of_scan(located)
+    return headed_lines_of_scan(_scan(spark, path, encoding))
+
+
+def read_unparsed_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
+    """As `read_headed_lines`, without the `fields`, which are most of its cost."""
+    lines, _ = _with_headers(_scan(spark, path, encoding))
+    return lines
 
 
 def headed_lines_of_scan(located: DataFrame) -> DataFrame:
     """The headed lines of a scan from `text_splits.locate_lines`; further columns are kept."""
-    rows = text_splits.with_row_ids(located)
-    splits = _measure_headers(_splits_with_headers(rows), indexes=F.collect_set("name_index"))
-    lines = text_splits.with_line_numbers(_join_headers(rows, _with_real_names(splits), "split_id"))
-    without_leads = lines.where("line_no >= first_line").drop("first_line", "name_index")
-    return _with_fields(without_leads, splits)
+    return _with_fields(*_with_headers(located))
 
 
 def headed_lines_of_archive(archive: DataFrame) -> DataFrame:
@@ -67,6 +66,21 @@ def column_names(lines: DataFrame) -> list[str]:
     return [row["name"] for row in names]
 
 
+def _scan(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    located = text_splits.locate_lines(spark.read.text(path, recursiveFileLookup=True))
+    if encoding.upper() == UTF_8:
+        return located
+    return located.withColumn("line", F.decode(F.col("line").cast("binary"), encoding))
+
+
+def _with_headers(located: DataFrame) -> tuple[DataFrame, Measured]:
+    """The numbered lines beside their headers, and the summaries of their splits."""
+    rows = text_splits.with_row_ids(located)
+    splits = _measure_headers(_splits_with_headers(rows), indexes=F.collect_set("name_index"))
+    lines = text_splits.with_line_numbers(_join_headers(rows, _with_real_names(splits), "split_id"))
+    return lines.where("line_no >= first_line").drop("first_line", "name_index"), splits
+
+
 def _measure_headers(headers: DataFrame, **metrics: Column) -> Measured:
     header = F.col("header")
     added = {"header_names": split_fields(header), "layout": F.xxhash64(header)}

@@ -20,14 +20,19 @@ class Reading(Enum):
     CLEAN = "clean"
     """Lines with as many fields as the header, without its copies."""
 
-    def keeps(self) -> Column:
-        """True for the headed lines that this reading takes as records."""
+    def keeps(self, fits_header: Column | None = None) -> Column:
+        """True for the headed lines that this reading takes as records.
+
+        For lines without `fields`, `fits_header` tells whether a line is as wide as its header.
+        """
+        if fits_header is None:
+            fits_header = extra_fields() == 0
         if self in (Reading.LENIENT, Reading.STRICT):
             is_data = F.col("line_no") != F.col("header_line_no")
         else:
             is_data = F.col("line") != F.col("header")
         kept = is_data & ~is_blank(F.col("line"))
-        return kept & (extra_fields() == 0) if self in (Reading.STRICT, Reading.CLEAN) else kept
+        return kept & fits_header if self in (Reading.STRICT, Reading.CLEAN) else kept
 
 
 def records(lines: DataFrame, reading: Reading) -> DataFrame:

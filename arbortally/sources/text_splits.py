@@ -29,8 +29,15 @@ def with_row_ids(located: DataFrame) -> DataFrame:
 
 def summarize_splits(rows: DataFrame, *extra: Column) -> DataFrame:
     """One row per split: where it lies, its `first_row` and `n_lines`, and any `extra` totals."""
-    per_split = rows.groupBy("split_id", "path", "split_start")
-    return per_split.agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_lines"), *extra)
+    return rows.groupBy("split_id").agg(
+        F.first("path").alias("path"),
+        # With a set among them, Spark keeps totals of texts in a hash table. Otherwise it would
+        # sort every line of the scan by its split.
+        F.collect_set("split_start")[0].alias("split_start"),
+        F.min("row_id").alias("first_row"),
+        F.count("*").alias("n_lines"),
+        *extra,
+    )
 
 
 def lines_before(*document: Column | str) -> Column:

@@ -1,16 +1,24 @@
 import gzip
+import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from arbortally import settings
-from arbortally.sources.csv_files import read_csv, read_csv_by_position, read_uniform_csv
+from arbortally.sources import text_splits
+from arbortally.sources.csv_files import (
+    read_csv,
+    read_csv_by_position,
+    read_csv_column,
+    read_uniform_csv,
+)
 from arbortally.sources.csv_lines import read_headed_lines
 from arbortally.sources.csv_records import Reading
 from arbortally.sources.csv_types import read_typed_csv
 from arbortally.sources.line_archive import restore_files
 from arbortally.sources.uploads import upload_records
-from tests.support import session_settings, tuples, write_files
+from tests.support import bag, session_settings, tuples, write_files
 
 # Made up for the tests: empty names, a header copy, a blank line, a short and a long record.
 DIRTY = '''id,Nom_parc,tail
@@ -67,6 +75,30 @@ def test_fields_by_position(spark, dirty):
     assert set(tuples(table)) == {("dirty.csv", *row) for row in WELL_FORMED | RAGGED}
 
 
+@pytest.mark.parametrize("reading", [Reading.LENIENT, Reading.STRICT])
+def test_one_column_is_read_as_it_is_among_all_the_others(spark, tmp_path, reading):
+    # The lines are made up for the test: random runs of quotes, commas and awkward characters.
+    rng = random.Random(0)
+    lines = ["".join(rng.choices('""",,ab é\0\x85🌳', k=rng.randrange(12))) for _ in range(4000)]
+    lines += ['1,"' + '""' * 20_000 + '",3', "," * 30_000]
+    headers = ["id,park,tail", 'park,"a,b"', "id,other", "park", "," * 30_000 + "park"]
+    texts = {f"{n}.csv": "\n".join(["", top, *lines, top]) for n, top in enumerate(headers)}
+    folder = write_files(tmp_path, {**texts, "blank.csv": "\n \n"})
+    expected = bag(read_csv(spark, folder, ["park"], reading).select("park"))
+    assert bag(read_csv_column(spark, folder, "park", reading)) == expected
+
+
+def test_one_column_by_position(spark, dirty):
+    expected = bag(read_csv_by_position(spark, dirty, 2).select("c1"))
+    assert bag(read_csv_column(spark, dirty, 1, Reading.POSITIONAL)) == expected
+
+
+def test_splits_are_summarized_without_sorting_their_lines(spark, dirty, capsys):
+    rows = text_splits.with_row_ids(text_splits.locate_lines(spark.read.text(dirty)))
+    text_splits.summarize_splits(rows, F.min_by("line", "row_id")).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("drop_malformed", [False, True])
 def test_the_single_scan_reader_agrees(spark, dirty, drop_malformed):
     expected = WELL_FORMED | HEADER_COPY | (set() if drop_malformed else RAGGED)
