@@ -49,6 +49,8 @@ _TOKEN = (
     rf"(?={_CAPITALISED}{_LETTER}*+ {_CAPITALISED}){_NAME_WORD}(?: {_NAME_WORD}){{1,3}}"
     rf"|{_LETTER}++|\d++(?:[.,]\d++){{0,6}}|[぀-鿿]"
 )
+# Enough words in a row with capital initials to be an item in title case.
+_TITLE_CASE = rf"(?:\p{{Lu}}\S{{0,40}}+\P{{L}}++){{{MIN_ITEM_WORDS - 1}}}\p{{Lu}}"
 
 
 def flag_contamination(
@@ -66,7 +68,8 @@ def flag_contamination(
 
     It does if shared windows cover `min_coverage` of the item's fixed words, or `enough_words` of
     them. Windows count only where the item's slot values and their fillers pair off one to one, to
-    the extent of `min_consistency`. An item shorter than `window` is one window.
+    the extent of `min_consistency`. An item shorter than `window` is one window. Copies in upper,
+    lower or title case are found too.
 
     - `contaminated`, and `item_ids`: the items found, in order.
     - `coverage`: the share of the fixed words of the best covered item, or 0.
@@ -84,12 +87,12 @@ def flag_contamination(
         widths = sorted(index.metrics["widths"]) or [window]
         with steps_of_about(index.n_rows):
             known = materialize(index.frame.select("window").distinct())
-        hashes = _windows(texts, widths).select("text_key", "window")
+        hashes = _windows(_readings(texts), widths).select("text_key", "window")
         hits = materialize(lookup(hashes, known, ["window"], "left_semi").drop("window").distinct())
 
     with sparing_disk(docs.sparkSession), steps_of_about(hits.n_rows):
         suspects = lookup(texts, hits, ["text_key"], "left_semi")
-        found = _windows(suspects.distinct(), widths).select(
+        found = _windows(_readings(suspects.distinct()), widths).select(
             "text_key", "window", F.col("start").alias("found_at"), F.col("words").alias("fillers")
         )
         covered = _covered_items(lookup(found, index, ["window"]), min_consistency)
@@ -135,6 +138,13 @@ def template_of(tokens: Column) -> Column:
     return F.transform(F.transform(tokens, name_or_word), typed)
 
 
+def _readings(texts: DataFrame) -> DataFrame:
+    """Each `text`, and again in lower case if title case would turn its words into names."""
+    text = F.col("text")
+    both = F.when(text.rlike(_TITLE_CASE), F.array(text, F.lower(text))).otherwise(F.array(text))
+    return texts.withColumn("text", F.explode_outer(both))
+
+
 def _windows(texts: DataFrame, widths: Sequence[int] | Column) -> DataFrame:
     """A row for each window of each `text`: its `start`, `width`, hash (`window`) and `words`."""
     start, width, length = F.col("start"), F.col("width"), F.size("hashes")

@@ -30,6 +30,9 @@ def test_items_are_caught_and_clean_texts_left_alone(spark, any_size):
         (f"{prose(3, 20_000)} {ITEM} {prose(4, 9)}", (True, [1], False)),
         (f"Exercise {ITEM}", (True, [1], False)),
         (ITEM.upper().replace(" ", "!! | "), (True, [1], False)),
+        (ITEM.title(), (True, [1], False)),
+        (f"{prose(6, 50)} {LONG_ITEM.title()} {prose(7, 50)}", (True, [2], False)),
+        (prose(8, 300).title(), (False, [], False)),
         (renamed, (True, [1], True)),
         (renamed, (True, [1], True)),
         (f"{ITEM} {renamed} {LONG_ITEM}", (True, [1, 2], False)),
