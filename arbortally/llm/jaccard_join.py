@@ -7,26 +7,34 @@
 4. Each tile verifies its candidate pairs on their full n-gram sets.
 
 Every pair belongs to exactly one tile, so no bucket is capped and no link is counted twice. Pairs
-never become rows: a tile returns one row for each text. A bucket of m near copies still takes m * m
-comparisons, as counting their links must, but these are spread evenly over many tasks.
+never become rows: a tile returns one row for each text. Counting the links among m near copies
+takes m * m comparisons, which are spread evenly over many tasks.
+
+Dropping near duplicates needs the classes but no counts. There the cells of a crowd are first
+compared around a ring, and texts that this has joined are never compared with each other again.
+The classes are the same, and the work on m near copies grows as m.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arbortally.functions.keys import named
 from arbortally.llm.frames import packed, text_key, text_or_empty, unpacked
 from arbortally.llm.minhash import Banding, Sets, ngram_sets, overlaps
 from arbortally.llm.text_arrays import in_blocks, list_array, map_texts, python_texts, struct_array
-from arbortally.operators.components import with_component
+from arbortally.operators.components import least_connected, with_component
 from arbortally.operators.joins import lookup, with_group_totals
 from arbortally.operators.ordering import top_k_per_group
 from arbortally.scratch import Measured, materialize, sparing_disk, steps_of_about
 
 # A text takes one place in its cell for every so many n-grams, which bounds a cell's bytes too.
 _NGRAMS_PER_PLACE = 512
+# Up to this many cells, comparing them all costs no more than a ring and a second pass.
+_FEW_CELLS = 4
+# The `crowd` of a text that is not known to be in a large class. Node numbers are not negative.
+_NO_CROWD = -1
 
 
 def similarity_classes(
@@ -50,7 +58,8 @@ def similarity_classes(
     null ids has a null `class_id`. An empty table stays empty, and input columns with the added
     names are replaced.
     """
-    classes = _classes(docs, ngram, threshold, recall, cell_size, doc_id, text)
+    texts = _keyed_texts(docs, doc_id, text)
+    classes = _classes(texts, ngram, threshold, recall, cell_size, all_links=True)
     rows = packed(docs, text_key=text_key(text), own_id=named(doc_id))
     return unpacked(
         lookup(rows, classes, ["text_key"], "left"),
@@ -74,7 +83,8 @@ def drop_near_duplicates(
     It is the one with the least id, or with a null id if there is no other. Ties go by a digest
     of the text, and of repeated rows one stays.
     """
-    classes = _classes(docs, ngram, threshold, recall, cell_size, doc_id, text)
+    texts = _keyed_texts(docs, doc_id, text)
+    classes = _classes(texts, ngram, threshold, recall, cell_size, all_links=False)
     rows = packed(docs, text_key=text_key(text), own_id=named(doc_id))
     alone = lookup(rows, classes, ["text_key"], "left_anti")
     firsts = lookup(rows, classes, ["text_key"]).where("own_id <=> class_id")
@@ -82,29 +92,40 @@ def drop_near_duplicates(
     return unpacked(alone.select("row").union(chosen.select("row")))
 
 
+def _keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(
+        text_key(text).alias("text_key"),
+        named(doc_id).alias("doc_id"),
+        text_or_empty(text).alias("text"),
+    )
+
+
 def _classes(
-    docs: DataFrame,
-    ngram: int,
-    threshold: float,
-    recall: float,
-    cell_size: int,
-    doc_id: str,
-    text: str,
+    texts: DataFrame, ngram: int, threshold: float, recall: float, cell_size: int, all_links: bool
 ) -> Measured:
-    """A row for each distinct text that has a copy or a link."""
+    """A row for each distinct text that has a copy or a link.
+
+    Without `all_links` the classes are the same, but `n_links` is only a lower bound.
+    """
     if min(ngram, cell_size) < 1:
         raise ValueError("ngram and cell_size must be positive")
     banding = Banding.for_recall(threshold, recall)
-    texts = docs.select(
-        text_key(text).alias("text_key"),
-        named(doc_id).alias("doc_id"),
-        text_or_empty(text).alias("text"),
-    )
-    with sparing_disk(docs.sparkSession):
+
+    def links_along(routes: DataFrame) -> DataFrame:
+        return materialize(_verified(_in_tiles(materialize(routes), texts), ngram, threshold)).frame
+
+    with sparing_disk(texts.sparkSession):
         nodes = materialize(_nodes(texts, ngram, banding))
-    with sparing_disk(docs.sparkSession), steps_of_about(nodes.n_rows):
-        placed = materialize(_in_cells(materialize(_candidates(nodes.frame)), cell_size))
-        links = materialize(_verified(_in_tiles(placed, texts), ngram, threshold)).frame
+    with sparing_disk(texts.sparkSession), steps_of_about(nodes.n_rows):
+        anchored = _with_common_anchors(materialize(_candidates(nodes.frame)))
+        unjoined = anchored.withColumn("crowd", F.lit(_NO_CROWD).cast("bigint"))
+        placed = materialize(_in_cells(unjoined, cell_size), most_cells=F.max("n_cells"))
+        if all_links or (placed.metrics["most_cells"] or 0) <= _FEW_CELLS:
+            links = links_along(_bucket_routes(placed.frame))
+        else:
+            early = links_along(_ring_routes(placed.frame.where(F.col("n_cells") > _FEW_CELLS)))
+            placed = materialize(_in_cells(_with_crowds(placed.frame, early, cell_size), cell_size))
+            links = early.union(links_along(_bucket_routes(placed.frame)))
 
         degrees = links.groupBy("node").agg(F.sum("n_near").alias("n_near"))
         n_links = F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))
@@ -159,34 +180,80 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _in_cells(candidates: Measured, cell_size: int) -> DataFrame:
-    """Add a `cell`. Any choice gives the same links, but close texts in one cell travel least."""
+def _with_common_anchors(candidates: Measured) -> DataFrame:
+    """Follow each `anchor` two steps further, so that close texts tend to have the same one."""
     parents = materialize(candidates.frame.select("node", "anchor").toDF("anchor", "parent"))
     rows = candidates.frame
     for _ in range(2):
         rows = lookup(rows, parents, ["anchor"]).drop("anchor")
         rows = rows.withColumnRenamed("parent", "anchor")
-    places = F.sum(F.ceil(F.col("n_ngrams") / _NGRAMS_PER_PLACE))
-    sized = with_group_totals(rows, ["anchor"], F.ceil(places / cell_size).alias("n_cells"))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("n_cells")))
-    return sized.select("text_key", "node", "copies", "buckets", cell.alias("cell"))
+    return rows
+
 
+def _in_cells(candidates: DataFrame, cell_size: int) -> DataFrame:
+    """Add a `cell`, one of the `n_cells` that the texts of an `anchor` and `crowd` fill.
+
+    Any choice gives the same links, but close texts in one cell travel least.
+    """
+    n_cells = F.ceil(_n_places() / cell_size).alias("n_cells")
+    return with_group_totals(candidates, ["anchor", "crowd"], n_cells).withColumn("cell", _cell())
 
-def _in_tiles(placed: Measured, texts: DataFrame) -> DataFrame:
-    """Each candidate with its `text`, once for each pair of cells (`low`, `high`) that needs it."""
-    members = placed.frame.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    routes = (
-        with_group_totals(members, ["bucket"], F.collect_set("cell").alias("cells"))
+
+def _n_places() -> Column:
+    return F.sum(F.ceil(F.col("n_ngrams") / _NGRAMS_PER_PLACE))
+
+
+def _cell(step: int = 0) -> Column:
+    """A text's own cell, or the one so many steps on in the ring of its `n_cells`."""
+    slot = F.pmod(F.pmod(F.xxhash64("node"), F.col("n_cells")) + step, F.col("n_cells"))
+    return F.xxhash64("anchor", "crowd", slot)
+
+
+def _with_crowds(placed: DataFrame, links: DataFrame, cell_size: int) -> DataFrame:
+    """Give one `crowd` to the texts that `links` join, if they are enough to fill a cell."""
+    candidates = placed.drop("n_cells", "cell")
+    joined = with_component(candidates, "node", links.select("node", "root"), "crowd")
+    sized = with_group_totals(joined, ["crowd"], _n_places().alias("n_places"))
+    crowd = F.when(F.col("n_places") >= cell_size, F.col("crowd")).otherwise(_NO_CROWD)
+    return materialize(sized.withColumn("crowd", crowd).drop("n_places")).frame
+
+
+def _ring_routes(placed: DataFrame) -> DataFrame:
+    """Each text with the two `cells` beside its own."""
+    cells = F.array(_cell(-1), _cell(1)).alias("cells")
+    return placed.select("text_key", "node", "copies", "cell", "buckets", cells)
+
+
+def _bucket_routes(placed: DataFrame) -> DataFrame:
+    """Each text with the `cells` that share one of its `buckets`, but for those of its crowd."""
+
+    def is_partner(other: Column) -> Column:
+        return (other["crowd"] != F.col("crowd")) | (other["crowd"] == _NO_CROWD)
+
+    members = placed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    partners = (
+        members.groupBy("bucket")
+        .agg(F.collect_set(F.struct("crowd", "cell")).alias("held"))
+        .withColumn("crowd", F.explode(F.array_distinct("held.crowd")))
+        .select("bucket", "crowd", F.filter("held", is_partner)["cell"].alias("cells"))
+        .where(F.size("cells") > 0)
+    )
+    return (
+        lookup(members, partners, ["bucket", "crowd"])
         .groupBy("text_key", "node", "copies", "cell")
         .agg(
             F.collect_list("bucket").alias("buckets"),
             F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"),
         )
     )
-    keys = placed.shrink(lambda frame: frame.select("text_key"))
+
+
+def _in_tiles(routes: Measured, texts: DataFrame) -> DataFrame:
+    """Each node with its `text`, once for each pair of cells (`low`, `high`) that needs it."""
+    keys = routes.shrink(lambda frame: frame.select("text_key"))
     needed = lookup(texts.drop("doc_id"), keys, ["text_key"], "left_semi").distinct()
     return (
-        routes.join(needed.hint("merge"), "text_key")
+        routes.frame.join(needed.hint("merge"), "text_key")
         .withColumn("other", F.explode("cells"))
         .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
         .select("low", "high", "cell", "node", "copies", "buckets", "text")
@@ -206,7 +273,7 @@ def _verified(tiles: DataFrame, ngram: int, threshold: float) -> DataFrame:
         first, second = first[first < second], second[first < second]
         ends, partners = np.concatenate([first, second]), np.concatenate([second, first])
         n_near = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
-        roots = nodes[_least_connected(len(nodes), ends, partners)]
+        roots = nodes[least_connected(len(nodes), first, second)]
         linked = n_near > 0
         return pa.table({"node": nodes[linked], "n_near": n_near[linked], "root": roots[linked]})
 
@@ -225,12 +292,3 @@ def _links_between(
     shared, sizes = overlaps(ngrams, left, right)
     similarity = shared / (sizes[left, None] + sizes[right] - shared)
     return (overlaps(banded, left, right)[0] > 0) & (similarity >= threshold)
-
-
-def _least_connected(n_nodes: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """For each node, the least one that it is connected to. Each link is listed both ways."""
-    labels = np.arange(n_nodes)
-    while len(unsettled := np.flatnonzero(labels[ends] > labels[partners])):
-        np.minimum.at(labels, ends[unsettled], labels[partners[unsettled]])
-        labels = labels[labels]
-    return labels

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from arbortally.llm import jaccard_join
 from arbortally.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from arbortally.llm.minhash import Banding, ngram_sets
 from tests.llm.support import by_id, documents, numbered, prose
@@ -23,6 +24,15 @@ def ngrams(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
 
 
+def links_among(texts):
+    sets = list(map(ngrams, texts))
+    return [
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if (n := len(sets[a] & sets[b])) / (len(sets[a]) + len(sets[b]) - n) >= 0.8
+    ]
+
+
 def test_the_banding_reaches_its_recall_in_practice():
     banding = Banding.for_recall(0.8, 0.9)
     assert Banding(banding.bands - 1, banding.rows).recall(0.8) < 0.9 <= banding.recall(0.8)
@@ -39,12 +49,7 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, as_if_large):
     texts += [f"{prose(3, 60)} {prose(n, 12)}" for n in range(10, 30)]
     texts += [prose(4, 40_000), edited(prose(4, 40_000), 300, 0)]
     texts += [prose(5, 14), prose(5, 12), None, "", " ", "Two words", "two  WORDS", "two"]
-    sets = list(map(ngrams, texts))
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(texts)), 2)
-        if (n := len(sets[a] & sets[b])) / (len(sets[a]) + len(sets[b]) - n) >= 0.8
-    ]
+    links = links_among(texts)
     degrees = Counter(end for link in links for end in link)
     groups = components(range(len(texts)), links)
     expected = sorted((n, min(group), len(group), degrees[n]) for group in groups for n in group)
@@ -62,5 +67,25 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert bag(kept) == Counter((*row, "mine", "mine") for row in expected)
 
 
+def test_a_crowd_of_near_copies_is_dropped_without_comparing_all_its_cells(spark, monkeypatch):
+    crowd = [edited(prose(1, 150), 1, n) for n in range(600)]
+    fringe = [edited(crowd[n], 3 + n % 2, 1000 + n) for n in range(12)]
+    texts = fringe + crowd + [prose(2, 150), edited(prose(2, 150), 1, 0), prose(3, 150)]
+    verified, n_sent = jaccard_join._verified, []
+
+    def counted(tiles, *parameters):
+        n_sent.append(tiles.count())
+        return verified(tiles, *parameters)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    kept = drop_near_duplicates(numbered(spark, texts), cell_size=20)
+    groups = components(range(len(texts)), links_among(texts))
+    assert [row.doc_id for row in by_id(kept)] == sorted(map(min, groups))
+    # Comparing all cells would send each text 30 times. After the ring, only the fringe is open.
+    around_the_ring, afterwards = n_sent
+    assert around_the_ring <= 2 * len(texts)
+    assert afterwards < 30 * len(crowd) / 10
+
+
 def test_an_empty_table(spark):
     assert similarity_classes(numbered(spark, [])).count() == 0
