@@ -39,6 +39,31 @@ _DATE_LAYOUTS = {
 }
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+# The countries whose IBANs fill their last group of four, by the number of groups after the first.
+# Only its length tells such an IBAN from one that goes on into the next number or word.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN = "|".join(
+    [rf"(?:{codes})\d\d(?: ?[A-Z\d]{{4}}){{{n}}}" for n, codes in _IBAN_GROUPS.items()]
+    + [r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"]
+)
+_EMAIL = (
+    r"(?:[\p{IsLatin}.]{1,32}'(?=\p{IsLatin}))?[\p{IsLatin}\d._%+-]{1,64}"
+    r"@(?:[\p{IsLatin}\d-]+\.){1,8}[A-Za-z]{2,}"
+)
+# No card of sixteen digits begins like a year, so a year in front of one is not its first group.
+_CARD = rf"\d{{13,19}}|(?!{_YEAR})\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}"
+# An international number ends with the last whole group within fifteen digits.
+_PHONE = (
+    r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+\d{9,15}|\+\d(?:(?:[ .-]| ?\(|\) ?)?\d){8,14}"
+)
+
 
 def _digits_of(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
@@ -162,16 +187,11 @@ class Kind:
 
 # Every value has a digit or an at sign. Of the kinds that fit at one place, the first is taken.
 KINDS = (
-    Kind("email", r"[\p{IsLatin}\d._%+-]{1,64}@(?:[\p{IsLatin}\d-]+\.){1,8}[A-Za-z]{2,}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d[A-Z\d]{0,2})?", _iban),
-    Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Kind("email", _EMAIL, _email),
+    Kind("iban", _IBAN, _iban),
+    Kind("card", _CARD, _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
-    Kind(
-        "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{9,15}|\+\d{1,3}(?: \(\d{1,4}\))?(?:[ .-]\d{1,10}){1,5}",
-        _phone,
-    ),
+    Kind("phone", _PHONE, _phone),
     Kind("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Kind("date", "|".join(dict.fromkeys(_DATE_LAYOUTS.values())), _date),
 )
@@ -194,7 +214,7 @@ def pseudonymise(
     body = named(text).cast("string")
     # A value is not part of a longer word or dotted number, though a time may follow a date.
     any_kind = "|".join(kind.pattern for kind in kinds)
-    pattern = rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{any_kind})(?:(?=T\d)|(?![0-9A-Za-z]|\.\d))"
+    pattern = rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{any_kind})(?:(?=T\d)|(?![0-9A-Za-z]|(?<=\d)\.\d))"
 
     def examined(value: Column) -> Column:
         def as_kind(kind: Kind) -> Column:

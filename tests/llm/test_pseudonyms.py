@@ -20,9 +20,25 @@ VALUES = {
     "ip": ["192.0.2.17", "203.0.113.255"],
     "date": ["1990-03-04", "04.03.1990", "03/04/1990", "March 4, 1990", "25/12/2001", "3/4/1990"],
 }
+VALUES["email"] += ["pat.o'neil@example.com"]
+VALUES["iban"] += ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"]
+VALUES["iban"] += ["MU17 BOMM 0101 1010 3030 0200 000M UR"]
+VALUES["card"] += ["4111 1111 1111 1111"]
+VALUES["phone"] += ["+44 (0)20 7946 0958"]
 INVALID = "4111111111111112 666-45-6789 300.1.2.3 1.2.3.4.5 2023-02-29 GB83WEST12345698765432 v2.0"
 LONG = prose(1, 30_000) + " 😀 192.0.2.17 4111111111111111!! +1 (202) 555-0143 1990-03-04T10:00"
 TEXTS = [None, "", INVALID, LONG, LONG, *(value for kind in VALUES.values() for value in kind)]
+# Values between words and numbers that could be taken for a part of them.
+CROWDED = [
+    ("call ", "+44 20 7946 0958", " 2020 was good"),
+    ("in 2020 ", "4111 1111 1111 1111", " paid"),
+    ("", "ES91 2100 0418 4502 0005 1332", " 100 euros"),
+    ("", "BE68 5390 0754 7034", " BANK"),
+    ("", "GB82 WEST 1234 5698 7654 32", " EUR"),
+    ("", "zoë@example.org", ".2020"),
+    ("'", "zoë@example.org", "'"),
+]
+TEXTS += ["".join(parts) for parts in CROWDED]
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +92,11 @@ def test_equal_values_stay_linked_however_they_are_written(rows):
     assert rows[LONG].text == expected
 
 
+@pytest.mark.parametrize("before, value, after", CROWDED)
+def test_its_neighbours_do_not_hide_a_value(rows, before, value, after):
+    assert rows[before + value + after].text == before + rows[value].text + after
+
+
 def test_everything_else_is_left_alone(spark, result, rows):
     assert [rows[text].text for text in (None, "", INVALID)] == [None, "", INVALID]
     assert (rows[None].n_ip, rows[INVALID].n_card, rows[None].row) == (0, 0, "mine")
