@@ -5,14 +5,18 @@ but the last return the columns that they were given, whatever those are called.
 stays empty through all stages, and texts of any length are taken whole.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbortally.functions.keys import named
 from arbortally.llm import bpe, decontamination, jaccard_join, language_id, pseudonyms
 from arbortally.llm.frames import packed, unpacked
-from arbortally.llm.queries import load_tokenizer, pseudonym_secret
-from arbortally.scratch import new_folder, sparing_disk
+from arbortally.llm.queries import PSEUDONYM_SECRET, load_tokenizer, pseudonym_secret
+from arbortally.llm.stages import StagedRun
+from arbortally.scratch import new_folder
 from arbortally.sources.tables import read_table
 
 
@@ -66,10 +70,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each is stored on shared storage, and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), new_folder(spark, name)
-        with sparing_disk(spark):
-            result.write.parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
-    return docs
+    return StagedRun(spark, new_folder(spark, "corpus")).complete(STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn a corpus into token ids. After a stop, the same command goes on where it left off."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder on shared storage for the result of each stage")
+    args = parser.parse_args(argv)
+    spark = spark or SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    if not spark.conf.get(PSEUDONYM_SECRET, None):
+        parser.error(f"set {PSEUDONYM_SECRET}, the key of the pseudonyms")
+    staged = StagedRun(spark, args.output)
+    staged.complete(STAGES, args.data_dir)
+    for name, n_rows in staged.row_counts().items():
+        print(f"{name}: {n_rows} rows in {staged.paths()[name]}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,9 @@
+import pytest
+
 import corpus_pipeline
+from arbortally.llm.queries import PSEUDONYM_SECRET
 from tests.llm.support import by_id, documents, prose
+from tests.support import session_settings
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 30)
@@ -39,6 +43,18 @@ def test_every_stage_takes_effect(spark, tmp_path, library_tokenizer, monkeypatc
     assert all(row.round_trips for row in found)
 
 
+def test_the_command_needs_a_secret_and_reports_each_stage(spark, tmp_path, monkeypatch, capsys):
+    write_tables(spark, tmp_path, [(1, "ka lo", "aa"), (2, None, None)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    arguments = [str(tmp_path), f"{tmp_path}/out"]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments, spark)
+    # A secret made up for the test.
+    with session_settings(spark, {PSEUDONYM_SECRET: "test"}):
+        corpus_pipeline.main(arguments, spark)
+    assert f"bpe: 2 rows in {tmp_path}/out/" in capsys.readouterr().out
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
