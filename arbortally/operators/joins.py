@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arbortally import settings
+from arbortally.functions.keys import named
 from arbortally.scratch import Measured, materialize
 
 # Bounds the broadcast list of salted keys to under 2 MB. Keys beyond it are joined unsalted, and
@@ -41,7 +43,9 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) ->
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*on)
+    # Equal numbers of two widths hash differently, so both sides are hashed in the wider type.
+    common = rows.select(*on).union(table.select(*on)).schema
+    key_hash = F.xxhash64(*[named(key.name).cast(key.dataType) for key in common])
     n_salts = F.ceil(F.count("*") / settings.rows_per_task(rows.sparkSession))
     hot_keys = materialize(
         rows.groupBy(key_hash.alias("_hot_key"))
@@ -56,9 +60,19 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
 
-    # Salting by input partition also splits rows that are exact copies of each other, and unlike
-    # a random salt it is the same when a lost task runs again.
-    spread_rows = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id()), salts))
+    # A row's values split a key that lies in one partition, and its partition splits exact copies.
+    # Unlike a random salt, this one is the same when a lost task runs again.
+    values = [named(field.name) for field in rows.schema if _is_repeatable(field.dataType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts)
+    spread_rows = salted(rows, F.when(salts > 1, salt).otherwise(0))
     copied_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     # The planner sees only the compressed size of the table, and might broadcast it after all.
     return spread_rows.join(copied_table.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _is_repeatable(kind: T.DataType) -> bool:
+    """Collections and floating-point sums may come out differently when a task runs again."""
+    if isinstance(kind, T.StructType):
+        return all(_is_repeatable(field.dataType) for field in kind)
+    exact = (T.IntegralType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, T.TimestampType)
+    return isinstance(kind, exact)

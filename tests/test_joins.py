@@ -32,6 +32,22 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed, table):
     assert max(loads) <= 500
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark, table):
+    unhashable = F.struct(F.array(F.create_map("id", "id"))).alias("notes")
+    rows = spark.range(1500, numPartitions=1).select("id", F.lit(0).alias("key"), unhashable)
+    joined = lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+    loads = [n for _, n in tuples(joined.groupBy("task").count())]
+    assert sum(loads) == 1500
+    assert max(loads) <= 500
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_hot_row_is_lost_if_the_keys_differ_in_type(skewed, table):
+    narrow = skewed.select(F.col("key").cast("int"))
+    assert bag(lookup(narrow, table, ["key"])) == bag(narrow.join(table, "key"))
+
+
 def test_joins_that_salting_would_get_wrong_are_refused(skewed, table):
     with pytest.raises(ValueError, match="how"):
         lookup(skewed, table, ["key"], "full")
