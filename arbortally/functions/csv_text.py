@@ -6,7 +6,8 @@ backslash is an ordinary character.
 
 Spark's `from_csv` is fast, but needs the number of fields in advance and cannot say how many a
 ragged record has. It therefore parses the regular records, and a pattern parses the others. Where
-only one field is wanted, the same pattern steps over the rest without building their texts.
+only one field is wanted, the same pattern steps over the rest without building their texts,
+and a record without any quote is simply cut at its commas.
 """
 
 from pyspark.sql import Column
@@ -45,13 +46,19 @@ def split_fields(record: Column) -> Column:
 
 def has_width(record: Column, width: Column) -> Column:
     """True if `split_fields` would find exactly `width` fields, which must be one or more."""
-    return F.rlike(record, _after_fields(width - 1, rf"{_FIELD}\z"))
+    n_commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    by_pattern = F.rlike(record, _after_fields(width - 1, rf"{_FIELD}\z"))
+    return F.when(record.contains('"'), by_pattern).otherwise(n_commas == width - 1)
 
 
 def one_field(record: Column, position: Column) -> Column:
     """The field at a position from 0, still in its quotes; empty or null if there is none."""
-    pattern = _after_fields(position, f"({_FIELD})")
-    return F.when(position >= 0, F.call_function("regexp_extract", record, pattern))
+    by_pattern = F.call_function("regexp_extract", record, _after_fields(position, f"({_FIELD})"))
+    comma, n_before = F.lit(","), position.cast("int")
+    padded = F.concat(record, F.repeat(comma, n_before))
+    head = F.call_function("substring_index", padded, comma, n_before + 1)
+    field = F.when(record.contains('"'), by_pattern).otherwise(F.substring_index(head, ",", -1))
+    return F.when(position >= 0, field)
 
 
 def unquote(field: Column) -> Column:

@@ -13,28 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbortally.functions.encoding import UTF_8
+from arbortally.functions.keys import null_if_empty
 from arbortally.functions.report_lines import render_line
 from arbortally.layouts import PARK_HEADER, PARK_POSITION
-from arbortally.operators.counts import distinct_keys, present_count, row_count, top_keys
+from arbortally.operators.counts import key_counts, present_count, row_count, top_keys
 from arbortally.operators.overlap import common_keys
 from arbortally.plans.deliveries import by_campaign
-from arbortally.plans.parks import TOP_LENGTH, park_counts, tree_counts
+from arbortally.plans.parks import TOP_LENGTH
 from arbortally.plans.report_set import REPORTS, numbered_report_lines
 from arbortally.scratch import checkpoint, materialize, new_folder, scratch_scope
 from arbortally.sinks.reports import ReportFolders, write_numbered_report
-from arbortally.sources.csv_files import read_csv_column, read_uniform_csv
+from arbortally.sources.csv_files import read_csv_column, read_uniform_csv, tally_csv_column
 from arbortally.sources.csv_records import Reading
 from arbortally.sources.reports import MAX_TEXT_BYTES, read_report_text
 
 Reader = Callable[[SparkSession, str], DataFrame]
-"""Reads the files at a path into one row per tree, with its park in `nom_parc`."""
+"""Reads the files at a path into rows of `nom_parc` and `weight`, which adds up to the trees."""
 
 
 def by_header(reading: Reading = Reading.STRICT, encoding: str = UTF_8) -> Reader:
     """The park is the field that the record's own file heads `Nom_parc`."""
 
     def read(spark: SparkSession, path: str) -> DataFrame:
-        return read_csv_column(spark, path, PARK_HEADER, reading, encoding).toDF("nom_parc")
+        trees = tally_csv_column(spark, path, PARK_HEADER, reading, encoding)
+        return trees.toDF("nom_parc", "weight")
 
     return read
 
@@ -43,17 +45,17 @@ def by_position(position: int = PARK_POSITION, encoding: str = UTF_8) -> Reader:
     """The park is the field at `position`; ragged records are kept, header copies are not."""
 
     def read(spark: SparkSession, path: str) -> DataFrame:
-        return read_csv_column(spark, path, position, Reading.POSITIONAL, encoding).toDF("nom_parc")
+        trees = read_csv_column(spark, path, position, Reading.POSITIONAL, encoding)
+        return _one_tree_each(trees, "value")
 
     return read
 
 
 def by_shared_header(drop_malformed: bool = True, **options: str | bool) -> Reader:
-    """As `by_header`, in a single scan, for files that all have the same header."""
+    """As `by_header`, through Spark's CSV source, for files that all have the same header."""
 
     def read(spark: SparkSession, path: str) -> DataFrame:
-        trees = read_uniform_csv(spark, path, drop_malformed, **options)
-        return trees.select(F.col(PARK_HEADER).alias("nom_parc"))
+        return _one_tree_each(read_uniform_csv(spark, path, drop_malformed, **options), PARK_HEADER)
 
     return read
 
@@ -63,26 +65,26 @@ STRICT = by_header()
 
 def tree_count(spark: SparkSession, path: str, reader: Reader = STRICT) -> DataFrame:
     """The number of treated trees."""
-    return row_count(reader(spark, path), "n_trees")
+    return row_count(reader(spark, path), "n_trees", "weight")
 
 
 def park_tree_count(spark: SparkSession, path: str, reader: Reader = STRICT) -> DataFrame:
     """The number of treated trees that stand in a park."""
-    return present_count(reader(spark, path), "nom_parc", "n_trees")
+    return present_count(reader(spark, path), "nom_parc", "n_trees", "weight")
 
 
 def distinct_parks(
     spark: SparkSession, path: str, output: str, reader: Reader = STRICT
 ) -> DataFrame:
     """The parks where trees were treated, by name."""
-    return _write_names(distinct_keys(reader(spark, path), "nom_parc"), output)
+    return _write_names(_per_park(reader(spark, path)).select("nom_parc"), output)
 
 
 def trees_per_park(
     spark: SparkSession, path: str, output: str, reader: Reader = STRICT
 ) -> DataFrame:
     """Each park and its number of treated trees, by name."""
-    counts = park_counts(reader(spark, path))
+    counts = _per_park(reader(spark, path))
     report = write_numbered_report(counts, ["nom_parc"], ["nom_parc", "n_trees"], output)
     return report.select("line_no", "nom_parc", "n_trees", "line")
 
@@ -92,7 +94,7 @@ def top_parks(
 ) -> DataFrame:
     """The `k` parks with the most treated trees; parks with equal counts go by name."""
     report = checkpoint(
-        top_keys(reader(spark, path), "nom_parc", k, "n_trees").select(
+        top_keys(reader(spark, path), "nom_parc", k, "n_trees", "weight").select(
             F.col("place").cast("bigint").alias("line_no"),
             "nom_parc",
             "n_trees",
@@ -107,8 +109,8 @@ def common_parks(
     spark: SparkSession, path: str, other_path: str, output: str, reader: Reader = STRICT
 ) -> DataFrame:
     """The parks treated in both of two campaigns, by name. The two may differ in layout."""
-    common = common_keys(reader(spark, path), reader(spark, other_path), "nom_parc")
-    return _write_names(common, output)
+    campaigns = [_per_park(reader(spark, files)) for files in (path, other_path)]
+    return _write_names(common_keys(*campaigns, "nom_parc"), output)
 
 
 COUNTS = {job.__name__: job for job in (tree_count, park_tree_count)}
@@ -143,12 +145,21 @@ def all_reports(
     """
     current, previous = 1, 0
     trees = by_campaign({current: reader(spark, path), previous: reader(spark, previous_path)})
-    counts = materialize(tree_counts(trees, "campaign")).frame
+    by_name = trees.groupBy("campaign", null_if_empty("nom_parc").alias("nom_parc"))
+    counts = materialize(by_name.agg(F.sum("weight").alias("n_trees")).where("n_trees > 0")).frame
     numbered = numbered_report_lines(counts, [current]).drop("campaign")
     ReportFolders(spark, output, ["report"]).write(numbered, ["line_no"], [(r,) for r in REPORTS])
     return numbered
 
 
+def _one_tree_each(records: DataFrame, park: str) -> DataFrame:
+    return records.select(F.col(park).alias("nom_parc"), F.lit(1).alias("weight"))
+
+
+def _per_park(trees: DataFrame) -> DataFrame:
+    return key_counts(trees, "nom_parc", "n_trees", weight="weight")
+
+
 def _write_names(names: DataFrame, output: str) -> DataFrame:
     report = write_numbered_report(names, ["nom_parc"], ["nom_parc"], output)
     return report.select("line_no", "nom_parc")

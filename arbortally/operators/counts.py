@@ -1,6 +1,7 @@
 """Counts of rows and keys. A key column is given by name, or by position from 0.
 
 All of them aggregate inside each task before the shuffle, so a hot key costs one row per task.
+A row counts once, or as much as its value in the column `weight`, where one is named.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arbortally.functions.keys import is_present, named
+from arbortally.functions.keys import is_present, named, total
 from arbortally.operators.ordering import top_k
 
 Key = str | int
@@ -29,14 +30,16 @@ def has_key(rows: DataFrame, key: Key) -> Column:
     return is_present(name) if is_text(rows, name) else named(name).isNotNull()
 
 
-def row_count(rows: DataFrame, count: str = "n_rows") -> DataFrame:
+def row_count(rows: DataFrame, count: str = "n_rows", weight: str | None = None) -> DataFrame:
     """One row: the number of rows, repeats included."""
-    return rows.agg(F.count("*").alias(count))
+    return rows.agg(_n_rows(weight).alias(count))
 
 
-def present_count(rows: DataFrame, key: Key, count: str = "n_rows") -> DataFrame:
+def present_count(
+    rows: DataFrame, key: Key, count: str = "n_rows", weight: str | None = None
+) -> DataFrame:
     """One row: the number of rows that have a key."""
-    return row_count(rows.where(has_key(rows, key)), count)
+    return row_count(rows.where(has_key(rows, key)), count, weight)
 
 
 def distinct_keys(rows: DataFrame, key: Key) -> DataFrame:
@@ -45,16 +48,24 @@ def distinct_keys(rows: DataFrame, key: Key) -> DataFrame:
 
 
 def key_counts(
-    rows: DataFrame, key: Key, count: str = "n_rows", per: Sequence[str] = ()
+    rows: DataFrame,
+    key: Key,
+    count: str = "n_rows",
+    per: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Each key with its number of rows, separately for each value of the `per` columns."""
     keyed = rows.where(has_key(rows, key))
-    return keyed.groupBy(*per, named(key_name(rows, key))).agg(F.count("*").alias(count))
+    counted = keyed.groupBy(*per, named(key_name(rows, key))).agg(_n_rows(weight).alias(count))
+    return counted if weight is None else counted.where(named(count) != 0)
 
 
-def top_keys(rows: DataFrame, key: Key, k: int = 10, count: str = "n_rows") -> DataFrame:
+def top_keys(
+    rows: DataFrame, key: Key, k: int = 10, count: str = "n_rows", weight: str | None = None
+) -> DataFrame:
     """The `k` keys with the most rows and their `place`; ties go to the lesser key."""
-    return top_k(key_counts(rows, key, count), [-named(count), key_name(rows, key)], k)
+    counted = key_counts(rows, key, count, weight=weight)
+    return top_k(counted, [-named(count), key_name(rows, key)], k)
 
 
 def subtotals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -68,3 +79,7 @@ def subtotals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFr
     grand_total = rows.agg(F.lit(0).alias("level"), *measures)
     every_level = grouped.unionByName(grand_total, allowMissingColumns=True)
     return every_level.select("level", *keys, *grand_total.columns[1:])
+
+
+def _n_rows(weight: str | None) -> Column:
+    return F.count("*") if weight is None else total(weight)

@@ -2,15 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arbortally.functions.csv_text import has_width, one_field, unquote
+from arbortally.functions.csv_text import has_width, is_blank, one_field, split_fields, unquote
 from arbortally.functions.encoding import UTF_8
 from arbortally.functions.keys import null_if_empty
 from arbortally.operators.projection import with_column_once
-from arbortally.sources.csv_lines import column_names, read_headed_lines, read_unparsed_lines
+from arbortally.sources.csv_lines import (
+    column_names,
+    read_headed_lines,
+    read_unparsed_lines,
+    scan_lines,
+    shared_by_headers,
+)
 from arbortally.sources.csv_records import Reading, field_at, field_named, records
 
 
@@ -55,9 +61,37 @@ def read_csv_column(
     line, names = F.col("line"), F.col("header_names")
     position = F.array_position(names, column) - 1 if isinstance(column, str) else F.lit(column)
     is_record = reading.keeps(fits_header=has_width(line, F.array_size(names)))
-    kept = read_unparsed_lines(spark, path, encoding).where(is_record)
-    fields = with_column_once(kept, "field", one_field(line, position))
-    return fields.select(null_if_empty(unquote(F.col("field"))).alias("value"))
+    return _values_at(read_unparsed_lines(spark, path, encoding).where(is_record), position)
+
+
+def tally_csv_column(
+    spark: SparkSession,
+    path: str,
+    column: str,
+    reading: Reading = Reading.LENIENT,
+    encoding: str = UTF_8,
+) -> DataFrame:
+    """Rows of `value` and `weight`, which adds up to each value's records in `read_csv_column`.
+
+    Where all headers have one width and have `column` in one place, the text is scanned once and
+    joined to nothing: the headers pass as records, and one row of negative weight cancels them.
+    Mixed layouts, and readings that drop copies of a header, take the two scans.
+    """
+    line, scan = F.col("line"), scan_lines(spark, path, encoding)
+    names = split_fields(line)
+    facts = F.struct(F.array_size(names), F.array_position(names, column) - 1)
+    layout = shared_by_headers(scan, facts) if reading.keeps_header_copies else None
+    if layout is None:
+        values = read_csv_column(spark, path, column, reading, encoding)
+        return values.withColumn("weight", F.lit(1))
+
+    width, position = layout
+    kept = scan.where(~is_blank(line))
+    if reading is Reading.STRICT:
+        kept = kept.where(has_width(line, F.lit(width)))
+    header_value = null_if_empty(F.lit(column if position >= 0 else ""))
+    headers = spark.range(0, 1, 1, 1).select(header_value, F.lit(-len(scan.inputFiles())))
+    return _values_at(kept, F.lit(position)).withColumn("weight", F.lit(1)).union(headers)
 
 
 def read_uniform_csv(
@@ -92,3 +126,8 @@ def read_uniform_csv(
         for field in table.schema.fields
     ]
     return reader.schema(T.StructType(fields)).csv(path)
+
+
+def _values_at(lines: DataFrame, position: Column) -> DataFrame:
+    fields = with_column_once(lines, "field", one_field(F.col("line"), position))
+    return fields.select(null_if_empty(unquote(F.col("field"))).alias("value"))

@@ -9,9 +9,10 @@ A file's header is its first line that is not blank. The readers here return *he
     header_names                the column names in that header
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arbortally import settings
 from arbortally.functions.csv_text import (
     MAX_COLUMNS,
     field_values,
@@ -25,18 +26,25 @@ from arbortally.operators.projection import with_column_once
 from arbortally.scratch import Measured, materialize
 from arbortally.sources import line_archive, text_splits
 
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    # Adaptive planning would drop a scan that gave no rows, and what was observed in it.
+    "spark.sql.adaptive.enabled": False,
+}
+
 
 def read_headed_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """The headed lines of a file, a pattern, or all the files under a folder.
 
     `encoding` is UTF-8 or ISO-8859-1. Lines may end with LF or CRLF.
     """
-    return headed_lines_of_scan(_scan(spark, path, encoding))
+    return headed_lines_of_scan(scan_lines(spark, path, encoding))
 
 
 def read_unparsed_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """As `read_headed_lines`, without the `fields`, which are most of its cost."""
-    lines, _ = _with_headers(_scan(spark, path, encoding))
+    lines, _ = _with_headers(scan_lines(spark, path, encoding))
     return lines
 
 
@@ -66,7 +74,25 @@ def column_names(lines: DataFrame) -> list[str]:
     return [row["name"] for row in names]
 
 
-def _scan(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+def shared_by_headers(scan: DataFrame, facts: Column) -> Row | None:
+    """The struct `facts` about a header `line`, if it is the same in every file of `scan_lines`.
+
+    Each file gets a task, which stops at its first line that is not blank. If that does not give
+    exactly one line per file, as when a file is empty, nothing is taken to be shared.
+    """
+    n_files, headers = len(scan.inputFiles()), Observation()
+    if not n_files:
+        return None
+    is_shared = (F.count("*") == n_files) & (F.min("facts") == F.max("facts"))
+    filled = scan.where(~is_blank(F.col("line"))).select(facts.alias("facts"))
+    observed = filled.observe(headers, F.when(is_shared, F.min("facts")).alias("shared"))
+    with settings.overridden(scan.sparkSession, _ONE_TASK_PER_FILE):
+        observed.limit(1).write.format("noop").mode("append").save()
+    return headers.get["shared"]
+
+
+def scan_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
+    """Every `line` of a file, a pattern or a folder, with its `path` and `split_start`."""
     located = text_splits.locate_lines(spark.read.text(path, recursiveFileLookup=True))
     if encoding.upper() == UTF_8:
         return located

@@ -20,6 +20,10 @@ class Reading(Enum):
     CLEAN = "clean"
     """Lines with as many fields as the header, without its copies."""
 
+    @property
+    def keeps_header_copies(self) -> bool:
+        return self in (Reading.LENIENT, Reading.STRICT)
+
     def keeps(self, fits_header: Column | None = None) -> Column:
         """True for the headed lines that this reading takes as records.
 
@@ -27,7 +31,7 @@ class Reading(Enum):
         """
         if fits_header is None:
             fits_header = extra_fields() == 0
-        if self in (Reading.LENIENT, Reading.STRICT):
+        if self.keeps_header_copies:
             is_data = F.col("line_no") != F.col("header_line_no")
         else:
             is_data = F.col("line") != F.col("header")

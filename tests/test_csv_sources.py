@@ -1,5 +1,6 @@
 import gzip
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,8 +13,9 @@ from arbortally.sources.csv_files import (
     read_csv_by_position,
     read_csv_column,
     read_uniform_csv,
+    tally_csv_column,
 )
-from arbortally.sources.csv_lines import read_headed_lines
+from arbortally.sources.csv_lines import read_headed_lines, scan_lines, shared_by_headers
 from arbortally.sources.csv_records import Reading
 from arbortally.sources.csv_types import read_typed_csv
 from arbortally.sources.line_archive import restore_files
@@ -88,6 +90,49 @@ def test_one_column_is_read_as_it_is_among_all_the_others(spark, tmp_path, readi
     assert bag(read_csv_column(spark, folder, "park", reading)) == expected
 
 
+@pytest.mark.parametrize(
+    "column, reading, extra, is_one_scan",
+    [
+        ("Nom_parc", Reading.STRICT, {"dirty.csv": DIRTY}, True),
+        ("Nom_parc", Reading.LENIENT, {"dirty.csv": DIRTY}, True),
+        ("Nom_parc", Reading.STRICT, {}, True),
+        ("absent", Reading.STRICT, {}, True),
+        ("Nom_parc", Reading.CLEAN, {"dirty.csv": DIRTY}, False),
+        ("Nom_parc", Reading.STRICT, {"moved.csv": "Nom_parc,id,tail\nC,1,x\n"}, False),
+        ("Nom_parc", Reading.STRICT, {"narrow.csv": "id,Nom_parc\n1,C\n"}, False),
+        ("Nom_parc", Reading.STRICT, {"blank.csv": " \n", "empty.csv": ""}, False),
+    ],
+)
+@pytest.mark.usefixtures("as_if_large")
+def test_a_tally_adds_up_to_the_records(spark, tmp_path, column, reading, extra, is_one_scan):
+    texts = {
+        "late.csv": " \n" * 1000 + "id,Nom_parc,tail\n" + "1,A,x\n2,,x\n" * 200,
+        "quoted.csv": '\N{BYTE ORDER MARK}"tag","Nom_parc","a,b"\r\n"1","B, PARC","x"',
+        "bare.csv": "id,Nom_parc,tail",
+    }
+    folder = write_files(tmp_path, texts | extra)
+    found = Counter()
+    tally = tuples(tally_csv_column(spark, folder, column, reading))
+    for value, weight in tally:
+        found[(value,)] += weight
+    assert found == bag(read_csv_column(spark, folder, column, reading))
+    assert any(weight < 0 for _, weight in tally) == is_one_scan
+
+
+def test_headers_are_compared_without_reading_the_rest_of_the_files(spark, tmp_path):
+    # Torn on purpose: reading this file to its end would fail.
+    whole = gzip.compress(b"\nid\n" + random.Random(0).randbytes(1 << 20).hex("\n", 8).encode())
+    (tmp_path / "torn.csv.gz").write_bytes(whole[:-1000])
+    scan, before = scan_lines(spark, write_files(tmp_path, {"a.csv": "id\n1\n"})), spark.conf.getAll
+    assert shared_by_headers(scan, F.struct("line")) == ("id",)
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("texts", [{}, {"empty.csv": ""}, {"blank.csv": "\n"}])
+def test_a_tally_of_no_lines(spark, tmp_path, texts):
+    assert tally_csv_column(spark, write_files(tmp_path, texts), "id").count() == 0
+
+
 def test_one_column_by_position(spark, dirty):
     expected = bag(read_csv_by_position(spark, dirty, 2).select("c1"))
     assert bag(read_csv_column(spark, dirty, 1, Reading.POSITIONAL)) == expected

@@ -13,6 +13,7 @@ from arbortally.operators.counts import top_keys
 from arbortally.operators.overlap import common_keys
 from arbortally.queries.catalog import QUERIES
 from arbortally.sinks.reports import write_report
+from arbortally.sources.csv_files import read_csv
 from arbortally.sources.csv_types import read_typed_csv
 from arbortally.sources.tables import read_table
 from tests.support import part_files, session_settings, write_files
@@ -38,12 +39,18 @@ def delivery(tmp_path):
 
 
 def test_csv_text_is_parsed_once_in_the_jvm_and_never_shuffled(spark, explain, delivery):
-    plan = explain(csv_reports.STRICT(spark, delivery).where("nom_parc <> ''"))
+    plan = explain(read_csv(spark, delivery).where("Nom_parc <> ''"))
     assert plan.count("from_csv") == 1
     assert "Exchange hashpartitioning" not in plan
     assert "Python" not in plan
 
 
+def test_the_reports_cut_the_park_out_once_in_one_scan_without_a_join(spark, explain, delivery):
+    plan = explain(csv_reports.STRICT(spark, delivery).where("nom_parc <> ''"))
+    assert plan.count("regexp_extract") == plan.count("FileScan") == 1
+    assert not re.search("Exchange|Join|Python", plan)
+
+
 def test_the_code_that_reads_typed_records_is_short_enough_to_compile(spark, explain, delivery):
     plan = explain(read_typed_csv(spark, delivery, expected=LAYOUT_2016), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < LONGEST_COMPILED_METHOD
