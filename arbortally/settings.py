@@ -19,6 +19,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
 
 
+def session_with(spark: SparkSession, overrides: Mapping[str, str | int | bool]) -> SparkSession:
+    """A new session with the settings of `spark` and the overrides; other threads notice nothing."""
+    separate = spark.newSession()
+    inherited = separate.conf.getAll
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if inherited.get(key) != value:
+            separate.conf.set(key, value)
+    return separate
+
+
 @contextmanager
 def overridden(spark: SparkSession, overrides: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change session settings for what starts inside the block, and then put them back."""

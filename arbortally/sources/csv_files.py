@@ -78,9 +78,11 @@ def tally_csv_column(
     Mixed layouts, and readings that drop copies of a header, take the two scans.
     """
     line, scan = F.col("line"), scan_lines(spark, path, encoding)
-    names = split_fields(line)
+    names, n_files = split_fields(line), len(scan.inputFiles())
     facts = F.struct(F.array_size(names), F.array_position(names, column) - 1)
-    layout = shared_by_headers(scan, facts) if reading.keeps_header_copies else None
+    layout = None
+    if reading.keeps_header_copies:
+        layout = shared_by_headers(spark, path, n_files, facts, encoding)
     if layout is None:
         values = read_csv_column(spark, path, column, reading, encoding)
         return values.withColumn("weight", F.lit(1))
@@ -90,7 +92,7 @@ def tally_csv_column(
     if reading is Reading.STRICT:
         kept = kept.where(has_width(line, F.lit(width)))
     header_value = null_if_empty(F.lit(column if position >= 0 else ""))
-    headers = spark.range(0, 1, 1, 1).select(header_value, F.lit(-len(scan.inputFiles())))
+    headers = spark.range(0, 1, 1, 1).select(header_value, F.lit(-n_files))
     return _values_at(kept, F.lit(position)).withColumn("weight", F.lit(1)).union(headers)
 
 

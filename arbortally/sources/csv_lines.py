@@ -74,20 +74,22 @@ def column_names(lines: DataFrame) -> list[str]:
     return [row["name"] for row in names]
 
 
-def shared_by_headers(scan: DataFrame, facts: Column) -> Row | None:
-    """The struct `facts` about a header `line`, if it is the same in every file of `scan_lines`.
+def shared_by_headers(
+    spark: SparkSession, path: str, n_files: int, facts: Column, encoding: str = UTF_8
+) -> Row | None:
+    """The struct `facts` about a header `line`, if it is the same in all `n_files` at the path.
 
     Each file gets a task, which stops at its first line that is not blank. If that does not give
     exactly one line per file, as when a file is empty, nothing is taken to be shared.
     """
-    n_files, headers = len(scan.inputFiles()), Observation()
     if not n_files:
         return None
+    scan = scan_lines(settings.session_with(spark, _ONE_TASK_PER_FILE), path, encoding)
+    headers = Observation()
     is_shared = (F.count("*") == n_files) & (F.min("facts") == F.max("facts"))
     filled = scan.where(~is_blank(F.col("line"))).select(facts.alias("facts"))
     observed = filled.observe(headers, F.when(is_shared, F.min("facts")).alias("shared"))
-    with settings.overridden(scan.sparkSession, _ONE_TASK_PER_FILE):
-        observed.limit(1).write.format("noop").mode("append").save()
+    observed.limit(1).write.format("noop").mode("append").save()
     return headers.get["shared"]
 
 

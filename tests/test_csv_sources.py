@@ -15,7 +15,7 @@ from arbortally.sources.csv_files import (
     read_uniform_csv,
     tally_csv_column,
 )
-from arbortally.sources.csv_lines import read_headed_lines, scan_lines, shared_by_headers
+from arbortally.sources.csv_lines import read_headed_lines, shared_by_headers
 from arbortally.sources.csv_records import Reading
 from arbortally.sources.csv_types import read_typed_csv
 from arbortally.sources.line_archive import restore_files
@@ -123,8 +123,8 @@ def test_headers_are_compared_without_reading_the_rest_of_the_files(spark, tmp_p
     # Torn on purpose: reading this file to its end would fail.
     whole = gzip.compress(b"\nid\n" + random.Random(0).randbytes(1 << 20).hex("\n", 8).encode())
     (tmp_path / "torn.csv.gz").write_bytes(whole[:-1000])
-    scan, before = scan_lines(spark, write_files(tmp_path, {"a.csv": "id\n1\n"})), spark.conf.getAll
-    assert shared_by_headers(scan, F.struct("line")) == ("id",)
+    folder, before = write_files(tmp_path, {"a.csv": "id\n1\n"}), spark.conf.getAll
+    assert shared_by_headers(spark, folder, 2, F.struct("line")) == ("id",)
     assert spark.conf.getAll == before
 
 
