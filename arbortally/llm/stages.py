@@ -13,7 +13,7 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 class StagedRun:
-    """The stored results of one run. Give each corpus, and each pseudonym secret, its own folder."""
+    """The stored results of one run. Each corpus and pseudonym secret needs its own folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
