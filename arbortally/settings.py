@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.arbortally.broadcastBytes"
@@ -20,12 +21,17 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def session_with(spark: SparkSession, overrides: Mapping[str, str | int | bool]) -> SparkSession:
-    """A new session with the settings of `spark` and the overrides; other threads notice nothing."""
+    """A new session with the settings of `spark` and the overrides. `spark` is left alone."""
     separate = spark.newSession()
     inherited = separate.conf.getAll
     for key, value in {**spark.conf.getAll, **overrides}.items():
         if inherited.get(key) != value:
-            separate.conf.set(key, value)
+            try:
+                separate.conf.set(key, value)
+            except AnalysisException as error:
+                # A builder may have noted settings of the application, such as its memory.
+                if not error.getCondition().startswith("CANNOT_MODIFY"):
+                    raise
     return separate
 
 

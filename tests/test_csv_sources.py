@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from arbortally import settings
@@ -128,6 +129,14 @@ def test_headers_are_compared_without_reading_the_rest_of_the_files(spark, tmp_p
     assert spark.conf.getAll == before
 
 
+def test_the_session_that_reads_headers_has_the_callers_settings(spark):
+    rebuilt = SparkSession.builder.config("spark.executor.memory", "2g").getOrCreate()
+    with session_settings(rebuilt, {"fs.example.endpoint": "here"}):
+        separate = settings.session_with(rebuilt, {settings.ROWS_PER_TASK: 7})
+    assert separate.conf.get("fs.example.endpoint") == "here"
+    assert settings.rows_per_task(separate) == 7 != settings.rows_per_task(spark)
+
+
 @pytest.mark.parametrize("texts", [{}, {"empty.csv": ""}, {"blank.csv": "\n"}])
 def test_a_tally_of_no_lines(spark, tmp_path, texts):
     assert tally_csv_column(spark, write_files(tmp_path, texts), "id").count() == 0
