@@ -63,19 +63,19 @@ def find_secrets(
 ) -> DataFrame:
     """Add or replace `secrets`: the `kind`, `start` and `end` of every find in the whole text.
 
-    Positions count code points from 0, and the end is exclusive. The span of an assignment is its
-    value. Finds of different kinds may overlap; they are ordered by start, then as in KINDS. A
-    candidate that matches a pattern of `allow_list` is not reported for its entropy, but the three
-    known shapes always are.
+    Positions count code points from 0, and the end is exclusive. The span of an assignment runs
+    from its name to the end of its value. Finds of different kinds may overlap; they are ordered by
+    start, then as in KINDS. A candidate that matches a pattern of `allow_list` is not reported for
+    its entropy, but the three known shapes always are.
 
     A null or empty text has no finds. Each input row gives one output row, so repeated rows stay
     repeated and an empty table stays empty.
     """
     body = text_or_empty(text)
 
-    def assigned_length(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-        return F.when(length >= MIN_ASSIGNED_LENGTH, length)
+    def length_if_long_value(match: Column) -> Column:
+        value = F.regexp_extract(match, ASSIGNMENT, 2)
+        return F.when(F.length(value) >= MIN_ASSIGNED_LENGTH, F.length(match))
 
     def length_if_random(match: Column) -> Column:
         is_random = F.when(match.rlike("|".join(f"(?:{p})" for p in allow_list) or "(?!)"), False)
@@ -87,7 +87,7 @@ def find_secrets(
     symbol = "[0-9A-Za-z+/_-]"
     candidate = f"(?<!{symbol}){symbol}{{{min(kind.window for kind in classes)},}}"
     spans = F.concat(
-        _spans(body, "assign", ASSIGNMENT, assigned_length),
+        _spans(body, "assign", ASSIGNMENT, length_if_long_value),
         _spans(body, "access", ACCESS_KEY, F.length),
         _spans(body, "hex", HEX_RUN, F.length),
         _spans(body, "entropy", candidate, length_if_random),
