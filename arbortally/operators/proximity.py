@@ -18,7 +18,7 @@ from arbortally.scratch import materialize
 
 # In steps. A cell's diagonal is shorter than one step, and two cells side by side are longer.
 _CELL_SIDE = 0.625
-_FORWARD_NEIGHBOURS = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
+FORWARD_NEIGHBOURS = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
 _CROWD = 64
 
 
@@ -50,7 +50,7 @@ def _neighbours(members: DataFrame) -> DataFrame:
     own = F.col("box_a")
     shifted = [
         own.withField("cell.i", own["cell"]["i"] + i).withField("cell.j", own["cell"]["j"] + j)
-        for i, j in _FORWARD_NEIGHBOURS
+        for i, j in FORWARD_NEIGHBOURS
     ]
     cells = members.select(_parent(F.col("box")).alias("box_a")).distinct()
     return cells.withColumn("box_b", F.explode(F.array(*shifted)))

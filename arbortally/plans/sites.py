@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbortally.functions.keys import total
+from arbortally.functions.keys import null_if_empty, total
 from arbortally.operators.components import with_component
 from arbortally.operators.ordering import with_position_per_group
-from arbortally.operators.proximity import cell_links, grid_cell
-from arbortally.plans.parks import busiest_first, tree_counts
+from arbortally.operators.tiles import gathered_points
+from arbortally.plans.parks import busiest_first
 from arbortally.scratch import materialize
 
 
@@ -19,21 +19,27 @@ def treatment_sites(treatments: DataFrame, metres: float = 30.0) -> DataFrame:
     Rows without finite coordinates are left out.
     """
     is_placed = (F.abs("x") < float("inf")) & (F.abs("y") < float("inf"))
-    points = materialize(tree_counts(treatments.where(is_placed), "campaign", "x", "y")).frame
-    points = points.withColumn("cell", grid_cell(["campaign"], metres))
+    name = null_if_empty("nom_parc").alias("nom_parc")
+    # Adding zero turns -0.0 into 0.0.
+    axes = [(F.col(axis) + 0).alias(axis) for axis in "xy"]
+    placed = treatments.where(is_placed).select("campaign", *axes, name)
+    points, links = gathered_points(placed, ["campaign"], metres, "n_trees")
     is_named = F.isnotnull("nom_parc")
-    sites = (
-        with_component(points, "cell", cell_links(points, metres), "site")
-        .groupBy("campaign", "site", "nom_parc")
+    # These aggregates sort, which is fast only if the first key is a plain value that varies.
+    site = ["i", "j", "campaign"]
+    sites = materialize(
+        with_component(points, "cell", links, "site")
+        .select("site.i", "site.j", *placed.columns, "n_trees")
+        .groupBy(*site, "nom_parc")
         .agg(F.sum("n_trees").alias("n_trees"), F.min(F.struct("x", "y")).alias("least"))
-        .groupBy("campaign", "site")
+        .groupBy(*site)
         .agg(
             F.min("least").alias("least"),
             F.sum("n_trees").alias("n_trees"),
             total("n_trees", is_named).alias("n_park_trees"),
             F.min(F.when(is_named, F.struct(*busiest_first())))["nom_parc"].alias("main_park"),
         )
-        .drop("site")
-    )
+        .drop("i", "j")
+    ).frame
     ranked = with_position_per_group(sites, ["campaign"], [-F.col("n_trees"), "least"], "place")
     return ranked.select("campaign", "place", "least.*", "n_trees", "n_park_trees", "main_park")

@@ -3,6 +3,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
+from arbortally import settings
+from arbortally.operators.tiles import gathered_points
 from arbortally.plans.sites import treatment_sites
 from tests.support import components, tuples
 
@@ -43,3 +47,23 @@ def test_sites_equal_those_from_comparing_all_pairs(spark):
 
 def test_no_rows_give_no_sites(spark):
     assert treatment_sites(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 150])
+def test_sites_run_across_tiles_whether_or_not_those_fit_in_a_task(spark, rows_per_task):
+    rng = random.Random(6)
+    points = [(rng.uniform(-250, 250), rng.uniform(-250, 250)) for _ in range(350)]
+    points += [(2400 + rng.uniform(-150, 150), 2400 + rng.uniform(-150, 150)) for _ in range(120)]
+    points += [(18.0 * n, 2400 - 24.0 * n) for n in range(-20, 200)]
+    rows = [(2015, *point, rng.choice(["A", "B", None])) for point in points + points[::7]]
+    rows += [(2016, *point, "C") for point in points[::2]]
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: rows_per_task}):
+        found = tuples(treatment_sites(spark.createDataFrame(rows, SCHEMA)))
+    assert sorted(found) == _plain_sites(rows, 2015) + _plain_sites(rows, 2016)
+
+
+def test_a_filled_plane_needs_links_per_tile_and_not_per_cell(spark):
+    grid = spark.range(90_000).selectExpr("id % 300 * 15D AS x", "(id div 300) * 15D AS y")
+    points, links = gathered_points(grid, [], 30.0, "n")
+    assert tuples(points.selectExpr("sum(n)", "count(DISTINCT cell)")) == [(90_000, 4)]
+    assert links.toDF("a", "b").where("a != b").distinct().count() <= 6
