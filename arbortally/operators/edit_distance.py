@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbortally.functions.keys import named
 from arbortally.operators.joins import lookup
 from arbortally.operators.projection import with_column_once
 from arbortally.scratch import materialize
@@ -44,17 +45,20 @@ def single_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     return keyed.select("a", least.alias("b")).where(F.col("a") != F.col("b"))
 
 
-def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+def edit_distance_join(
+    left: DataFrame, right: DataFrame, max_distance: int, block: str | None = None
+) -> DataFrame:
     """Every pair of a `left` and a `right` text within `max_distance` edits, with its `distance`.
 
-    Each input has one text column, whose name the result keeps.
+    Each input has one text column, whose name the result keeps. If both have a second column,
+    `block`, only texts with the same value in it are paired; a text may be in several blocks.
 
     Cut a right text into k + 1 segments: k edits leave one of them whole, and nearly in place
     (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). Texts meet in a bucket per segment. A common
     segment such as ", PARC DU" makes a crowded bucket, which is not paired up but solved again on
     what remains of its texts without that segment. No candidate is ever dropped.
     """
-    members = _side(left, True).unionByName(_side(right, False))
+    members = _side(left, True, block).unionByName(_side(right, False, block))
     candidates, shorts = [], []
     while members is not None:
         direct, members = _split_by_segment(members, max_distance)
@@ -64,19 +68,23 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
             shorts.append(short.select("text", "is_left", "bucket", "rest"))
     if shorts:
         candidates.append(_meet_by_deletions(reduce(DataFrame.union, shorts), max_distance))
-    # A pair may meet in many buckets, and its distance is the costly part, so that comes last.
-    pairs = reduce(DataFrame.unionByName, candidates).distinct()
+    # A pair may meet in many buckets. For long texts its distance is the costly part, so that
+    # comes last. For short ones it costs less than the shuffle, which most candidates are spared.
     distance = F.levenshtein("left_text", "right_text", max_distance)
+    may_match = (F.length("left_text") > 2 * _SHORT_TEXT) | (distance >= 0)
+    pairs = reduce(DataFrame.unionByName, candidates).where(may_match).distinct()
     near = with_column_once(pairs, "distance", distance).where(F.col("distance") >= 0)
     return near.toDF(left.columns[0], right.columns[0], "distance")
 
 
-def _side(texts: DataFrame, is_left: bool) -> DataFrame:
-    """Members of one bucket; `rest` is the part of the text that has yet to be matched."""
+def _side(texts: DataFrame, is_left: bool, block: str | None) -> DataFrame:
+    """Members of one bucket per block; `rest` is the part of the text yet to be matched."""
+    text = named(texts.columns[0]).alias("text")
+    bucket = F.lit(0) if block is None else F.xxhash64(named(block))
     return (
-        texts.toDF("text")
+        texts.select(text, F.lit(is_left).alias("is_left"), bucket.alias("bucket"))
         .where(F.col("text").isNotNull())
-        .withColumns({"is_left": F.lit(is_left), "bucket": F.lit(0), "rest": F.col("text")})
+        .withColumn("rest", F.col("text"))
     )
 
 

@@ -48,11 +48,13 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     matcher = NameMatcher.fit(pairs)
     everything = materialize(_with_spelling(_names(treatments, register), matcher))
     names = everything.shrink(lambda frame: frame.where("NOT is_stand_in"))
-    tags = park_counts(treatments.where("tree_id IS NOT NULL"), "tree_id").drop("n_trees")
-    trees = materialize(lookup(tags, names, ["nom_parc"]).select("tree_id", "nom_parc", "standing"))
+    trees = materialize(_shared_trees(treatments, names))
     verdicts = materialize(_verdicts(pairs))
 
-    spelled = _with_leader(names.frame, F.struct("fingerprint", "borough"), "spelling_leader")
+    # A lookup in a large table reads its rows twice, so costly steps are stored before one.
+    spelling = F.struct("fingerprint", "borough")
+    led = _with_leader(names.frame, spelling, "spelling_leader")
+    spelled = materialize(led.drop("core", "fingerprint", "is_stand_in")).frame
     accepted = verdicts.frame.where("is_accepted").select("lesser", "greater")
     proposed = (
         _as_links(spelled.select("nom_parc", "spelling_leader.nom_parc"), "spelling")
@@ -64,7 +66,7 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
     alike = _as_links(_best_likeness(plausible.where("kind = 'likeness'"), matcher), "likeness")
     links = materialize(alike.union(plausible.where("kind != 'likeness'").select(*alike.columns)))
     grouped = with_component(spelled, "nom_parc", links.frame.drop("kind"), "group")
-    resolved = materialize(_with_park(grouped))
+    resolved = materialize(_with_park(materialize(grouped).frame))
     totals = [F.count("*").alias("n_names"), F.sum("n_trees").alias("park_trees")]
     parks = (
         with_group_totals(resolved.frame, ["park_name"], *totals)
@@ -131,6 +133,15 @@ def _with_spelling(names: DataFrame, matcher: NameMatcher) -> DataFrame:
     return keyed.withColumn("is_stand_in", is_stand_in)
 
 
+def _shared_trees(treatments: DataFrame, names: Measured) -> DataFrame:
+    """The names of the trees that have several, with their `standing`. No other tree links any."""
+    tags = treatments.where(F.isnotnull("tree_id") & is_present("nom_parc"))
+    tags = materialize(tags.select("tree_id", "nom_parc").distinct()).frame
+    shared = tags.groupBy("tree_id").count().where("count > 1").drop("count")
+    kept = materialize(lookup(tags, shared, ["tree_id"], "left_semi")).frame
+    return lookup(kept, names, ["nom_parc"]).select("tree_id", "nom_parc", "standing")
+
+
 def _with_leader(rows: DataFrame, key: Column, name: str) -> DataFrame:
     """Add the standing of the best established name among the rows with the same key."""
     keyed = rows.withColumn("_key", key)
@@ -189,14 +200,26 @@ def _likeness_candidates(names: DataFrame, trees: DataFrame) -> DataFrame:
 
 
 def _near_leaders(leaders: Measured) -> DataFrame:
-    """Each unofficial leader beside those whose core is a typo or two away; 12 is no typo of 13."""
+    """Each unofficial leader beside those whose core is a typo or two away; 12 is no typo of 13.
+
+    No link joins two boroughs, so cores meet within theirs. One without a borough meets all.
+    """
     unofficial = leaders.frame.where("leader.is_unofficial")
     others = leaders.renamed({"core": "near", "leader": "other"})
-    cores = [unofficial.select("core").distinct(), others.frame.select("near").distinct()]
+    all_placed = leaders.frame.where("leader.borough IS NULL").isEmpty()
+
+    def in_blocks(side: DataFrame, own_unplaced: str, other_unplaced: str) -> DataFrame:
+        own = F.coalesce("leader.borough", F.lit(own_unplaced))
+        blocks = own if all_placed else F.explode(F.array(own, F.lit(other_unplaced)))
+        return side.select("core", blocks.alias("block")).distinct()
+
+    cores = in_blocks(unofficial, "unplaced left", "unplaced right")
+    targets = in_blocks(leaders.frame, "unplaced right", "unplaced left").toDF("near", "block")
     same_digits = F.regexp_replace("core", r"\D+", "") == F.regexp_replace("near", r"\D+", "")
     is_typo = same_digits & (F.greatest(F.length("core"), F.length("near")) >= _LONG_CORE)
     # Testing the distance keeps this filter on the matches; it would move to all the candidates.
-    near = edit_distance_join(*cores, max_distance=2).where((F.col("distance") == 0) | is_typo)
+    matches = edit_distance_join(cores, targets, max_distance=2, block="block")
+    near = materialize(matches.where((F.col("distance") == 0) | is_typo)).frame
     paired = lookup(lookup(near, leaders, ["core"]), others, ["near"])
     return paired.where("leader.is_unofficial").select("leader.nom_parc", "other.nom_parc")
 
@@ -207,7 +230,7 @@ def _plausible(links: DataFrame, names: Measured, verdicts: Measured) -> DataFra
     Each comes with the `standing_a` and `standing_b` of its two names.
     """
     standings = names.shrink(lambda frame: frame.select("nom_parc", "standing"))
-    pairs = links.where("name_a != name_b").distinct()
+    pairs = materialize(links.where("name_a != name_b").distinct()).frame
     for side in "ab":
         renames = {"nom_parc": f"name_{side}", "standing": f"standing_{side}"}
         pairs = lookup(pairs, standings.renamed(renames), [f"name_{side}"])

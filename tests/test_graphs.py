@@ -133,3 +133,14 @@ def test_a_common_ending_does_not_pair_up_all_its_texts(spark):
     mistyped = names.selectExpr("'X' || substr(old, 2) AS new")
     pairs = edit_distance_join(mistyped, names, 1)
     assert tuples(pairs.groupBy("distance").count()) == [(1, 20_000)]
+
+
+def test_edit_distance_join_pairs_texts_only_within_their_blocks(spark):
+    new = [("maple", "north"), ("maple", "east"), ("birch", "south")]
+    old = [("mapel", "north"), ("mapel", "east"), ("maples", "south"), ("birches", "south")]
+    frames = [
+        spark.createDataFrame(rows, f"{name} string, area string")
+        for name, rows in (("new", new), ("old", old))
+    ]
+    found = tuples(edit_distance_join(*frames, 2, block="area"))
+    assert sorted(found) == [("birch", "birches", 2), ("maple", "mapel", 2)]

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from arbortally.jobs.report_batch import write_campaign_reports
-from arbortally.plans.master_list import master_list
+from arbortally.plans.master_list import _near_leaders, master_list
 from arbortally.queries import names
+from arbortally.scratch import materialize
 from arbortally.sources.tables import read_table
 from tests.support import duckdb_over, text_in, tuples
 
@@ -138,3 +139,12 @@ def test_the_reports_on_real_parks_account_for_every_tree(spark, awkward_dir):
         assert reports[campaign, "park_tree_count"] == [str(sum(map(int, counts.values())))]
         assert reports[campaign, "distinct_parks"] == sorted(counts) == list(counts)
         assert 0 < len(counts) < n_names
+
+
+def test_near_cores_meet_only_in_one_borough_unless_either_has_none(spark):
+    boroughs = {"A": "North", "B": "North", "C": "South", "D": None, "E": None}
+    rows = [(f"MARRONNIER{name}", (True, name, borough)) for name, borough in boroughs.items()]
+    schema = "core string, leader struct<is_unofficial boolean, nom_parc string, borough string>"
+    pairs = tuples(_near_leaders(materialize(spark.createDataFrame(rows, schema))))
+    apart = {"AC", "CA", "BC", "CB"}
+    assert {a + b for a, b in pairs} == {a + b for a in boroughs for b in boroughs} - apart
