@@ -1,8 +1,9 @@
 """Byte-pair merging of many pieces of text at once, through an index of pair occurrences.
 
 The usual encoder searches one word at a time for its best pair. Here every pair that can merge is
-mapped to all of its positions in all pieces. The ranks that occur are taken in ascending order,
-each is applied everywhere in one step, and only the pairs beside a merge are filed anew.
+mapped to all of its positions in all pieces. Each merge is applied everywhere in one step, and only
+the pairs beside it are filed anew. Merges that cannot affect each other form a wave and share that
+step, which gives the same tokens as taking the ranks one by one in ascending order.
 """
 
 import heapq
@@ -13,6 +14,8 @@ import numpy as np
 # The symbol of a position that has been merged into the one before it.
 GONE = -1
 
+_SLOT_BITS = 19
+
 
 class MergeTable:
     """A tokenizer's merges as (left, right, merged) token ids; a merge's place is its rank."""
@@ -28,21 +31,32 @@ class MergeTable:
         self.merged = merged.copy()
         self.is_twin = left == right
         self.no_rank = len(merges)
+        self.waves = _waves(merges)
         keys = _pair_keys(left, right)
-        ranks = np.argsort(keys)
-        self._keys = np.append(keys[ranks], np.iinfo(np.int64).max)
-        self._ranks = np.append(ranks, self.no_rank).astype(np.min_scalar_type(self.no_rank))
+        self._keys = np.append(keys, np.iinfo(np.int64).max)
+        self._ranks_by_key = np.argsort(self._keys)
+        self._sorted_keys = self._keys[self._ranks_by_key]
+        # A slot holds the first, and so the most frequent, of the merges that hash to it.
+        slots, firsts, counts = np.unique(_slots(keys), return_index=True, return_counts=True)
+        self._rank_in = np.full(1 << _SLOT_BITS, self.no_rank, np.min_scalar_type(self.no_rank))
+        self._rank_in[slots] = firsts
+        self._hides_others = np.zeros(self.no_rank + 1, bool)
+        self._hides_others[firsts] = counts > 1
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or `no_rank`."""
         keys = _pair_keys(left, right)
-        places = self._keys.searchsorted(keys)
-        places[self._keys[places] != keys] = self.no_rank
-        return self._ranks[places]
+        ranks = self._rank_in.take(_slots(keys)).astype(np.intp)
+        missed = (self._keys.take(ranks) != keys).nonzero()[0]
+        hidden = missed[self._hides_others.take(ranks.take(missed))]
+        ranks[missed] = self.no_rank
+        nearest = self._ranks_by_key[self._sorted_keys.searchsorted(keys[hidden])]
+        ranks[hidden] = np.where(self._keys[nearest] == keys[hidden], nearest, self.no_rank)
+        return ranks
 
 
 class PairIndex:
-    """Pieces as linked lists of symbols, and the positions of each mergeable pair by its rank.
+    """Pieces as linked lists of symbols, and the positions of each mergeable pair by its wave.
 
     Piece i is `symbols[bounds[i]:bounds[i + 1]]`, and is not empty.
     """
@@ -56,46 +70,52 @@ class PairIndex:
         self._next, self._previous = positions + 1, positions - 1
         self._next[bounds[1:] - 1] = self._next[edge] = self._previous[bounds[:-1]] = edge
         self._rank_at = np.full(edge + 1, merges.no_rank, np.int32)
+        # An occurrence is a position in the high 32 bits and its pair's rank in the low ones.
         self._occurrences: dict[int, list[np.ndarray]] = {}
-        self._active_ranks: list[int] = []
-        for part in np.array_split(positions, 1 + edge // 500_000):
-            self._file(part)
+        self._active_waves: list[int] = []
+        for part in np.array_split(positions, 1 + edge // 50_000):
+            self._file(part.astype(np.intp))
 
     def merge_all(self) -> np.ndarray:
         """The symbols after all merges: a token's id where it starts, and GONE elsewhere."""
-        while self._active_ranks:
-            rank = heapq.heappop(self._active_ranks)
-            positions = np.concatenate(self._occurrences.pop(rank), dtype=np.intp)
+        while self._active_waves:
+            entries = np.concatenate(self._occurrences.pop(heapq.heappop(self._active_waves)))
             # An entry is stale if a merge of lower rank has since taken one of its two symbols.
-            positions = positions[self._rank_at[positions] == rank]
+            entries = entries.compress(self._rank_at.take(entries >> 32) == entries & 0xFFFFFFFF)
+            positions, is_twin = entries >> 32, self._merges.is_twin.take(entries & 0xFFFFFFFF)
+            if is_twin.any():
+                twins = self._without_overlaps(positions[is_twin])
+                positions = np.concatenate([positions[~is_twin], twins])
             if len(positions):
-                is_twin = self._merges.is_twin[rank]
-                self._merge(self._without_overlaps(positions) if is_twin else positions, rank)
+                self._merge(positions)
         return self._symbols[:-1]
 
-    def _merge(self, positions: np.ndarray, rank: int) -> None:
-        token = self._merges.merged[rank]
-        absorbed = self._next[positions]
-        self._symbols[positions], self._symbols[absorbed] = token, GONE
-        self._rank_at[absorbed] = self._merges.no_rank
-        self._next[positions] = after = self._next[absorbed]
-        self._previous[after] = positions
-        before = self._previous[positions]
-        self._file(np.concatenate([before[self._symbols[before] != token], positions]))
+    def _merge(self, positions: np.ndarray) -> None:
+        positions.sort()
+        absorbed = self._next.take(positions).astype(np.intp)
+        self._symbols[positions] = self._merges.merged.take(self._rank_at.take(positions))
+        self._symbols[absorbed], self._rank_at[absorbed] = GONE, self._merges.no_rank
+        self._next[positions] = after = self._next.take(absorbed)
+        self._previous[after.astype(np.intp)] = positions
+        before = self._previous.take(positions)
+        # Of two merges side by side, the first is to be filed only once.
+        is_apart = before[1:] != positions[:-1]
+        self._file(np.concatenate([before[:1], before[1:][is_apart], positions]))
 
     def _file(self, positions: np.ndarray) -> None:
-        """Add the pairs that start at `positions` to the lists of their ranks."""
-        ranks = self._merges.ranks(self._symbols[positions], self._symbols[self._next[positions]])
-        self._rank_at[positions] = ranks
-        order = ranks.argsort(kind="stable")
-        ranks, positions = ranks[order], positions[order]
-        starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
-        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
-            if rank in self._occurrences:
-                self._occurrences[rank].append(positions[start:end])
-            elif rank != self._merges.no_rank:
-                self._occurrences[rank] = [positions[start:end]]
-                heapq.heappush(self._active_ranks, rank)
+        """Add the pairs that start at `positions` to the lists of their waves."""
+        right = self._symbols.take(self._next.take(positions))
+        self._rank_at[positions] = ranks = self._merges.ranks(self._symbols.take(positions), right)
+        waves = self._merges.waves.take(ranks)
+        order = waves.argsort(kind="stable")
+        waves, entries = waves.take(order), (positions << 32 | ranks).take(order)
+        starts = [0, *((waves[1:] != waves[:-1]).nonzero()[0] + 1).tolist()]
+        for wave, start, end in zip(waves[starts].tolist(), starts, [*starts[1:], None]):
+            if wave in self._occurrences:
+                self._occurrences[wave].append(entries[start:end])
+            elif wave:
+                self._occurrences[wave] = [entries[start:end]]
+                heapq.heappush(self._active_waves, wave)
 
     def _without_overlaps(self, positions: np.ndarray) -> np.ndarray:
         """In a run of one symbol the pairs overlap: keep the first, the third and so on."""
@@ -105,5 +125,25 @@ class PairIndex:
         return positions[(places - np.maximum.accumulate(places * starts_run)) % 2 == 0]
 
 
+def _waves(merges: Sequence[Sequence[int]]) -> np.ndarray:
+    """The wave of each rank, from 1, and then 0 for the pairs that do not merge.
+
+    A merge waits for those that make its two tokens, and for the earlier ones that could take
+    either from it: those that end in its left token or begin with its right one.
+    """
+    made, as_left, as_right, waves = {}, {}, {}, []
+    for left, right, merged in merges:
+        makers = max(made.get(left, 0), made.get(right, 0))
+        made[merged] = wave = 1 + max(makers, as_right.get(left, 0), as_left.get(right, 0))
+        as_left[left] = max(as_left.get(left, 0), wave)
+        as_right[right] = max(as_right.get(right, 0), wave)
+        waves.append(wave)
+    return np.array([*waves, 0], np.min_scalar_type(max(waves, default=0)))
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * 0x9E3779B97F4A7C15 >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(np.int64) << 32) | right

@@ -1,14 +1,16 @@
 import hashlib
 import os
+import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arbortally.llm import bpe, queries
-from arbortally.llm.pair_index import MergeTable
+from arbortally.llm.pair_index import GONE, MergeTable, PairIndex
 from tests.llm.support import by_id, documents, plan_nodes, prose
 
 FRAGMENTS = [*"as'tld 1!é\n\t\x1c\x85\xa0\0²😀", "  ", "'re", "'ll", "<|endoftext|>", "<|", "aaa"]
@@ -62,3 +64,25 @@ def test_the_query_digests_every_document(spark, sample_dir, library_tokenizer):
         listed = ",".join(map(str, ids))
         expected.add((doc["doc_id"], len(ids), digest(listed), digest(doc["text"])))
     assert set(map(tuple, queries.token_round_trip(spark, sample_dir).collect())) == expected
+
+
+def test_merges_that_cannot_affect_each_other_share_a_wave():
+    table = MergeTable([(0, 1, 4), (2, 3, 5), (0, 3, 6), (1, 2, 7), (4, 5, 8), (8, 0, 9)])
+    assert table.waves.tolist() == [1, 1, 1, 2, 2, 3, 0]
+
+
+def test_waves_give_the_tokens_of_merging_rank_by_rank():
+    draw = random.Random(8)
+    for _ in range(100):
+        pairs = {}
+        while len(pairs) < 30:
+            known = draw.randint(3, 3 + len(pairs))
+            pairs.setdefault((draw.randrange(known), draw.randrange(known)), 3 + len(pairs))
+        pieces = [draw.choices(range(3), k=draw.randint(1, 40)) for _ in range(30)]
+        expected = [bytes(piece) for piece in pieces]
+        for pair, merged in pairs.items():
+            expected = [piece.replace(bytes(pair), bytes([merged])) for piece in expected]
+        table = MergeTable([(*pair, merged) for pair, merged in pairs.items()])
+        bounds = np.cumsum([0, *map(len, pieces)])
+        symbols = PairIndex(np.concatenate(pieces).astype(np.int32), bounds, table).merge_all()
+        assert symbols[symbols != GONE].tolist() == list(b"".join(expected))
