@@ -82,7 +82,10 @@ def master_list(treatments: DataFrame, register: DataFrame, pairs: DataFrame) ->
 
 def resolved_counts(counts: DataFrame, master: DataFrame) -> DataFrame:
     """Counts per `campaign` and recorded name as counts per real park; stand-ins are in none."""
-    resolved = lookup(counts, master.select("nom_parc", "park_name"), ["nom_parc"], "left")
+    parks = materialize(master.select("nom_parc", "park_name"))
+    if not parks.fits_broadcast:
+        counts = materialize(counts).frame
+    resolved = lookup(counts, parks, ["nom_parc"], "left")
     by_park = resolved.groupBy("campaign", F.col("park_name").alias("nom_parc"))
     return by_park.agg(F.sum("n_trees").alias("n_trees"))
 

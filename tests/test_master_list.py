@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arbortally.jobs.report_batch import write_campaign_reports
-from arbortally.plans.master_list import _near_leaders, master_list
+from arbortally.plans.master_list import _near_leaders, master_list, resolved_counts
 from arbortally.queries import names
 from arbortally.scratch import materialize
 from arbortally.sources.tables import read_table
@@ -148,3 +148,18 @@ def test_near_cores_meet_only_in_one_borough_unless_either_has_none(spark):
     pairs = tuples(_near_leaders(materialize(spark.createDataFrame(rows, schema))))
     apart = {"AC", "CA", "BC", "CB"}
     assert {a + b for a, b in pairs} == {a + b for a in boroughs for b in boroughs} - apart
+
+
+@pytest.mark.usefixtures("any_size")
+def test_counts_are_computed_once_however_long_the_master_list_is(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def name_of(number):
+        reads.add(1)
+        return str(number)
+
+    name = F.udf(name_of, useArrow=False)("id").alias("nom_parc")
+    counts = spark.range(3).select(F.lit(2016).alias("campaign"), name, F.lit(2).alias("n_trees"))
+    master = spark.createDataFrame([("0", "A"), ("1", "A")], "nom_parc string, park_name string")
+    assert set(tuples(resolved_counts(counts, master))) == {(2016, "A", 4), (2016, None, 2)}
+    assert reads.value == 3
