Split crowded name buckets again instead of listing deletion variants

Symptom: near_common_parks cost more per name as names grew, because ever more of them share an ending such as ", PARC" and each of those was expanded into all its two-character deletions.
Evidence: for ten times the names, the deletion step made 3,162,010 rows instead of 44,425, the largest broadcast went from 2 to 67 MB, shuffle from 0.94 to 11.6 MB and CPU from 1.0 to 5.6 s.
Fix: edit_distance_join remembers each member's length difference, so a further split takes at most 5 rows instead of 19, and it splits until the segments are too short; only crowded members are deduplicated, and long candidates are screened before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 320 s, shuffle 1.97 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.14 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 336 -> 106 MB; at 6 GB of input CPU 3298 -> 1014 s, shuffle 14.24 -> 1.56 GB, spill 6.49 -> 0.00 GB, read 2.41 -> 1.35 GB, longest task 104 -> 6 s, peak JVM execution memory of a task 1275 -> 210 MB; with hot keys, at 1 GB of input CPU 793 -> 432 s, shuffle 1.85 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.13 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 336 -> 104 MB.

@@ -14,9 +14,11 @@ from arbortally.scratch import materialize
 # and the whole is small enough for one task. Any other bucket is crowded.
 _DIRECT_SIDE = 32
 _DIRECT_BUCKET = 10_000
-# Texts up to this length are matched through their deletion variants, about length ** k / k!.
-# Longer ones are split by segment again.
-_SHORT_TEXT = 16
+# A crowded bucket is split again while its segments have this many characters; a single one tells
+# too few texts apart. Shorter texts meet through their deletion variants, about length ** k / k!.
+_SHORTEST_SEGMENT = 2
+# Comparing this many characters of a candidate pair costs less than shuffling the pair.
+_QUICK_LENGTH = 32
 
 
 def single_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
@@ -58,32 +60,48 @@ def edit_distance_join(
     segment such as ", PARC DU" makes a crowded bucket, which is not paired up but solved again on
     what remains of its texts without that segment. No candidate is ever dropped.
     """
-    members = _side(left, True, block).unionByName(_side(right, False, block))
+    k = max_distance
+    members = _side(left, True, block, k).unionByName(_side(right, False, block, k))
     candidates, shorts = [], []
     while members is not None:
-        direct, members = _split_by_segment(members, max_distance)
+        direct, members = _split_by_segment(members, k)
         candidates.append(_meet(direct))
-        if members is not None:
-            short, members = _trim_shared_ends(members)
+        if members is None:
+            break
+        # A run such as "aaaa" has one segment in several places, and those copies would multiply
+        # from split to split. After the first, which has the most rows, they are still few.
+        if len(candidates) > 1:
+            members = materialize(members.distinct()).frame
+        short, members = _trim_shared_ends(members, k)
+        if short is not None:
             shorts.append(short.select("text", "is_left", "bucket", "rest"))
     if shorts:
-        candidates.append(_meet_by_deletions(reduce(DataFrame.union, shorts), max_distance))
-    # A pair may meet in many buckets. For long texts its distance is the costly part, so that
-    # comes last. For short ones it costs less than the shuffle, which most candidates are spared.
-    distance = F.levenshtein("left_text", "right_text", max_distance)
-    may_match = (F.length("left_text") > 2 * _SHORT_TEXT) | (distance >= 0)
+        candidates.append(_meet_by_deletions(reduce(DataFrame.union, shorts), k))
+    # A pair may meet in many buckets. For long texts its distance is the costly part, so that comes
+    # last, and only their beginnings are compared before the shuffle. Cutting two texts at one
+    # length at most doubles their distance.
+    distance = F.levenshtein("left_text", "right_text", k)
+    beginnings = [F.substring(text, 1, _QUICK_LENGTH) for text in ("left_text", "right_text")]
+    is_long = F.length("left_text") > _QUICK_LENGTH
+    may_match = F.when(is_long, F.levenshtein(*beginnings, 2 * k)).otherwise(distance) >= 0
     pairs = reduce(DataFrame.unionByName, candidates).where(may_match).distinct()
     near = with_column_once(pairs, "distance", distance).where(F.col("distance") >= 0)
     return near.toDF(left.columns[0], right.columns[0], "distance")
 
 
-def _side(texts: DataFrame, is_left: bool, block: str | None) -> DataFrame:
-    """Members of one bucket per block; `rest` is the part of the text yet to be matched."""
+def _side(texts: DataFrame, is_left: bool, block: str | None, k: int) -> DataFrame:
+    """Members of one bucket per block; `rest` is the part of the text yet to be matched.
+
+    A left text is a member once for each length that its matches may have, which it is `longer_by`
+    -k to k characters. That number holds in every later split, since a pair loses the same parts.
+    """
     text = named(texts.columns[0]).alias("text")
     bucket = F.lit(0) if block is None else F.xxhash64(named(block))
+    slack = k if is_left else 0
     return (
         texts.select(text, F.lit(is_left).alias("is_left"), bucket.alias("bucket"))
         .where(F.col("text").isNotNull())
+        .withColumn("longer_by", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
         .withColumn("rest", F.col("text"))
     )
 
@@ -91,31 +109,34 @@ def _side(texts: DataFrame, is_left: bool, block: str | None) -> DataFrame:
 def _split_by_segment(members: DataFrame, k: int) -> tuple[DataFrame, DataFrame | None]:
     """The members of finer buckets: of the small ones, and of the crowded ones if there are any."""
     finer = _segment_buckets(members, k)
-    smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
-    is_crowded = (smaller_side > _DIRECT_SIDE) | (F.count("*") > _DIRECT_BUCKET)
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    smaller_side = F.least(n_left, n_right)
+    is_crowded = (smaller_side > _DIRECT_SIDE) | (n_left + n_right > _DIRECT_BUCKET)
     sized = finer.groupBy("bucket").agg(F.when(smaller_side > 0, is_crowded).alias("is_crowded"))
     buckets = materialize(sized.dropna(), any_crowded=F.bool_or("is_crowded"))
-    kept = materialize(lookup(finer, buckets, ["bucket"]).distinct()).frame
+    kept = materialize(lookup(finer, buckets, ["bucket"])).frame
     crowded = kept.where("is_crowded") if buckets.metrics["any_crowded"] else None
     return kept.where("NOT is_crowded"), crowded
 
 
-def _trim_shared_ends(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _trim_shared_ends(members: DataFrame, k: int) -> tuple[DataFrame | None, DataFrame | None]:
     """Cut off the beginning and the ending that a whole bucket shares, which changes no distance.
 
-    Returns the members of the buckets whose texts are then short, and of any others.
+    Returns the members of any buckets whose texts are then too short to split, and of any others.
     """
     rest = F.col("rest")
     shortest = F.min(F.length(rest))
     head = _shared_prefix_length(rest)
     tail = F.least(_shared_prefix_length(F.reverse(rest)), shortest - head)
-    is_long = shortest - head - tail > _SHORT_TEXT
+    is_long = shortest - head - tail >= _SHORTEST_SEGMENT * (k + 1)
     per_bucket = [head.alias("head"), tail.alias("tail"), is_long.alias("is_long")]
-    ends = materialize(members.groupBy("bucket").agg(*per_bucket), any_long=F.bool_or("is_long"))
+    kinds = {"any_long": F.bool_or("is_long"), "any_short": F.bool_or(~F.col("is_long"))}
+    ends = materialize(members.groupBy("bucket").agg(*per_bucket), **kinds)
     middle = F.substr(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
     trimmed = lookup(members, ends, ["bucket"]).withColumn("rest", middle)
+    short = trimmed.where("NOT is_long") if ends.metrics["any_short"] else None
     long = trimmed.where("is_long") if ends.metrics["any_long"] else None
-    return trimmed.where("NOT is_long"), long
+    return short, long
 
 
 def _shared_prefix_length(text: Column) -> Column:
@@ -128,27 +149,25 @@ def _segment_buckets(members: DataFrame, k: int) -> DataFrame:
     """A row for each segment of a right text, and for each place where a left text may have one.
 
     If segment i is the one left whole, at most i edits precede it and at most k - i follow it.
-    That limits how far it is shifted in the left text, and how much longer that text is.
+    That limits how far it is shifted in the left text, counted from either end.
     """
-    in_right = [(i, 0, 0) for i in range(k + 1)]
-    in_left = [
-        (i, shift, shift + after)
-        for i in range(k + 1)
-        for shift in range(-i, i + 1)
-        for after in range(i - k, k - i + 1)
-    ]
+    in_right = [(i, 0) for i in range(k + 1)]
+    in_left = [(i, shift) for i in range(k + 1) for shift in range(-i, i + 1)]
     placements = F.when(F.col("is_left"), _structs(in_left)).otherwise(_structs(in_right))
-    rest, i = F.col("rest"), F.col("i")
-    right_length = F.length(rest) - F.col("longer_by")
+    rest, length, i = F.col("rest"), F.col("length"), F.col("i")
+    right_length = length - F.col("longer_by")
     begin = F.floor(right_length * i / (k + 1)).cast("int")
     width = F.floor(right_length * (i + 1) / (k + 1)).cast("int") - begin
     start = begin + F.col("shift")
     return (
-        members.select("*", F.inline(placements).alias("i", "shift", "longer_by"))
-        .where((right_length >= 0) & (start >= 0) & (start + width <= F.length(rest)))
+        members.withColumn("length", F.length(rest))
+        .select("*", F.inline(placements).alias("i", "shift"))
+        .where(F.abs(F.col("longer_by") - F.col("shift")) <= k - i)
+        .where((right_length >= 0) & (start >= 0) & (start + width <= length))
         .select(
             "text",
             "is_left",
+            "longer_by",
             F.xxhash64("bucket", right_length, i, F.substr(rest, start + 1, width)).alias("bucket"),
             _without(rest, start, width).alias("rest"),
         )
@@ -157,7 +176,7 @@ def _segment_buckets(members: DataFrame, k: int) -> DataFrame:
 
 def _meet_by_deletions(members: DataFrame, k: int) -> DataFrame:
     """Pairs of texts that share a variant. The many variants carry a hash in place of the text."""
-    stored = materialize(members.withColumn("id", F.xxhash64("text")))
+    stored = materialize(members.distinct().withColumn("id", F.xxhash64("text")))
     variants = _deletion_variants(stored.frame, k)
     left = variants.where("is_left").select("bucket", F.col("id").alias("left_id"))
     right = variants.where("NOT is_left").select("bucket", F.col("id").alias("right_id"))

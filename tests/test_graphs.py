@@ -9,6 +9,7 @@ import pytest
 from arbortally.operators.components import least_connected, with_component
 from arbortally.operators.cooccurrence import shared_member_links
 from arbortally.operators.edit_distance import edit_distance_join, single_edit_links
+from arbortally.scratch import materialize
 from tests.support import components, edit_distance, groups_of, tuples, within_edits
 
 
@@ -30,6 +31,21 @@ def _assert_join_is_exact(spark, left, right, k):
     assert sorted(tuples(edit_distance_join(*frames, k))) == sorted(expected)
 
 
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows in each step that an edit distance join stores."""
+    sizes = []
+
+    def counted(frame, **metrics):
+        stored = materialize(frame, **metrics)
+        sizes.append(stored.n_rows)
+        return stored
+
+    for module in ("edit_distance", "joins"):
+        monkeypatch.setattr(f"arbortally.operators.{module}.materialize", counted)
+    return sizes
+
+
 @pytest.mark.usefixtures("any_size")
 def test_components_of_a_chain_a_star_and_random_links(spark):
     rng = random.Random(1)
@@ -135,6 +151,25 @@ def test_a_common_ending_does_not_pair_up_all_its_texts(spark):
     assert tuples(pairs.groupBy("distance").count()) == [(1, 20_000)]
 
 
+def test_a_common_ending_costs_a_few_rows_per_text(spark, stored_rows):
+    rng = random.Random(3)
+    old = ["".join(rng.choices("ABCDEFGHIJKLMNOP", k=14)) + ", SQUARE" for _ in range(100)]
+    _assert_join_is_exact(spark, [_mistyped(rng, name, 2) for name in old], old, 2)
+    assert sum(stored_rows) < 25 * len(old)
+
+
+def test_edit_distance_join_on_repeated_empty_and_padded_texts(spark):
+    padded = [f"{a}{'-' * 12}{b}" for a, b in product("abcdefg", repeat=2)]
+    copies = ["", " ", "ORME, PARC"] * 40
+    _assert_join_is_exact(spark, [*padded, *padded, *copies, "ORNE, PARC"], padded + copies, 2)
+
+
+def test_long_texts_match_when_edits_shift_their_whole_beginning(spark):
+    text = "".join(random.Random(4).choices("abcdefghé🌳", k=60))
+    texts = [start + text[:size] for start in ("", "X", "XY") for size in (30, 31, 32, 33, 60)]
+    _assert_join_is_exact(spark, texts, texts, 2)
+
+
 def test_edit_distance_join_pairs_texts_only_within_their_blocks(spark):
     new = [("maple", "north"), ("maple", "east"), ("birch", "south")]
     old = [("mapel", "north"), ("mapel", "east"), ("maples", "south"), ("birches", "south")]
