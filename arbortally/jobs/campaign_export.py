Read an export back in one scan when its files share a header

Symptom: campaign_csv_export read every exported line twice, the first time only to find each file's header and to number lines that it never returns.
Evidence: for 1,839,539 records it read 5,518,663 rows in 4 scans and 7 stages, two of them shuffles and one a broadcast of split summaries, and took 37.6 CPU seconds.
Fix: read_export reads each file only as far as its header; if all agree, the lines are parsed in one scan with no join, and files of differing layouts are still read by their own headers.
Effect: at 1 GB of input CPU 527 -> 520 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.26 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1946 -> 1976 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.71 -> 13.68 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 526 -> 494 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.28 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from arbortally.functions.days import utc_day
 from arbortally.functions.keys import null_if_empty
 from arbortally.layouts import LAYOUT_EXPORT
-from arbortally.sources.csv_lines import headed_lines_of_scan
+from arbortally.sources.csv_lines import headed_lines_of_scan, shared_header
 from arbortally.sources.csv_records import Reading, field_named, records
 from arbortally.sources.text_splits import locate_lines
 
@@ -37,10 +37,15 @@ def export_campaigns(treatments: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed records of an export, each with the `campaign` of its folder."""
+    """The typed records of an export, each with the `campaign` of its folder.
+
+    Each file is first read only as far as its header. If all agree, the text is scanned once.
+    """
     located = locate_lines(spark.read.text(folder, recursiveFileLookup=True))
     campaign = F.regexp_extract("path", r"/campaign=(-?[0-9]+)/[^/]+$", 1).cast("int")
-    lines = headed_lines_of_scan(located.withColumn("campaign", campaign))
+    shared = shared_header(spark, folder, len(located.inputFiles()))
+    lines = headed_lines_of_scan(located.withColumn("campaign", campaign), shared)
     # Spark wrote these values, so its own cast reads them all, NaN and infinities included.
     values = [field_named(h).cast(kind).alias(h.lower()) for h, kind in LAYOUT_EXPORT.items()]
-    return records(lines, Reading.LENIENT).select("campaign", *values)
+    # A record's tree_id is a number or empty, so a line that equals the header is never a record.
+    return records(lines, Reading.POSITIONAL).select("campaign", *values)

@@ -48,9 +48,17 @@ def read_unparsed_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -
     return lines
 
 
-def headed_lines_of_scan(located: DataFrame) -> DataFrame:
-    """The headed lines of a scan from `text_splits.locate_lines`; further columns are kept."""
-    return _with_fields(*_with_headers(located))
+def headed_lines_of_scan(located: DataFrame, shared: Row | None = None) -> DataFrame:
+    """The headed lines of a scan from `text_splits.locate_lines`; further columns are kept.
+
+    Given the files' `shared_header`, the text is scanned once and joined to nothing. The lines then
+    have no `file_name` and no numbers, so only readings that drop copies of the header apply.
+    """
+    if shared is None:
+        return _with_fields(*_with_headers(located))
+    header, width = shared
+    added = {"header": F.lit(header), "header_names": split_fields(F.lit(header))}
+    return _with_fields_at_width(located.withColumns(added), width)
 
 
 def headed_lines_of_archive(archive: DataFrame) -> DataFrame:
@@ -93,6 +101,12 @@ def shared_by_headers(
     return headers.get["shared"]
 
 
+def shared_header(spark: SparkSession, path: str, n_files: int) -> Row | None:
+    """The header line and its number of fields, if all `n_files` at the path have the same one."""
+    line = F.col("line")
+    return shared_by_headers(spark, path, n_files, F.struct(line, F.array_size(split_fields(line))))
+
+
 def scan_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """Every `line` of a file, a pattern or a folder, with its `path` and `split_start`."""
     located = text_splits.locate_lines(spark.read.text(path, recursiveFileLookup=True))
@@ -126,7 +140,11 @@ def _with_real_names(splits: Measured) -> Measured:
 
 
 def _with_fields(lines: DataFrame, headers: Measured) -> DataFrame:
-    width = min(headers.metrics["usual_width"] or 1, MAX_COLUMNS)
+    return _with_fields_at_width(lines, headers.metrics["usual_width"] or 1)
+
+
+def _with_fields_at_width(lines: DataFrame, usual_width: int) -> DataFrame:
+    width = min(usual_width, MAX_COLUMNS)
     parsed = lines.withColumn("parsed", parse_if_plain(F.col("line"), width))
     fields = field_values(F.col("line"), "parsed", width)
     return with_column_once(parsed, "fields", fields).drop("parsed")

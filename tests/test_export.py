@@ -1,9 +1,12 @@
 import math
+import re
+
+import pytest
 
 from arbortally.jobs.campaign_export import export_campaigns, read_export
 from arbortally.jobs.csv_reports import report_value
 from arbortally.layouts import TREATMENTS, schema_of
-from tests.support import part_files, tuples
+from tests.support import bag, part_files, tuples, write_files
 
 HEADER = b"tree_id,borough,No_Civiq,street,species,dbh,Nom_parc,treated_on,x,y,remark\n"
 # Made up for the test: texts that CSV writers tend to damage.
@@ -23,3 +26,39 @@ def test_texts_and_numbers_survive_and_the_reports_can_read_the_files(spark, tmp
     year = folder / "campaign=2016"
     assert all(file.read_bytes().startswith(HEADER) for file in part_files(year))
     assert report_value(spark, "park_tree_count", str(year)) == len(TEXTS)
+
+
+def _exported_and_read(spark, tmp_path, rows):
+    export_campaigns(spark.createDataFrame(rows, schema_of(TREATMENTS)), f"{tmp_path}/export")
+    return read_export(spark, f"{tmp_path}/export")
+
+
+def test_an_export_is_read_in_one_scan_without_a_join(spark, tmp_path, capsys):
+    _exported_and_read(spark, tmp_path, [{"campaign": 2015}, {"campaign": 2016}]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == plan.count("from_csv") == 1
+    assert not re.search("Exchange|Join|ExistingRDD", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_null_repeated_and_header_like_rows_all_come_back_from_split_files(spark, tmp_path):
+    like_header = {name: name for name in ("borough", "street", "species", "remark")}
+    like_header |= {"campaign": 2016, "no_civiq": "No_Civiq", "nom_parc": "Nom_parc"}
+    rows = [{"campaign": 2015}, {"campaign": 2016, "tree_id": 7, "nom_parc": ""}, like_header]
+    found = _exported_and_read(spark, tmp_path, rows * 400)
+    expected = [(2015, None, None), (2016, 7, None), (2016, None, "Nom_parc")]
+    assert bag(found.select("campaign", "tree_id", "nom_parc")) == dict.fromkeys(expected, 400)
+
+
+def test_an_export_of_no_rows_has_no_records(spark, tmp_path):
+    assert _exported_and_read(spark, tmp_path, []).count() == 0
+
+
+def test_files_of_different_layouts_are_read_by_their_own_headers(spark, tmp_path):
+    texts = {
+        "campaign=2015/a.csv": "Nom_parc,tree_id\nA,1\n",
+        "campaign=2016/b.csv": "tree_id,Nom_parc\n2,B\n",
+    }
+    found = read_export(spark, write_files(tmp_path, texts))
+    expected = [(2015, 1, "A"), (2016, 2, "B")]
+    assert sorted(tuples(found.select("campaign", "tree_id", "nom_parc"))) == expected
